@@ -6,12 +6,16 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from starledger.plans.activity import jobs as activity
+from starledger.plans.businesses import jobs as businesses
+from starledger.plans.estimates import jobs as estimates
 from starledger.plans.extracts import jobs as extracts
 from starledger.plans.ingest import jobs as ingest
 from starledger.plans.quality import jobs as quality
 from starledger.plans.reports import jobs as reports
+from starledger.plans.upkeep import jobs as upkeep
 
-JOB_MODULES = (reports, ingest, quality, extracts)
+JOB_MODULES = (reports, ingest, quality, extracts, upkeep, businesses, activity, estimates)
 
 
 def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starledger.operators.filters import having_values
 
+TILE_ROWS = 2_000
+MAX_TILED_KEYS = 100_000
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
@@ -46,3 +49,44 @@ def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> Data
     listed = known.select(key).distinct().withColumn(flag, F.lit(False))
     marked = balanced_join(rows, listed, [key], "left")
     return marked.select(*rows.columns, F.coalesce(flag, F.col(key).isNotNull()).alias(flag))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner many-to-many join that spreads the matches of a large key over many tasks.
+
+    Adaptive execution sees only the size of a join's inputs, so it misses keys whose few rows match
+    each other many times. Such a key is cut into tiles of about `tile_rows` rows from each side.
+    The list of tiled keys is broadcast and therefore bounded; any other key is joined in one piece.
+    Both inputs are read twice.
+    """
+    group = F.xxhash64(*keys).alias("_group")
+    members = left.select(group, F.lit(True).alias("_left")).union(right.select(group, F.lit(False)))
+    tile_count = F.col("_left_tiles") * F.col("_right_tiles")
+    tiled_keys = (
+        members.groupBy("_group")
+        .agg(
+            F.ceil(F.count_if("_left") / tile_rows).alias("_left_tiles"),
+            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_tiles"),
+        )
+        .where(tile_count > 1)
+        .orderBy(tile_count.desc(), "_group")
+        .limit(MAX_TILED_KEYS)
+    )
+    tile_keys = [*keys, "_left_tile", "_right_tile"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.select("*", group)
+            .join(F.broadcast(tiled_keys), "_group", "left")
+            .select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
+                F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1)).alias(other),
+            )
+            .repartition(partitions, *tile_keys)
+        )
+
+    left_tiles = into_tiles(left, "_left_tile", "_right_tile")
+    right_tiles = into_tiles(right, "_right_tile", "_left_tile")
+    return left_tiles.join(right_tiles, tile_keys).drop("_left_tile", "_right_tile")

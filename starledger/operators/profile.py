@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
+from starledger.functions.totals import sum_or_zero
 from starledger.operators.dedup import with_digests
 from starledger.operators.joins import balanced_join, flag_unknown
 
 
-def sum_or_zero(amount: Column | str) -> Column:
-    """A sum that is 0 and not null when there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0))
-
-
 def _column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.totals import sum_or_zero
 from starledger.operators.dedup import drop_copies
 from starledger.operators.unions import stack_labelled
 from starledger.plans.reports import enrichment, history, listings
@@ -81,7 +82,7 @@ def print_preview(report: str, records: list[Row]) -> None:
 
 def summarise_folder(spark: SparkSession, folder: str, report: DataFrame) -> DataFrame:
     """Control figures read from a written report: its records and the sum of its last column."""
-    total = F.coalesce(F.sum(report.columns[-1]), F.lit(0))
+    total = sum_or_zero(report.columns[-1])
     return read_csv(spark, folder, report.schema).agg(F.count("*").alias("row_count"), total.alias("total"))
 
 

@@ -7,8 +7,8 @@ from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join
 from starledger.operators.ordering import sort_rows, top_rows
 from starledger.operators.timelines import with_running_totals
+from starledger.sources.schemas import PAIR
 
-PAIR = ("user_id", "business_id")
 PREVIEW_ROWS = 10
 
 

@@ -93,6 +93,11 @@ TABLE_SCHEMAS = {
 
 SOURCE_TABLES = ("businesses", "users", "reviews", "tips", "checkins")
 
+# Who wrote a review or tip, and about which business.
+PAIR = ("user_id", "business_id")
+# Of two delivered records with one id, the one that is greater in these columns is the newer.
+DELIVERY_ORDER = ("delivered_on", "update_id")
+
 
 def long_text(schema: StructType) -> list[str]:
     """The columns that hold most of a table's bytes: prose, nested objects and lists kept as text."""

@@ -1,6 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly what DuckDB does for that statement."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -12,7 +13,8 @@ def statements() -> dict[str, str]:
     """A job's statement is the constant of the same name in the `sql` module beside it."""
     found = {}
     for module in JOB_MODULES:
-        constants = vars(import_module(f"{module.__package__}.sql"))
+        sql_module = f"{module.__package__}.sql"
+        constants = vars(import_module(sql_module)) if find_spec(sql_module) else {}
         found.update({name: constants[name.upper()] for name in jobs_of(module) if name.upper() in constants})
     return found
 
