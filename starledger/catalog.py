@@ -11,11 +11,14 @@ from starledger.plans.businesses import jobs as businesses
 from starledger.plans.estimates import jobs as estimates
 from starledger.plans.extracts import jobs as extracts
 from starledger.plans.ingest import jobs as ingest
+from starledger.plans.models import jobs as models
 from starledger.plans.quality import jobs as quality
 from starledger.plans.reports import jobs as reports
+from starledger.plans.social import jobs as social
 from starledger.plans.upkeep import jobs as upkeep
+from starledger.streaming import jobs as streaming
 
-JOB_MODULES = (reports, ingest, quality, extracts, upkeep, businesses, activity, estimates)
+JOB_MODULES = (reports, ingest, quality, extracts, upkeep, businesses, activity, social, estimates, models, streaming)
 
 
 def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:

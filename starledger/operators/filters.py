@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def matching(rows: DataFrame, **values: object) -> DataFrame:
+def matching(rows: DataFrame, /, **values: object) -> DataFrame:
     """Rows in which every named column equals its value exactly. Null never matches."""
     for name, value in values.items():
         rows = rows.where(F.col(name) == value)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.filters import having_values
+from starledger.session import shuffle_partitions
 
 TILE_ROWS = 2_000
 MAX_TILED_KEYS = 100_000
@@ -73,7 +74,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         .limit(MAX_TILED_KEYS)
     )
     tile_keys = [*keys, "_left_tile", "_right_tile"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -84,7 +84,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
                 F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
                 F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1)).alias(other),
             )
-            .repartition(partitions, *tile_keys)
+            .repartition(shuffle_partitions(rows.sparkSession), *tile_keys)
         )
 
     left_tiles = into_tiles(left, "_left_tile", "_right_tile")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starledger.operators.joins import balanced_join
 
+TIE_BUCKETS = 1024
+
 
 def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a whole table.
@@ -40,3 +42,22 @@ def top_ranked(rows: DataFrame, groups: Sequence[str], scores: Sequence[str], co
         .select(*groups, *scores, F.col("rank").cast("int"))
     )
     return balanced_join(rows, ranks, [*groups, *scores], nulls_match=True)
+
+
+def number_rows(rows: DataFrame, groups: Sequence[str], count: str, unique: str) -> DataFrame:
+    """Append each row's `number` from 1 within its group, by a descending `count` column.
+
+    A group is cut into buckets of equal count, ties being spread by a hash of their `unique` column.
+    Rows are numbered within their bucket, and only the bucket sizes of a group meet in one task.
+    They are few, since counts that add up to N have fewer than the square root of 2N distinct values.
+    """
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(unique), F.lit(TIE_BUCKETS)))
+    bucket = [*groups, count, "_bucket"]
+    largest_first = Window.partitionBy(*groups).orderBy(F.desc(count), "_bucket")
+    offsets = (
+        bucketed.groupBy(*bucket)
+        .agg(F.count("*").alias("_size"))
+        .select(*bucket, (F.sum("_size").over(largest_first) - F.col("_size")).alias("_ahead"))
+    )
+    number = F.col("_ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy(unique))
+    return balanced_join(bucketed, offsets, bucket, nulls_match=True).select(*rows.columns, number.alias("number"))

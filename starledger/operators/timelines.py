@@ -29,7 +29,7 @@ def accumulate(daily: DataFrame, keys: Sequence[str], amounts: Sequence[str], da
     return daily.withColumns({name: F.sum(name).over(so_far(keys, day)) for name in amounts})
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], day: str, **totals: Column) -> DataFrame:
+def with_running_totals(rows: DataFrame, keys: Sequence[str], day: str, /, **totals: Column) -> DataFrame:
     """Append sums or counts over all rows of the same key dated on or before each row.
 
     Rows of one day share their values, and null keys equal each other.

@@ -1,6 +1,6 @@
 """Putting several results into one table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,3 +15,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """`stack` with a first column, named `label`, that tells which frame each row came from."""
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def add_up(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key of the stacked frames, with the sum of each other column."""
+    rows = stack(frames)
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])

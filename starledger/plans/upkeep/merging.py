@@ -17,7 +17,7 @@ from starledger.sources.stored import KeyedTable
 def open_target(starting_rows: DataFrame, key: str, path: str) -> KeyedTable:
     """The merge target at `path`, stored from `starting_rows` if it does not exist yet."""
     rows = starting_rows.withColumns({"update_id": F.lit(None).cast("long"), "delivered_on": F.lit(None).cast("date")})
-    target = KeyedTable(rows.sparkSession, path, rows.schema, [key])
+    target = KeyedTable.like(rows, path, [key])
     target.initialise(rows)
     return target
 

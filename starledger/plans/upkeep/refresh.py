@@ -19,7 +19,7 @@ def _daily_rows(distinct_reviews: DataFrame, businesses: DataFrame, refreshed: b
 def open_daily_report(reviews: DataFrame, businesses: DataFrame, path: str) -> KeyedTable:
     """The report at `path`, built from stored reviews and distinct businesses if it does not exist yet."""
     rows = _daily_rows(drop_copies(reviews, ["text"]), businesses, refreshed=False)
-    report = KeyedTable(rows.sparkSession, path, rows.schema, ["date"])
+    report = KeyedTable.like(rows, path, ["date"])
     report.initialise(rows)
     return report
 

@@ -6,6 +6,7 @@ may work on a table.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +58,34 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
+        self.schema, self.keys = schema, list(keys)
+        change_schema = StructType([*schema, StructField("_live", BooleanType())])
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", StructType([*schema, StructField("_live", BooleanType())]))
+        self._changes = AppendTable(spark, f"{path}/changes", change_schema)
+
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> Self:
+        """The table at `path` that has the columns of `rows`."""
+        return cls(rows.sparkSession, path, rows.schema, keys)
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood `before` a step.
+
+        `among` has some of the key columns, and narrows the read to the rows that match it before
+        any change is applied.
+        """
+
+        def read_steps(part: AppendTable, steps: list[int]) -> DataFrame:
+            rows = part.read_steps(steps)
+            if among is None:
+                return rows
+            return balanced_join(rows, among, among.columns, "left_semi", nulls_match=True).select(*rows.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a given step."""
         base, later = self._steps_in_force(before)
-        snapshot = self._snapshots.read_steps(base).drop("step")
+        snapshot = read_steps(self._snapshots, base).drop("step")
         if not later:
             return snapshot
-        changes = self._changes.read_steps(later)
+        changes = read_steps(self._changes, later)
         newest = latest_per_key(changes, self.keys, ["step"]) if len(later) > 1 else changes
         current = newest.where("_live").drop("_live", "step")
         if not base:

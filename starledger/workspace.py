@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,12 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and take whole-table aggregates of them in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    saved = materialize(rows.observe(observation, *named))
-    return saved, observation.get
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows` and take whole-table aggregates of what was saved."""
+    saved = materialize(rows)
+    (figures,) = saved.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]).collect()
+    return saved, figures.asDict()
 
 
 def checkpoint_in_order(rows: DataFrame) -> DataFrame:

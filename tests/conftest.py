@@ -41,3 +41,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the three data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def filled_dir(request):
+    """Each data folder that has rows."""
+    return request.getfixturevalue(request.param)
