@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL returns exactly what DuckDB does for that statement."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -24,4 +25,6 @@ STATEMENTS = statements()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
