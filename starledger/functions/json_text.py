@@ -32,7 +32,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """The fields of a text that is one complete JSON object, and null for any other text.
 
     A field that is absent or whose value does not fit is null. Date fields are left as text for
-    `typed_field`, since Spark's own reader would take a bare year or a day count for a date.
+    `declared_days`, since Spark's own reader would take a bare year or a day count for a date.
     """
     fields = [
         StructField(field.name, StringType()) if field.dataType == DateType() else field for field in schema
@@ -52,10 +52,9 @@ def parse_object_as_text(text: Column, names: Sequence[str]) -> Column:
     return parse_object(text, StructType([StructField(name, StringType()) for name in names]))
 
 
-def typed_field(record: Column, field: StructField) -> Column:
-    """A field of a `parse_object` result as a column of its declared name and type."""
-    value = record[field.name]
-    return (leading_day(value) if field.dataType == DateType() else value).alias(field.name)
+def declared_days(schema: StructType) -> dict[str, Column]:
+    """Replacements that turn the date fields of an unpacked `parse_object` result into dates."""
+    return {field.name: leading_day(F.col(field.name)) for field in schema if field.dataType == DateType()}
 
 
 def object_entries(text: Column) -> Column:

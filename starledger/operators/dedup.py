@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from starledger.operators.columns import keep_columns
+
 
 def digest(text: Column | str) -> Column:
     """The 32-byte SHA-256 of a whole text, which stands in for it in comparisons. Null stays null."""
@@ -46,4 +48,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """The whole row that comes last by `order` for each key, found with a partial aggregate."""
     values = F.struct(*[name for name in rows.columns if name not in keys])
     latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    return keep_columns(latest.select(*keys, "_latest.*"), *rows.columns)

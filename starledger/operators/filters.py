@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.columns import quoted
+
 
 def matching(rows: DataFrame, /, **values: object) -> DataFrame:
     """Rows in which every named column equals its value exactly. Null never matches."""
@@ -13,9 +15,7 @@ def matching(rows: DataFrame, /, **values: object) -> DataFrame:
 
 def having_values(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in which none of the columns is null. Unlike `dropna`, this keeps NaN."""
-    for name in columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def any_match(rows: DataFrame, condition: Column) -> DataFrame:

@@ -24,15 +24,14 @@ def both_ways(edges: DataFrame, one: str, other: str, weight: Column) -> DataFra
 
 def _look_up(rows: DataFrame, key: str, by_node: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
     """Add to each row, under new names, columns of the node that its `key` column holds."""
-    found = by_node.select(F.col("node").alias(key), *[F.col(old).alias(new) for new, old in columns.items()])
+    found = by_node.selectExpr(f"node AS {key}", *[f"{old} AS {new}" for new, old in columns.items()])
     return balanced_join(rows, found, [key], how)
 
 
 def _follow(choices: DataFrame) -> DataFrame:
     """Move every node on to its chosen node's choice. Two nodes that chose each other settle on one."""
     chained = _look_up(choices, "group", choices, onward="group")
-    settled = F.when(F.col("onward") == F.col("node"), F.least("node", "group")).otherwise(F.col("onward"))
-    return chained.select("node", settled.alias("group"))
+    return chained.selectExpr("node", "if(onward = node, least(node, group), onward) AS group")
 
 
 def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -65,24 +64,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         choices = links.groupBy("source").agg(first.alias("group")).withColumnRenamed("source", "node")
         levels.append(materialize(_follow(_follow(choices))))
         between_groups = _contract(links, levels[-1]).where("source != target")
-        links, left = materialize_measured(between_groups, links=F.count("*"))
-        if not left["links"]:
+        links, left = materialize_measured(between_groups, links="count(*)")
+        if not left.links:
             return _final_groups(levels)
 
 
 def _strengths(links: DataFrame) -> tuple[DataFrame, float, float]:
     """Each node's summed edge weight, their total, and the modularity of leaving every node alone."""
     loop_weight = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0.0)
-    nodes, sums = materialize_measured(
-        links.groupBy(F.col("source").alias("node")).agg(
-            F.sum("weight").alias("strength"), F.sum(loop_weight).alias("inside")
-        ),
-        total=F.sum("strength"),
-        inside=F.sum("inside"),
-        squares=F.sum(F.col("strength") * F.col("strength")),
+    strengths = links.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("strength"), F.sum(loop_weight).alias("inside")
     )
-    total = sums["total"]
-    return nodes, total, sums["inside"] / total - sums["squares"] / total**2 if total else 0.0
+    nodes, found = materialize_measured(
+        strengths,
+        total="sum(strength)",
+        modularity="sum(inside) / sum(strength) - sum(pow(strength, 2)) / pow(sum(strength), 2)",
+    )
+    return nodes, found.total, found.modularity
 
 
 def _best_merges(links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:

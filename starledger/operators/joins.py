@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.columns import keep_columns, quoted
 from starledger.operators.filters import having_values
 from starledger.session import shuffle_partitions
 
@@ -30,10 +31,10 @@ def balanced_join(
     if not nulls_match:
         right = having_values(right, *keys)
     right_keys = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in right_keys.items()]
-    joined = left.join(right.withColumnsRenamed(right_keys), condition, how)
+    condition = " AND ".join(f"{quoted(key)} <=> {quoted(renamed)}" for key, renamed in right_keys.items())
+    joined = left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how)
     hidden = {*keys, *right_keys.values()}
-    return joined.select(*keys, *[name for name in joined.columns if name not in hidden])
+    return keep_columns(joined, *keys, *[name for name in joined.columns if name not in hidden])
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
@@ -41,15 +42,15 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str, columns: Mapping[st
 
     A fact with a null or unknown key gets nulls. A key with several dimension rows repeats its facts.
     """
-    details = dimension.select(key, *[F.col(source).alias(target) for source, target in columns.items()])
+    details = keep_columns(dimension, key, *columns).toDF(key, *columns.values())
     return balanced_join(facts, details, [key], "left")
 
 
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a flag that is true where `key` has a value that `known` lacks. No row is repeated."""
     listed = known.select(key).distinct().withColumn(flag, F.lit(False))
-    marked = balanced_join(rows, listed, [key], "left")
-    return marked.select(*rows.columns, F.coalesce(flag, F.col(key).isNotNull()).alias(flag))
+    marked = balanced_join(rows, listed, [key], "left").withColumn(flag, F.coalesce(flag, F.isnotnull(key)))
+    return keep_columns(marked, *rows.columns, flag)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

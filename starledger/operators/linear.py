@@ -1,6 +1,6 @@
 """Solving large sparse linear systems whose unknowns are the nodes of a graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import balanced_join
@@ -12,14 +12,21 @@ MAX_ITERATIONS = 500
 # An error this small is accepted even for an unknown whose value is zero.
 NEGLIGIBLE_ERROR = 1e-12
 
+_MEASURES = {
+    "error": "coalesce(max(abs(residual) / margin), 0)",
+    "energy": "sum(residual * residual / diagonal)",
+    "curvature": "sum(direction * product)",
+    "cross_energy": "sum(residual * product / diagonal)",
+    "product_energy": "sum(product * product / diagonal)",
+}
 
-def _shard_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+
+def _shard_links(links: DataFrame, state: DataFrame) -> DataFrame:
     """Links laid out so that no iteration has to shuffle them. Those of a hub are dealt into shards."""
-    hubs = nodes.where("shards > 1").select(F.col("node").alias("source"), "shards")
-    shard = F.pmod(F.xxhash64("target"), F.coalesce("shards", F.lit(1))).alias("shard")
+    hubs = state.where("shards > 1").selectExpr("node AS source", "shards")
     return (
         balanced_join(links, hubs, ["source"], "left")
-        .select("source", shard, "target", "weight")
+        .selectExpr("source", "pmod(xxhash64(target), coalesce(shards, 1)) AS shard", "target", "weight")
         .repartition(shuffle_partitions(links.sparkSession), "source", "shard")
         .sortWithinPartitions("source", "shard")
     )
@@ -27,20 +34,30 @@ def _shard_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _with_product(state: DataFrame, sharded_links: DataFrame) -> DataFrame:
     """Append `product`, the matrix times the search `direction`."""
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    senders = state.select(F.col("node").alias("source"), shard, "direction")
-    received = sharded_links.join(senders, ["source", "shard"]).select(
-        F.col("target").alias("node"), (F.col("weight") * F.col("direction")).alias("product")
-    )
-    carried = [F.max(name).alias(name) for name in state.columns if name != "node"]
+    senders = state.selectExpr("node AS source", "explode(sequence(0, shards - 1)) AS shard", "direction")
+    received = sharded_links.join(senders, ["source", "shard"])
+    carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "node"]
     return (
-        state.withColumn("product", F.col("diagonal") * F.col("direction"))
-        .unionByName(received, allowMissingColumns=True)
+        state.selectExpr("*", "diagonal * direction AS product")
+        .unionByName(received.selectExpr("target AS node", "weight * direction AS product"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(*carried, F.sum("product").alias("product"))
+        .agg(*carried, F.expr("sum(product) AS product"))
     )
 
 
+def _advance(state: DataFrame, found: Row) -> DataFrame:
+    """Go as far along the direction as lowers the error, then turn to a direction conjugate to it."""
+    step = found.energy / found.curvature
+    turn = 1 + step * (step * found.product_energy - 2 * found.cross_energy) / found.energy
+    residual = f"(residual - {step}D * product)"
+    updates = {
+        "value": f"value + {step}D * direction",
+        "residual": residual,
+        "direction": f"{residual} / diagonal + {turn}D * direction",
+    }
+    return state.withColumns({name: F.expr(update) for name, update in updates.items()}).drop("product")
+
+
 def solve(nodes: DataFrame, links: DataFrame, tolerance: float, level: float = 0.0) -> DataFrame:
     """The `value` of each `node` such that diagonal * value + sum(weight * neighbour's value) = rhs.
 
@@ -48,42 +65,25 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float, level: float = 0
     and its `margin`: the positive amount by which the diagonal exceeds the node's absolute weights.
 
     The method is conjugate gradients, preconditioned by the diagonal and arranged so that an
-    iteration is one Spark action. In such a system no value is further off than the largest
+    iteration is one pass over the links. In such a system no value is further off than the largest
     residual per margin, so the iteration ends on a proof that every `level` + value is within the
     relative `tolerance`, and not after a set number of steps.
     """
-    diagonal, residual, direction, product = map(F.col, ("diagonal", "residual", "direction", "product"))
-    state = nodes.select(
+    state = nodes.selectExpr(
         "node",
         "diagonal",
         "margin",
-        F.ceil(F.col("degree") / LINKS_PER_SHARD).alias("shards"),
-        F.lit(0.0).alias("value"),
-        F.col("rhs").alias("residual"),
-        (F.col("rhs") / diagonal).alias("direction"),
+        f"ceil(degree / {LINKS_PER_SHARD}) AS shards",
+        "0D AS value",
+        "rhs AS residual",
+        "rhs / diagonal AS direction",
     )
-    measures = {
-        "error": F.max(F.abs(residual) / F.col("margin")),
-        "smallest": F.min(F.abs(F.col("value") + level)),
-        "energy": F.sum(residual * residual / diagonal),
-        "curvature": F.sum(direction * product),
-        "cross_energy": F.sum(residual * product / diagonal),
-        "product_energy": F.sum(product * product / diagonal),
-    }
     with cached(_shard_links(links, state)) as sharded_links:
         for _ in range(MAX_ITERATIONS):
-            state, found = materialize_measured(_with_product(state, sharded_links), **measures)
-            error = found["error"] or 0.0
-            if error <= NEGLIGIBLE_ERROR or error <= tolerance * (found["smallest"] - error):
+            state, found = materialize_measured(
+                _with_product(state, sharded_links), **_MEASURES, smallest=f"min(abs(value + {level}D))"
+            )
+            if found.error <= NEGLIGIBLE_ERROR or found.error <= tolerance * (found.smallest - found.error):
                 return state.select("node", "value")
-            step = found["energy"] / found["curvature"]
-            next_energy = found["energy"] - 2 * step * found["cross_energy"] + step**2 * found["product_energy"]
-            next_residual = residual - step * product
-            state = state.withColumns(
-                {
-                    "value": F.col("value") + step * direction,
-                    "residual": next_residual,
-                    "direction": next_residual / diagonal + next_energy / found["energy"] * direction,
-                }
-            ).drop("product")
-    raise ArithmeticError(f"No convergence in {MAX_ITERATIONS} iterations; the error bound is still {error}")
+            state = _advance(state, found)
+    raise ArithmeticError(f"No convergence in {MAX_ITERATIONS} iterations; the error bound is still {found.error}")

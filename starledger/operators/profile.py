@@ -1,34 +1,29 @@
-"""Profiles of any table. Each reads its input once, however many columns it has."""
+"""Profiles of any table. None of them reads its input more often for having more columns."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
-from starledger.functions.totals import sum_or_zero
+from starledger.operators.columns import quoted
 from starledger.operators.dedup import with_digests
 from starledger.operators.joins import balanced_join, flag_unknown
 
 
-def _column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def _row_per_column(rows: DataFrame, figures: dict[str, list[Column]]) -> DataFrame:
-    """Evaluate every column's aggregates together and lay them out as one row per column."""
-    entries = [F.struct(F.lit(name).alias("column_name"), *values) for name, values in figures.items()]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+def _row_per_column(rows: DataFrame, columns: Sequence[str], figures: str) -> DataFrame:
+    """Evaluate SQL aggregates of each `{column}` at its `{position}` together, giving a row for each."""
+    per_column = [
+        f"struct({figures.format(column=column, position=position)}) AS {column}"
+        for position, column in enumerate(map(quoted, columns), start=1)
+    ]
+    return rows.selectExpr(*per_column).unpivot([], None, "column_name", "figures").select("column_name", "figures.*")
 
 
 def count_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """`row_count` and `null_count` for each column. NaN and empty strings are not null."""
-    figures = {
-        name: [F.count("*").alias("row_count"), (F.count("*") - F.count(_column(name))).alias("null_count")]
-        for name in columns or rows.columns
-    }
-    return _row_per_column(rows, figures)
+    figures = "count(*) AS row_count, count(*) - count({column}) AS null_count"
+    return _row_per_column(rows, columns or rows.columns, figures)
 
 
 def incomplete_columns(rows: DataFrame) -> DataFrame:
@@ -43,69 +38,60 @@ def columns_of_type(rows: DataFrame, kind: type[DataType] = IntegerType) -> list
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Position in `columns`, number of values, least, greatest and sum for each of the columns."""
-    figures = {
-        name: [
-            F.lit(position).alias("position"),
-            F.count(_column(name)).alias("filled_count"),
-            F.min(_column(name)).alias("min_value"),
-            F.max(_column(name)).alias("max_value"),
-            F.sum(_column(name)).alias("total"),
-        ]
-        for position, name in enumerate(columns, start=1)
-    }
-    return _row_per_column(rows, figures)
+    figures = """
+        {position} AS position, count({column}) AS filled_count,
+        min({column}) AS min_value, max({column}) AS max_value, sum({column}) AS total
+    """
+    return _row_per_column(rows, columns, figures)
 
 
 def _count_copies(rows: DataFrame, long_text: Sequence[str]) -> DataFrame:
-    return with_digests(rows, long_text).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return with_digests(rows, long_text).groupBy(*map(quoted, rows.columns)).agg(F.expr("count(*) AS _copies"))
 
 
 def audit_copies(rows: DataFrame, long_text: Sequence[str] = ()) -> DataFrame:
     """How many rows there are, how many differ, how many of those repeat, and the largest repeat."""
-    return _count_copies(rows, long_text).agg(
-        sum_or_zero("_copies").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        F.count_if(F.col("_copies") > 1).alias("repeated_rows"),
-        F.coalesce(F.max("_copies"), F.lit(0)).alias("max_copies"),
+    return _count_copies(rows, long_text).selectExpr(
+        "coalesce(sum(_copies), 0) AS row_count",
+        "count(*) AS distinct_rows",
+        "count_if(_copies > 1) AS repeated_rows",
+        "coalesce(max(_copies), 0) AS max_copies",
     )
 
 
 def summarise_load(rows: DataFrame, long_text: Sequence[str] = ()) -> DataFrame:
     """How many rows there are, how many are all null, how many cells are null and how many rows differ."""
-    nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
-    return _count_copies(rows, long_text).agg(
-        sum_or_zero("_copies").alias("row_count"),
-        sum_or_zero(F.when(nulls == len(rows.columns), F.col("_copies"))).alias("empty_rows"),
-        sum_or_zero(nulls * F.col("_copies")).alias("null_cells"),
-        F.count("*").alias("distinct_rows"),
+    nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
+    return _count_copies(rows, long_text).selectExpr(
+        "coalesce(sum(_copies), 0) AS row_count",
+        f"coalesce(sum(_copies) FILTER (WHERE {nulls} = {len(rows.columns)}), 0) AS empty_rows",
+        f"coalesce(sum(_copies * ({nulls})), 0) AS null_cells",
+        "count(*) AS distinct_rows",
     )
 
 
 def find_conflicts(rows: DataFrame, key: str, long_text: Sequence[str] = ()) -> DataFrame:
     """The non-null keys with several differing rows: their number, and the columns that differ."""
-
-    def disagrees(name: str) -> Column:
-        partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
-        return partly_null | (F.min(name) != F.max(name))
-
-    differing = [F.when(disagrees(name), F.lit(name)) for name in rows.columns if name != key]
+    disagreement = "min({0}) != max({0}) OR count({0}) NOT IN (0, count(*))"
+    differing = ", ".join(
+        f"if({disagreement.format(quoted(name))}, {name!r}, NULL)" for name in rows.columns if name != key
+    )
     # The key column alone shows which few rows are worth comparing in full.
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     return (
         balanced_join(with_digests(rows, long_text), repeated, [key], "left_semi")
         .distinct()
         .groupBy(F.col(key).alias("record_id"))
-        .agg(F.count("*").alias("versions"), F.concat_ws(",", *differing).alias("differing_columns"))
+        .agg(F.expr("count(*) AS versions"), F.expr(f"concat_ws(',', {differing}) AS differing_columns"))
         .where("versions > 1")
     )
 
 
 def count_orphans(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """How many rows have a null `key`, and how many rows and distinct keys `known` has no match for."""
-    per_key = flag_unknown(rows.groupBy(key).agg(F.count("*").alias("_rows")), known, key, "_orphan")
-    return per_key.agg(
-        sum_or_zero("_rows").alias("row_count"),
-        sum_or_zero(F.when(F.isnull(key), F.col("_rows"))).alias("null_rows"),
-        sum_or_zero(F.when(F.col("_orphan"), F.col("_rows"))).alias("orphan_rows"),
-        F.count_if("_orphan").alias("orphan_ids"),
+    return flag_unknown(rows.groupBy(key).count(), known, key, "orphan").selectExpr(
+        "coalesce(sum(count), 0) AS row_count",
+        f"coalesce(sum(count) FILTER (WHERE {quoted(key)} IS NULL), 0) AS null_rows",
+        "coalesce(sum(count) FILTER (WHERE orphan), 0) AS orphan_rows",
+        "count_if(orphan) AS orphan_ids",
     )

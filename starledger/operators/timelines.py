@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starledger.operators.columns import keep_columns
 from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join
 
@@ -24,19 +25,15 @@ def days_around(keys: Sequence[str], first: int, last: int, day: str = "date") -
     return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(first, last)
 
 
-def accumulate(daily: DataFrame, keys: Sequence[str], amounts: Sequence[str], day: str = "date") -> DataFrame:
-    """Turn amounts per key and day into totals up to that day."""
-    return daily.withColumns({name: F.sum(name).over(so_far(keys, day)) for name in amounts})
-
-
 def with_running_totals(rows: DataFrame, keys: Sequence[str], day: str, /, **totals: Column) -> DataFrame:
     """Append sums or counts over all rows of the same key dated on or before each row.
 
     Rows of one day share their values, and null keys equal each other.
     """
     daily = rows.groupBy(*keys, day).agg(*[total.alias(name) for name, total in totals.items()])
-    running = accumulate(daily, keys, list(totals), day)
-    return balanced_join(rows, running, [*keys, day], nulls_match=True).select(*rows.columns, *totals)
+    up_to_day = so_far(keys, day)
+    running = daily.withColumns({name: F.sum(name).over(up_to_day) for name in totals})
+    return keep_columns(balanced_join(rows, running, [*keys, day], nulls_match=True), *rows.columns, *totals)
 
 
 def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str = "date") -> DataFrame:
@@ -68,4 +65,4 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: st
         .where(F.col("_entry").isNull() & F.col("_latest").isNotNull())
         .select(*keys, day, "_latest.*")
     )
-    return balanced_join(rows, answers, [*keys, day], "left").select(*rows.columns, *values)
+    return keep_columns(balanced_join(rows, answers, [*keys, day], "left"), *rows.columns, *values)

@@ -1,13 +1,12 @@
 """Sorting raw lines into typed tables and a quarantine, so that no damage turns silently into nulls."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starledger.functions.json_text import parse_object, parse_object_as_text, typed_field
+from starledger.functions.json_text import declared_days, parse_object, parse_object_as_text
 from starledger.functions.text import is_blank
+from starledger.operators.columns import quoted
 from starledger.operators.unions import stack
 from starledger.session import run_concurrently
 from starledger.sources.schemas import ENTITY_SCHEMAS
@@ -22,8 +21,10 @@ def id_columns(schema: StructType) -> list[str]:
     return [name for name in schema.names if name.endswith("_id")]
 
 
-def _first_failing(names: list[str], fails: Callable[[str], Column]) -> Column:
-    return F.coalesce(*[F.when(fails(name), F.lit(name)) for name in names])
+def _first_failing(names: list[str], test: str) -> Column:
+    """The first of the columns for which an SQL test of `{0}` is true, or null."""
+    cases = " ".join(f"WHEN {test.format(quoted(name))} THEN {name!r}" for name in names)
+    return F.expr(f"CASE {cases} END")
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -35,16 +36,17 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     typed = (
         lines.where(~is_blank(F.col("payload")))
         .withColumn("_record", parse_object(F.col("payload"), schema))
-        .select("*", *[typed_field(F.col("_record"), field) for field in schema])
+        .select("*", "_record.*")
+        .withColumns(declared_days(schema))
     )
     # A null is a misfit only if the line gave a value, which few lines need a second parse to tell.
     choosy = [field.name for field in schema if field.dataType != StringType()]
-    has_gap = _first_failing(choosy, F.isnull).isNotNull()
+    has_gap = _first_failing(choosy, "{0} IS NULL").isNotNull()
     checked = typed.withColumn("_given", F.when(has_gap, parse_object_as_text(F.col("payload"), choosy)))
 
     broken = F.col("_record").isNull()
-    mistyped = _first_failing(choosy, lambda name: F.isnull(name) & F.col("_given")[name].isNotNull())
-    missing = _first_failing(id_columns(schema), F.isnull)
+    mistyped = _first_failing(choosy, "{0} IS NULL AND _given.{0} IS NOT NULL")
+    missing = _first_failing(id_columns(schema), "{0} IS NULL")
     reason = (
         F.when(broken, "broken").when(mistyped.isNotNull(), "mistyped").when(missing.isNotNull(), "missing_id")
     )

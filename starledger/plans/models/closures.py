@@ -23,7 +23,7 @@ def _evidence(businesses: DataFrame, reviews: DataFrame, tips: DataFrame) -> Dat
         .groupBy("business_id")
         .agg(
             (F.max(F.when(F.col("is_open").isin(0, 1), F.col("is_open"))) == 0).alias("closed"),
-            F.avg(valid_stars()).alias("stored_stars"),
+            F.max(valid_stars()).alias("stored_stars"),
             F.max("review_count").alias("stored_count"),
         )
     )
@@ -42,7 +42,7 @@ def _evidence(businesses: DataFrame, reviews: DataFrame, tips: DataFrame) -> Dat
     return balanced_join(having_values(listings, "closed"), activity, ["business_id"], "left")
 
 
-def _features(present_day: int) -> Column:
+def _features(present_day: float) -> Column:
     silence = F.greatest(present_day - F.col("last_day"), F.lit(0))
     # The events that the silence should have brought at the earlier pace; a quarter pads short lives.
     missed_events = silence * F.col("events") / (F.col("last_day") - F.col("first_day") + 90)
@@ -61,15 +61,15 @@ def _features(present_day: int) -> Column:
 
 
 def business_closure_model(businesses: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
-    """Each business's flag beside its probability of having closed, from distinct rows of all three.
+    """Each business's flag beside its probability of having closed, given distinct reviews and tips.
 
     Businesses are dealt into folds by id, and each fold is scored by a model of the other folds.
     No score has seen the flag that it is meant to check.
     """
     evidence, found = materialize_measured(
-        _evidence(businesses, reviews, tips), present_day=F.percentile_approx("last_day", PRESENT_QUANTILE)
+        _evidence(businesses, reviews, tips), present_day=f"percentile(last_day, {PRESENT_QUANTILE})"
     )
-    examples = evidence.select("business_id", "closed", _features(found["present_day"] or 0))
+    examples = evidence.select("business_id", "closed", _features(found.present_day or 0))
     fold = F.pmod(F.xxhash64("business_id"), F.lit(FOLDS))
 
     def score_fold(number: int) -> DataFrame:

@@ -5,7 +5,7 @@ site-wide series, where they stand out from the noise. A state contributes only
 """
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from starledger.operators.joins import balanced_join
 from starledger.plans.activity.trends import state_daily_totals
 from starledger.plans.models.training import feature_vector, split_at
-from starledger.workspace import materialize, materialize_measured
+from starledger.workspace import materialize
 
 FIRST_FORECAST_DAY = date(2024, 12, 4)
 FORECAST_DAYS = 28
 DAYS_PER_YEAR = 365.25
 CALENDAR_HALF_LIFE_DAYS = 730
 LEVEL_HALF_LIFE_DAYS = 45
+# The series starts once this share of the reviews is in, so that a stray early date adds no empty years.
+STRAY_SHARE = 0.001
 # How much history it takes before growth and seasons can be told from chance.
 MIN_DAYS_FOR_GROWTH = 180
 MIN_DAYS_FOR_SEASONS = 730
@@ -59,15 +61,14 @@ def review_volume_forecast(
     reviews: DataFrame, businesses: DataFrame, first_day: date = FIRST_FORECAST_DAY, days: int = FORECAST_DAYS
 ) -> DataFrame:
     """Forecast and actual distinct reviews for each day from `first_day` and each state with a past."""
-    counts, found = materialize_measured(
-        state_daily_totals(reviews, businesses).select("state", "date", "review_count"),
-        history_days=F.greatest(F.datediff(F.lit(first_day), F.min("date")), F.lit(1)),
-    )
+    counts = materialize(state_daily_totals(reviews, businesses).select("state", "date", "review_count"))
     past, _ = split_at(counts, first_day)
-    calendar = _site_calendar(reviews.sparkSession, past, first_day, found["history_days"], days)
+    age = F.datediff(F.lit(first_day), "date")
+    history_days = math.ceil(past.agg(F.percentile(age, 1 - STRAY_SHARE, F.col("review_count"))).first()[0] or 1)
+    calendar = _site_calendar(reviews.sparkSession, past, first_day, history_days, days)
     series = (
         past.groupBy("state")
-        .agg(F.datediff(F.min("date"), F.lit(first_day)).alias("start"))
+        .agg((-F.least(F.max(age), F.lit(history_days))).alias("start"))
         .select("state", F.explode(F.sequence("start", F.lit(days - 1))).alias("offset"))
         .transform(balanced_join, calendar, ["offset"])
         .transform(balanced_join, counts, ["state", "date"], "left")

@@ -59,8 +59,11 @@ def user_segments(spark: SparkSession, data_dir: str, count: int = segments.SEGM
 
 def business_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each business is to have closed, to find open flags that are out of date."""
-    businesses, reviews, tips = (read_slim(spark, data_dir, table) for table in ("businesses", "reviews", "tips"))
-    return closures.business_closure_model(businesses, reviews, tips)
+    return closures.business_closure_model(
+        read_table(spark, data_dir, "businesses"),
+        read_slim(spark, data_dir, "reviews"),
+        read_slim(spark, data_dir, "tips"),
+    )
 
 
 def review_volume_forecast(

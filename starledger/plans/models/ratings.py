@@ -44,9 +44,9 @@ def fit_offsets(ratings: DataFrame, shrinkage: float, tolerance: float) -> Ratin
         raise ValueError("shrinkage must be positive, or the offsets are not determined")
     pairs, totals = materialize_measured(
         ratings.groupBy(*PAIR).agg(F.count("*").alias("review_count"), F.sum("stars").alias("stars_sum")),
-        mean=F.sum("stars_sum") / F.sum("review_count"),
+        mean="sum(stars_sum) / sum(review_count)",
     )
-    mean = totals["mean"] or (MIN_STARS + MAX_STARS) / 2
+    mean = totals.mean or (MIN_STARS + MAX_STARS) / 2
     sums = [F.count("*").alias("degree"), *[F.sum(name).alias(name) for name in ("review_count", "stars_sum")]]
     nodes = materialize(
         stack(pairs.groupBy(key).agg(*sums) for key in PAIR).withColumn("node", F.monotonically_increasing_id())

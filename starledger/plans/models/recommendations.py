@@ -56,7 +56,7 @@ def _charts(visits: DataFrame, today: date, length: int) -> DataFrame:
     freshness = F.pow(0.5, F.datediff(F.lit(today), "date") / POPULARITY_HALF_LIFE_DAYS)
     popular, site = materialize_measured(
         visits.groupBy("business_id", "town").agg((F.floor(F.sum(freshness) * POINTS_PER_VISIT) + 1).alias("points")),
-        points=F.sum("points"),
+        points="sum(points)",
     )
     towns = popular.groupBy("town").agg(F.sum("points").alias("town_points"))
     entries = balanced_join(popular, towns, ["town"], "left").select(
@@ -64,7 +64,7 @@ def _charts(visits: DataFrame, today: date, length: int) -> DataFrame:
         "town",
         "points",
         F.coalesce(F.col("points") / F.col("town_points"), F.lit(0.0)).alias("town_share"),
-        (F.col("points") / site["points"]).alias("site_share"),
+        (F.col("points") / site.points).alias("site_share"),
         _chart_of_town(),
     )
     return number_rows(entries, ["chart"], "points", "business_id").withColumn("page", _page(F.col("number"), length))

@@ -61,9 +61,9 @@ def review_topics(reviews: DataFrame, businesses: DataFrame, themes: int = THEME
     """
     rated = having_values(reviews, "business_id", "text").where(on_scale())
     documents, corpus = materialize_measured(
-        rated.select("business_id", "stars", words("text").alias("words")), reviews=F.count("*"), stars=F.avg("stars")
+        rated.select("business_id", "stars", words("text").alias("words")), reviews="count(*)", stars="avg(stars)"
     )
-    mixed, names = _with_themes(documents, _subject_words(documents, corpus["reviews"], corpus["stars"]), themes)
+    mixed, names = _with_themes(documents, _subject_words(documents, corpus.reviews, corpus.stars), themes)
     known_mix, weight = F.when(F.array_max("mix") > 0, F.col("mix")), F.col("weight")
     totals = (
         mixed.select("business_id", "stars", F.posexplode_outer(known_mix).alias("topic", "weight"))

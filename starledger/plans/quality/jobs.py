@@ -102,13 +102,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the reviews into a valid table and a quarantine, and list the rules each reject breaks."""
-    output_dir = output_folder(spark, output_dir)
     flagged = validation.flag_reviews(
         read_distinct(spark, data_dir, "reviews"),
         read_table(spark, data_dir, "businesses"),
         read_table(spark, data_dir, "users"),
     )
-    rejected = validation.split_reviews(flagged, f"{output_dir}/valid_reviews", f"{output_dir}/rejected_reviews")
+    rejected = validation.split_reviews(flagged, f"{output_folder(spark, output_dir)}/validated_reviews")
     return rejected.select(*validation.REQUIRED_REVIEW_COLUMNS, *validation.REVIEW_RULES)
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.ratings import BAD_BELOW, on_scale, valid_stars
-from starledger.operators.filters import having_values
+from starledger.operators.filters import having_values, matching
 from starledger.operators.joins import balanced_join, flag_unknown
 from starledger.sources.tables import replace_table
-from starledger.workspace import cached
 
 REQUIRED_REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "date")
 REVIEW_RULES = ("missing_value", "bad_stars", "negative_votes", "unknown_business", "unknown_user")
@@ -27,12 +26,14 @@ def flag_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame) ->
     )
 
 
-def split_reviews(flagged: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Write each flagged review to exactly one of two tables and return the quarantined ones."""
-    rejected = F.greatest(*REVIEW_RULES)
-    with cached(flagged):
-        replace_table(flagged.where(~rejected).drop(*REVIEW_RULES), valid_path)
-        return replace_table(flagged.where(rejected), quarantine_path)
+def split_reviews(flagged: DataFrame, path: str) -> DataFrame:
+    """Write flagged reviews to the tables `verdict=valid` and `verdict=quarantined`; return the latter.
+
+    Both are folders of one write, so the reviews are checked once and each lands in exactly one.
+    """
+    verdict = F.when(F.greatest(*REVIEW_RULES), "quarantined").otherwise("valid")
+    stored = replace_table(flagged.withColumn("verdict", verdict), path, partition_by="verdict")
+    return matching(stored, verdict="quarantined").drop("verdict")
 
 
 def stored_rating_drift(businesses: DataFrame, reviews: DataFrame) -> DataFrame:

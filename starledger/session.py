@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+
 # Results never depend on these; they only make jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash instead of sort a join whenever every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line behind every expression slows down the building of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -29,9 +33,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process and not on executors elsewhere."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for shuffles that adaptive execution must not narrow."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of a shuffle that adaptive execution will not narrow. One machine defaults to its cores."""
+    if on_one_machine(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
 @contextmanager

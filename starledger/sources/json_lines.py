@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starledger.functions.json_text import parse_object, typed_field
+from starledger.functions.json_text import declared_days, parse_object
 from starledger.functions.text import is_blank
 from starledger.sources import folders
 from starledger.sources.schemas import ENTITY_SCHEMAS
@@ -24,7 +24,7 @@ def read_json(spark: SparkSession, path: str | list[str], schema: StructType | N
         return spark.read.json(path)
     lines = spark.read.text(path, lineSep="\n").where(~is_blank(F.col("value")))
     records = lines.select(parse_object(F.col("value"), schema).alias("record"))
-    return records.select(*[typed_field(F.col("record"), field) for field in schema])
+    return records.select("record.*").withColumns(declared_days(schema))
 
 
 def write_json(rows: DataFrame, path: str) -> None:

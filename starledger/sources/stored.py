@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from starledger.operators.columns import keep_columns
 from starledger.operators.dedup import latest_per_key
 from starledger.operators.joins import balanced_join
 from starledger.sources import folders
@@ -33,14 +34,14 @@ class AppendTable:
 
     def write(self, rows: DataFrame, step: int) -> None:
         """Store the rows of one step."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/step={step}")
+        keep_columns(rows, *self.schema.names).write.mode("overwrite").parquet(f"{self.path}/step={step}")
         folders.write_marker(self.spark, f"{self.path}/step={step}/{_MARKER}")
 
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         """The rows of some steps, each with its `step` number."""
         schema = StructType([*self.schema, StructField("step", LongType())])
         if not steps:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/step={step}" for step in steps])
 
@@ -79,7 +80,7 @@ class KeyedTable:
             rows = part.read_steps(steps)
             if among is None:
                 return rows
-            return balanced_join(rows, among, among.columns, "left_semi", nulls_match=True).select(*rows.columns)
+            return keep_columns(balanced_join(rows, among, among.columns, "left_semi", nulls_match=True), *rows.columns)
 
         base, later = self._steps_in_force(before)
         snapshot = read_steps(self._snapshots, base).drop("step")

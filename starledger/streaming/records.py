@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.json_text import parse_object, typed_field
+from starledger.functions.json_text import declared_days, parse_object
 from starledger.functions.text import is_blank
 from starledger.operators.dedup import drop_arriving_copies
 from starledger.operators.filters import having_values
@@ -53,16 +53,15 @@ def json_ingest(lines: DataFrame, folder: str) -> StreamJob:
     """Append records to `tables/<entity>` and broken lines to `quarantine`; the result accounts for every line."""
     spark = lines.sparkSession
     arriving = _parse_lines(lines)
-    tables = {entity: AppendTable(spark, f"{folder}/tables/{entity}", ENTITY_SCHEMAS[entity]) for entity in ENTITY_SCHEMAS}
-    columns = {entity: [typed_field(F.col(entity), field) for field in ENTITY_SCHEMAS[entity]] for entity in tables}
     quarantine = AppendTable(spark, f"{folder}/quarantine", lines.schema)
     ledger = AppendTable(spark, f"{folder}/line_counts", _count_lines(arriving).schema)
 
     def store(batch: DataFrame, step: int) -> None:
+        shares = {ledger: _count_lines(batch), quarantine: batch.where("kind = 'broken'")}
+        for entity, schema in ENTITY_SCHEMAS.items():
+            typed = having_values(batch, entity).select(f"{entity}.*").withColumns(declared_days(schema))
+            shares[AppendTable(spark, f"{folder}/tables/{entity}", schema)] = typed
         with cached(batch):
-            ledger.write(_count_lines(batch), step)
-            shares = {table: having_values(batch, entity).select(*columns[entity]) for entity, table in tables.items()}
-            shares[quarantine] = batch.where(F.col("kind") == "broken")
             run_concurrently(spark, lambda table: table.write(shares[table], step), shares)
 
     return StreamJob(arriving, folder, store, lambda: add_up([ledger.read()], ["entity"]))

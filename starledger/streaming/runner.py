@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starledger.session import session_settings
+from starledger.session import SHUFFLE_WIDTH_SETTING, session_settings, shuffle_partitions
 
-# State grows with history, so it belongs on disk. A session that sets any of these keeps its choice.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# State grows with history, so it belongs on disk. These apply unless the session has chosen a store itself.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -43,9 +43,11 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.stream.sparkSession
-        unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        settings = {SHUFFLE_WIDTH_SETTING: str(shuffle_partitions(spark))}
+        if spark.conf.get(STATE_STORE_SETTING, None) is None:
+            settings |= STATE_SETTINGS
         writer = self.stream.writeStream.foreachBatch(self._store_batch).outputMode(self.output_mode)
-        with session_settings(spark, unset):
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:

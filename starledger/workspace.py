@@ -4,15 +4,15 @@ What is saved here outlives any executor, so a job that loses one reads the save
 instead of recomputing everything before it.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from starledger.session import on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = f"file:{_process_folder().name}"
     if context.getCheckpointDir() is None:
@@ -58,11 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and take whole-table aggregates of what was saved."""
+def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Materialize `rows` and take whole-table SQL aggregates of what was saved."""
     saved = materialize(rows)
-    (figures,) = saved.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]).collect()
-    return saved, figures.asDict()
+    (figures,) = saved.selectExpr(*[f"{aggregate} AS {name}" for name, aggregate in aggregates.items()]).collect()
+    return saved, figures
 
 
 def checkpoint_in_order(rows: DataFrame) -> DataFrame:

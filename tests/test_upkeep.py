@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.plans.quality.jobs import validate_reviews
+from starledger.plans.quality.validation import REVIEW_RULES
 from starledger.plans.upkeep import jobs, merging, refresh, sql
 from starledger.sources import folders, stored
 from starledger.sources.stored import KeyedTable
@@ -98,6 +99,8 @@ def test_a_refresh_writes_only_the_days_that_change(spark, tmp_path):
 
 def test_every_distinct_review_is_either_valid_or_rejected(spark, awkward_dir, tmp_path):
     validate_reviews(spark, awkward_dir, str(tmp_path))
-    valid, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("valid_reviews", "rejected_reviews"))
-    assert not valid.isEmpty()
-    assert_matches_sql(valid.union(rejected.select(*valid.columns)), awkward_dir, "SELECT DISTINCT * FROM reviews")
+    valid, rejected = (
+        spark.read.parquet(f"{tmp_path}/validated_reviews/verdict={verdict}") for verdict in ("valid", "quarantined")
+    )
+    assert_rows(valid.select(*REVIEW_RULES).distinct(), [(False,) * 5])
+    assert_matches_sql(valid.union(rejected).drop(*REVIEW_RULES), awkward_dir, "SELECT DISTINCT * FROM reviews")
