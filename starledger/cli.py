@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -15,6 +16,11 @@ from starledger.session import build_session
 _OPTION_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _print_jobs() -> None:
     for module in JOB_MODULES:
         print(module.__doc__)
@@ -38,6 +44,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starledger", description="Analytics for a business-review site.")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the jobs").set_defaults(job=None)
 
@@ -54,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--state", default=HOME_STATE, help="default: %(default)s")
     batch.add_argument("--city", default=HOME_CITY, help="default: %(default)s")
     batch.add_argument("--input-format", choices=["json", "parquet"], default="json", help="default: %(default)s")
+    batch.add_argument(
+        "--field-names", type=json.loads, help='what the JSON calls declared columns, as in {"member_since": "joined"}'
+    )
     batch.add_argument("--run-id", help="name of this delivery; a restart under the same name skips finished reports")
     return parser
 
@@ -65,7 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if job is None:
         _print_jobs()
         return
-    result = job(build_session(), **options)
+    spark = build_session(settings=dict(options.pop("conf")))
+    result = job(spark, **options)
     if save_path:
         result.write.parquet(save_path)
     else:

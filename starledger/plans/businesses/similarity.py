@@ -45,7 +45,7 @@ def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
 
 def _candidate_pairs(visits: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
     """Pairs that may qualify, with both profiles and the users `paired` that neither holds back."""
-    open_visits = (
+    open_visits = materialize(
         balanced_join(visits, profiles, ["business_id"])
         .where(~F.array_contains("held", F.col("user_id")))
         .select("user_id", "number", F.size("held").alias("held_count"))

@@ -18,7 +18,8 @@ def approx_city_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small sketch of each month's active users, and estimate monthly and yearly users from them."""
-    monthly = sketches.monthly_user_sketches(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "tips"))
+    reviews, tips = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "tips")
+    monthly = sketches.monthly_user_sketches(reviews, tips)
     return sketches.active_user_trend(replace_table(monthly, f"{output_folder(spark, output_dir)}/monthly_users"))
 
 

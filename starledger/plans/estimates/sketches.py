@@ -86,8 +86,8 @@ def approx_dominant_ids(rows: DataFrame, columns: Sequence[str], share: float =
     A frequent-items sketch names at most 1 / `share` candidates per column and misses none. A second
     scan counts just those, so the long tail of ids is never shuffled.
     """
-    sketch = rows.freqItems(list(columns), share).toDF(*columns)
-    candidates = sketch.unpivot([], None, "column_name", "ids").select("column_name", F.explode("ids").alias("record_id"))
+    sketch = rows.freqItems(list(columns), share).toDF(*columns).unpivot([], None, "column_name", "ids")
+    candidates = sketch.select("column_name", F.explode("ids").alias("record_id"))
     ids = rows.select(*columns).unpivot([], None, "column_name", "record_id")
     return (
         ids.join(F.broadcast(candidates), ["column_name", "record_id"], "left_semi")

@@ -90,10 +90,11 @@ def business_recommendations(
     )
     local = habits.select("user_id", F.col("chart").alias("town"), F.col("count").alias("town_visits"))
     pull = F.coalesce("town_visits", F.lit(0)) * F.col("town_share") + ROAMING_VISITS * F.col("site_share")
+    strongest_first = Window.partitionBy("user_id").orderBy(F.desc("pull"), "business_id")
     best = (
         balanced_join(candidates, local, ["user_id", "town"], "left")
         .select(*PAIR, pull.alias("pull"))
-        .withColumn("position", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("pull"), "business_id")))
+        .withColumn("position", F.row_number().over(strongest_first))
         .where(F.col("position") <= length)
     )
     return balanced_join(best, habits.where(F.col("chart") == _WHOLE_SITE), ["user_id"]).select(

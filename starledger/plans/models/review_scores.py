@@ -21,7 +21,8 @@ def review_label_classifier(reviews: DataFrame, first_scored_day: date = FIRST_S
     """The true label of each later review, and the probability of `bad` going by its words alone."""
     worded = having_values(reviews, "text", "date").where(on_scale()).withColumn("words", words("text"))
     hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True).transform(worded)
-    earlier, later = split_at(materialize(hashed.select("review_id", "date", bad_or_good(), "features")), first_scored_day)
+    examples = hashed.select("review_id", "date", bad_or_good(), "features")
+    earlier, later = split_at(materialize(examples), first_scored_day)
     score = fit_classifier(earlier, F.col("bad_or_good") == "bad", penalty=0.02, sparsity=0.3)
     return score(later).select("review_id", "date", "bad_or_good", F.col("probability").alias("bad_probability"))
 
@@ -36,7 +37,9 @@ def _author_standing(users: DataFrame) -> DataFrame:
     )
 
 
-def review_usefulness_model(reviews: DataFrame, users: DataFrame, first_scored_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def review_usefulness_model(
+    reviews: DataFrame, users: DataFrame, first_scored_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """Whether each later review was voted useful, and how likely that was before any vote came in."""
     # The text is reduced to its measures first, so that the join does not have to move it.
     measured = having_values(reviews, "date", "useful").select(

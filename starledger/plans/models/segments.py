@@ -26,7 +26,7 @@ def user_segments(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     point = feature_vector(*map(log_count, COUNTERS))
-    learner = KMeans(k=segments, weightCol="count", seed=SEED, maxIter=100, tol=0.01)
+    learner = KMeans(k=segments, weightCol="count", seed=SEED, maxIter=100, tol=1e-3)
     model = learner.fit(profiles.groupBy(*COUNTERS).count().select(point, "count"))
     sizes = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     segment_of_cluster = F.lit([sorted(sizes).index(size) for size in sizes])

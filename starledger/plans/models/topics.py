@@ -15,6 +15,9 @@ from starledger.workspace import materialize_measured
 
 THEMES = 8
 WORDS_PER_THEME = 8
+# Training takes this many steps over mini-batches that add up to the size of the corpus, or more if it is small.
+TRAINING_STEPS = 20
+MIN_BATCH_REVIEWS = 1_000
 MAX_VOCABULARY = 20_000
 MIN_WORD_LETTERS = 3
 MIN_WORD_REVIEWS = 5
@@ -22,6 +25,8 @@ MIN_WORD_REVIEWS = 5
 MAX_WORD_SHARE = 0.2
 # A word whose reviews average more than this many stars from the mean gives a verdict and not a subject.
 MAX_WORD_LEANING = 0.15
+# The model gives every review a trace of every theme. This share of its strongest theme, or less, is one.
+TRACE_SHARE = 0.25
 
 
 def _subject_words(documents: DataFrame, reviews: int, mean_stars: float) -> list[str]:
@@ -39,20 +44,35 @@ def _subject_words(documents: DataFrame, reviews: int, mean_stars: float) -> lis
     return [row.word for row in chosen.take(MAX_VOCABULARY)]
 
 
-def _with_themes(documents: DataFrame, vocabulary: list[str], themes: int) -> tuple[DataFrame, list[str]]:
+def _with_themes(documents: DataFrame, reviews: int, vocabulary: list[str], themes: int) -> tuple[DataFrame, list[str]]:
     """Append each review's `mix` of themes, all zero without subject words, and give each theme's leading words."""
     if not vocabulary:
         return documents.withColumn("mix", F.lit([0.0])), [""]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     counted = counter.transform(documents)
-    model = LDA(k=themes, seed=SEED, maxIter=20, subsamplingRate=0.1, learningOffset=1.0).fit(counted)
+    batch_share = max(1 / TRAINING_STEPS, min(1.0, MIN_BATCH_REVIEWS / reviews))
+    learner = LDA(k=themes, seed=SEED, maxIter=TRAINING_STEPS, subsamplingRate=batch_share, learningOffset=1.0)
+    model = learner.fit(counted)
     described = model.describeTopics(WORDS_PER_THEME).orderBy("topic").collect()
     names = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
     return model.transform(counted).withColumn("mix", vector_to_array("topicDistribution")), names
 
 
+def _theme_weights(mixed: DataFrame) -> DataFrame:
+    """A row for each review and main `topic`, with weights that add up to 1 for the review."""
+    main_themes = F.transform("mix", lambda part: F.when(part > TRACE_SHARE * F.array_max("mix"), part).otherwise(0.0))
+    total = F.aggregate("mix", F.lit(0.0), lambda so_far, part: so_far + part)
+    return (
+        mixed.withColumn("mix", main_themes)
+        .withColumn("total", total)
+        .select("*", F.posexplode_outer(F.when(F.col("total") > 0, F.col("mix"))).alias("topic", "part"))
+        .withColumn("weight", F.coalesce(F.try_divide("part", "total"), F.lit(1.0)))
+        .where("weight > 0")
+    )
+
+
 def review_topics(reviews: DataFrame, businesses: DataFrame, themes: int = THEMES) -> DataFrame:
-    """One row per reviewed business and theme, from latent Dirichlet allocation over distinct reviews.
+    """One row per business and theme of its reviews, from latent Dirichlet allocation over distinct reviews.
 
     `review_weight` is the number of reviews about the theme, counting parts of reviews. `good_share`
     and `bad_share` are the theme's share of the business's good and of its bad reviews. `stars_lift`
@@ -63,11 +83,11 @@ def review_topics(reviews: DataFrame, businesses: DataFrame, themes: int = THEME
     documents, corpus = materialize_measured(
         rated.select("business_id", "stars", words("text").alias("words")), reviews="count(*)", stars="avg(stars)"
     )
-    mixed, names = _with_themes(documents, _subject_words(documents, corpus.reviews, corpus.stars), themes)
-    known_mix, weight = F.when(F.array_max("mix") > 0, F.col("mix")), F.col("weight")
+    vocabulary = _subject_words(documents, corpus.reviews, corpus.stars)
+    mixed, names = _with_themes(documents, corpus.reviews, vocabulary, themes)
+    weight = F.col("weight")
     totals = (
-        mixed.select("business_id", "stars", F.posexplode_outer(known_mix).alias("topic", "weight"))
-        .fillna({"weight": 1.0})
+        _theme_weights(mixed)
         .groupBy("business_id", "topic")
         .agg(
             F.sum(weight).alias("review_weight"),

@@ -62,7 +62,8 @@ def unrated_reviews(spark: SparkSession, data_dir: str, column: str = "stars") -
 
 def count_unrated_reviews(spark: SparkSession, data_dir: str, column: str = "stars") -> DataFrame:
     """Count the distinct reviews that need repair, without moving their texts."""
-    return read_slim(spark, data_dir, "reviews", keep=column).where(F.isnull(column)).agg(F.count("*").alias("row_count"))
+    unrated = read_slim(spark, data_dir, "reviews", keep=column).where(F.isnull(column))
+    return unrated.agg(F.count("*").alias("row_count"))
 
 
 def has_unrated_reviews(spark: SparkSession, data_dir: str, column: str = "stars") -> DataFrame:

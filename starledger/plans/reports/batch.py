@@ -1,7 +1,7 @@
 """The report batch: clean four inputs once and publish all eight reports as CSV folders."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -33,10 +33,12 @@ class BatchInputs(NamedTuple):
     tips: DataFrame
 
 
-def read_inputs(spark: SparkSession, input_dir: str, input_format: str) -> BatchInputs:
+def read_inputs(
+    spark: SparkSession, input_dir: str, input_format: str, field_names: Mapping[str, str] | None = None
+) -> BatchInputs:
     """Read the inputs from a JSON Lines export (`json`) or from a folder of tables (`parquet`)."""
     if input_format == "json":
-        return BatchInputs(*[read_entity(spark, input_dir, name) for name in REPORT_ENTITIES])
+        return BatchInputs(*[read_entity(spark, input_dir, name, field_names) for name in REPORT_ENTITIES])
     if input_format == "parquet":
         return BatchInputs(*[read_table(spark, input_dir, name) for name in BatchInputs._fields])
     raise ValueError(f"Unknown input format {input_format!r}; use 'json' or 'parquet'")
@@ -94,6 +96,7 @@ def run_batch(
     city: str = HOME_CITY,
     *,
     input_format: str = "json",
+    field_names: Mapping[str, str] | None = None,
     run_id: str | None = None,
     parallel_reports: int = 8,
     preview: Preview | None = print_preview,
@@ -104,7 +107,8 @@ def run_batch(
     inputs, the restart skips the reports that this run has already finished for the same state
     and city. Every other folder, unfinished or from another run, is replaced whole.
     """
-    reports = plan_reports(clean_inputs(spark, read_inputs(spark, input_dir, input_format)), state, city)
+    inputs = clean_inputs(spark, read_inputs(spark, input_dir, input_format, field_names))
+    reports = plan_reports(inputs, state, city)
     run_key = hashlib.sha256(repr((run_id, state, city)).encode()).hexdigest()
 
     def publish(name: str) -> None:

@@ -10,22 +10,30 @@ from starledger.operators.timelines import with_running_totals
 from starledger.sources.schemas import PAIR
 
 PREVIEW_ROWS = 10
+DAILY_REPORT_COLUMNS = ("date", "stars_avg", "usefulness_sum", "review_id_count")
+
+
+def _with_repeats(rows: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """Append how many rows each row would become if enriched from `dimension`, without making them.
+
+    Only the few ids with several dimension rows change that from one, so only they are joined.
+    """
+    repeated = dimension.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    return balanced_join(rows, repeated, [key], "left").fillna({name: 1})
 
 
 def daily_review_totals(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """The sums behind the daily report. Totals of separate sets of reviews can be added up.
 
-    A review counts as often as it appears in `reviews_with_business`. Only the few ids with
-    several business rows change that from once, so only they are joined, as weights.
+    A review counts as often as it appears in `reviews_with_business`.
     """
-    repeated = businesses.groupBy("business_id").agg(F.count("*").alias("listings")).where("listings > 1")
-    weight = F.coalesce("listings", F.lit(1))
+    weight = F.col("listings")
 
     def weighted_count(name: str) -> Column:
         return F.sum(F.when(F.col(name).isNull(), 0).otherwise(weight))
 
     return (
-        balanced_join(reviews, repeated, ["business_id"], "left")
+        _with_repeats(reviews, businesses, "business_id", "listings")
         .groupBy("date")
         .agg(
             F.sum(F.col("stars").cast("double") * weight).alias("stars_sum"),
@@ -36,25 +44,15 @@ def daily_review_totals(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
 
-def daily_stats_from_totals(totals: DataFrame) -> DataFrame:
-    """The daily report's columns, from `daily_review_totals`."""
-    stars_avg = F.try_divide("stars_sum", "stars_count").alias("stars_avg")
-    return totals.select("date", stars_avg, "usefulness_sum", "review_id_count")
+def with_daily_mean(totals: DataFrame) -> DataFrame:
+    """Set `stars_avg` from the sums of `daily_review_totals`."""
+    return totals.withColumn("stars_avg", F.try_divide("stars_sum", "stars_count"))
 
 
 def daily_review_stats(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Mean rating, useful votes and number of reviews for each day, newest first and undated last."""
-    return daily_stats_from_totals(daily_review_totals(reviews, businesses)).orderBy(F.desc("date"))
-
-
-def _with_running_rating(review_view: DataFrame) -> DataFrame:
-    rated = having_values(review_view, "stars", "review_id")
-    running = with_running_totals(rated, PAIR, "date", _stars=F.sum("stars"), _reviews=F.count("*"))
-    return running.select(
-        *review_view.columns,
-        (F.col("_stars") / F.col("_reviews")).alias("avg_user_business_stars"),
-        F.col("_reviews").alias("num_user_business_reviews"),
-    )
+    days = with_daily_mean(daily_review_totals(reviews, businesses))
+    return days.select(*DAILY_REPORT_COLUMNS).orderBy(F.desc("date"))
 
 
 def _most_repeated_first() -> list[Column | str]:
@@ -63,13 +61,38 @@ def _most_repeated_first() -> list[Column | str]:
 
 def running_review_stats(review_view: DataFrame) -> DataFrame:
     """Each rated review with its author's mean rating and review count for the business so far."""
-    return sort_rows(_with_running_rating(review_view), *_most_repeated_first())
+    rated = having_values(review_view, "stars", "review_id")
+    running = with_running_totals(rated, PAIR, "date", _stars=F.sum("stars"), _reviews=F.count("*"))
+    stats = running.selectExpr(
+        "* EXCEPT (_stars, _reviews)",
+        "_stars / _reviews AS avg_user_business_stars",
+        "_reviews AS num_user_business_reviews",
+    )
+    return sort_rows(stats, *_most_repeated_first())
 
 
-def top_repeat_reviews(review_view: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The head of `running_review_stats`, found without sorting the rest."""
-    running = _with_running_rating(review_view).select(*PAIR, "review_id", "date", "num_user_business_reviews")
-    return top_rows(running, _most_repeated_first(), count)
+def top_repeat_reviews(
+    reviews: DataFrame, businesses: DataFrame, users: DataFrame, count: int = PREVIEW_ROWS
+) -> DataFrame:
+    """The head of `running_review_stats`, found without building the rest of the report.
+
+    A pair's running count ends at its total, so the top rows all belong to the `count` pairs with
+    the largest totals. Only their reviews get running counts.
+    """
+    rated = having_values(reviews, "stars", "review_id").select(*PAIR, "review_id", "date")
+    leaders = (
+        rated.groupBy(*PAIR)
+        .count()
+        .transform(_with_repeats, businesses, "business_id", "listings")
+        .transform(_with_repeats, users, "user_id", "profiles")
+        .selectExpr(*PAIR, "listings * profiles AS repeats", "listings * profiles * count AS total")
+        .orderBy(F.desc("total"), *PAIR)
+        .limit(count)
+    )
+    contenders = balanced_join(rated, leaders, PAIR, nulls_match=True)
+    running = with_running_totals(contenders, PAIR, "date", num_user_business_reviews=F.sum("repeats"))
+    repeated = running.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.least("repeats", F.lit(count)))))
+    return top_rows(repeated.select(*rated.columns, "num_user_business_reviews"), _most_repeated_first(), count)
 
 
 def running_tip_compliments(tip_view: DataFrame) -> DataFrame:

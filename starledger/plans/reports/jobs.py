@@ -112,7 +112,8 @@ def running_tip_compliments(spark: SparkSession, data_dir: str, output_dir: str
 
 def top_repeat_reviews(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """Preview the running review report: the rows with the highest running review count."""
-    return history.top_repeat_reviews(reviews_with_user(spark, data_dir), count)
+    reviews, businesses, users = (read_slim(spark, data_dir, table) for table in ("reviews", "businesses", "users"))
+    return history.top_repeat_reviews(reviews, businesses, users, count)
 
 
 def rating_label(spark: SparkSession, data_dir: str, bad_below: float = BAD_BELOW) -> DataFrame:

@@ -50,7 +50,9 @@ def friend_influence_rank(users: DataFrame, tolerance: float = INFLUENCE_TOLERAN
     people, links = _numbered_network(users)
     degree = F.col("degree")
     nodes = materialize(links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree")))
-    equations = nodes.withColumns({"diagonal": degree * 1.0, "margin": degree * (1 - DAMPING), "rhs": F.lit(BASE_INFLUENCE)})
+    equations = nodes.withColumns(
+        {"diagonal": degree.cast("double"), "margin": degree * (1 - DAMPING), "rhs": F.lit(BASE_INFLUENCE)}
+    )
     per_friend = solve(equations, links.withColumn("weight", F.lit(-DAMPING)), tolerance)
     return balanced_join(people, balanced_join(nodes, per_friend, ["node"]), ["node"], "left").select(
         "user_id",

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from starledger.operators.dedup import drop_copies
 from starledger.operators.joins import balanced_join
-from starledger.plans.reports.history import daily_review_totals, daily_stats_from_totals
+from starledger.plans.reports.history import DAILY_REPORT_COLUMNS, daily_review_totals, with_daily_mean
 from starledger.plans.upkeep.merging import winning_records
 from starledger.sources.stored import KeyedTable
 from starledger.workspace import materialize
 
 
 def _daily_rows(distinct_reviews: DataFrame, businesses: DataFrame, refreshed: bool) -> DataFrame:
-    stats = daily_stats_from_totals(daily_review_totals(distinct_reviews, businesses))
-    return stats.withColumn("refreshed", F.lit(refreshed))
+    days = with_daily_mean(daily_review_totals(distinct_reviews, businesses))
+    return days.select(*DAILY_REPORT_COLUMNS, F.lit(refreshed).alias("refreshed"))
 
 
 def open_daily_report(reviews: DataFrame, businesses: DataFrame, path: str) -> KeyedTable:

@@ -14,11 +14,11 @@ def business_rating_history(updates: DataFrame) -> DataFrame:
     `valid_to` is exclusive and null for the current period. Only the last record of a day counts,
     which also bounds each business's window by the calendar.
     """
-    records = having_values(updates, "business_id").select("business_id", "delivered_on", "update_id", "stars", "is_open")
+    records = updates.select("business_id", "delivered_on", "update_id", "stars", "is_open")
     by_day = Window.partitionBy("business_id").orderBy("delivered_on")
     status = F.struct("stars", "is_open")
     return (
-        latest_per_key(records, ["business_id", "delivered_on"], ["update_id"])
+        latest_per_key(having_values(records, "business_id"), ["business_id", "delivered_on"], ["update_id"])
         .withColumn("unchanged", status.eqNullSafe(F.lag(status).over(by_day)))
         .where(~F.col("unchanged"))
         .select(

@@ -1,10 +1,10 @@
 """JSON Lines files: one object per line."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starledger.functions.json_text import declared_days, parse_object
 from starledger.functions.text import is_blank
@@ -32,16 +32,21 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.mode("errorifexists").json(path, dateFormat="yyyy-MM-dd", lineSep="\n")
 
 
-def read_entity(spark: SparkSession, export_dir: str, entity: str) -> DataFrame:
+def read_entity(
+    spark: SparkSession, export_dir: str, entity: str, field_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read an entity of an export with its declared schema.
 
     Its input is every file or folder in `export_dir` whose name, extension aside, ends in the
     entity's: `review/`, `entity=review/`, `review.jsonl` and `site_dump_review.json.gz` all qualify.
+    `field_names` gives, for any declared column that the export calls otherwise, the export's name.
     """
     paths = folders.glob(spark, f"{export_dir}/{{,*[-_=.]}}{entity}{{,.json*}}")
     if not paths:
         raise FileNotFoundError(f"No {entity} files in {export_dir}")
-    return read_json(spark, paths, ENTITY_SCHEMAS[entity])
+    declared, renamed = ENTITY_SCHEMAS[entity], field_names or {}
+    as_exported = [StructField(renamed.get(field.name, field.name), field.dataType) for field in declared]
+    return read_json(spark, paths, StructType(as_exported)).toDF(*declared.names)
 
 
 def unpack_export(raw_lines: DataFrame, entities: Sequence[str] | None = None) -> str:

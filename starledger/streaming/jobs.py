@@ -76,5 +76,6 @@ def stream_label_counts_by_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bad_below: float = BAD_BELOW
 ) -> DataFrame:
     """Keep the good and bad counts per state current as businesses are added, re-rated or moved."""
-    job = partial(reports.label_counts_by_state, businesses=read_slim(spark, data_dir, "businesses"), bad_below=bad_below)
+    businesses = read_slim(spark, data_dir, "businesses")
+    job = partial(reports.label_counts_by_state, businesses=businesses, bad_below=bad_below)
     return backfill(spark, data_dir, ["business_updates"], _folder(spark, output_dir, "label_counts_by_state"), job)

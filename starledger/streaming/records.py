@@ -57,11 +57,13 @@ def json_ingest(lines: DataFrame, folder: str) -> StreamJob:
     ledger = AppendTable(spark, f"{folder}/line_counts", _count_lines(arriving).schema)
 
     def store(batch: DataFrame, step: int) -> None:
-        shares = {ledger: _count_lines(batch), quarantine: batch.where("kind = 'broken'")}
+        shares = {quarantine: batch.where("kind = 'broken'")}
         for entity, schema in ENTITY_SCHEMAS.items():
             typed = having_values(batch, entity).select(f"{entity}.*").withColumns(declared_days(schema))
             shares[AppendTable(spark, f"{folder}/tables/{entity}", schema)] = typed
         with cached(batch):
+            # Counting first fills the cache, so that the writes after it do not each parse the batch.
+            ledger.write(_count_lines(batch), step)
             run_concurrently(spark, lambda table: table.write(shares[table], step), shares)
 
     return StreamJob(arriving, folder, store, lambda: add_up([ledger.read()], ["entity"]))
@@ -110,7 +112,8 @@ def late_review_routing(updates: DataFrame, folder: str, late_after_days: int =
 
     The result counts the records of each delivery day and gives their longest delay.
     """
-    routes = {name: AppendTable(updates.sparkSession, f"{folder}/{name}", updates.schema) for name in ("on_time", "backfill")}
+    spark = updates.sparkSession
+    routes = {name: AppendTable(spark, f"{folder}/{name}", updates.schema) for name in ("on_time", "backfill")}
     delay = F.datediff("delivered_on", "date")
     on_time = F.coalesce(delay <= late_after_days, F.lit(False))
 

@@ -9,7 +9,7 @@ from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join
 from starledger.operators.timelines import so_far
 from starledger.operators.unions import add_up
-from starledger.plans.reports.history import daily_review_totals, daily_stats_from_totals
+from starledger.plans.reports.history import DAILY_REPORT_COLUMNS, daily_review_totals, with_daily_mean
 from starledger.plans.reports.listings import label_counts
 from starledger.plans.upkeep.merging import newer_records, open_target
 from starledger.sources.schemas import PAIR
@@ -21,14 +21,15 @@ MIN_BUSY_REVIEWS = 5
 
 
 def daily_review_stats(reviews: DataFrame, businesses: DataFrame, folder: str) -> StreamJob:
-    """The daily review report. A late review adds to the stored sums of its own day."""
+    """The daily review report, stored with the sums behind it. A late review adds to those of its own day."""
     arriving = drop_arriving_copies(reviews, ["text"])
-    totals = KeyedTable.like(daily_review_totals(arriving, businesses), f"{folder}/days", ["date"])
+    report = KeyedTable.like(with_daily_mean(daily_review_totals(arriving, businesses)), f"{folder}/days", ["date"])
 
     def store(batch: DataFrame, step: int) -> None:
-        totals.overwrite(add_up([daily_review_totals(batch, businesses), totals.read(before=step)], totals.keys), step)
+        totals = add_up([daily_review_totals(batch, businesses), report.read(before=step)], report.keys)
+        report.overwrite(with_daily_mean(totals), step)
 
-    return StreamJob(arriving, folder, store, lambda: daily_stats_from_totals(totals.read()))
+    return StreamJob(arriving, folder, store, lambda: report.read().select(*DAILY_REPORT_COLUMNS))
 
 
 def _day_totals(reviews: DataFrame) -> DataFrame:

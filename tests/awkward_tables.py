@@ -98,7 +98,7 @@ REVIEW_POOLS = {
     **{name: VOTES for name in ("useful", "funny", "cool")},
 }
 TIP_POOLS = {**ACTIVITY_POOLS, "compliment_count": VOTES}
-MISFITS = ["7", 1.5, True, "five", "NaN", "14/07/2019", "2019", "2019-02-30", 12345, 3_000_000_000, [1], {"b": 1, "a": 2}]
+MISFITS = ["7", 1.5, True, "five", "NaN", "14/07/2019", "2019", "2019-02-30", 12345, 2**31, [1], {"b": 1, "a": 2}]
 NON_RECORDS = ["", "   ", "\t", "-- resumed --", "null", "42", "[]", '[{"user_id":"u1"}]', "{'user_id':'u1'}", "{}"]
 
 

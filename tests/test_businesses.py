@@ -24,7 +24,7 @@ def test_holding_back_busy_users_loses_no_pair(spark, min_shared, busy_above):
         for one, other in combinations(sorted(audiences), 2)
         if len(shared := audiences[one] & audiences[other]) >= min_shared
     ]
-    reviews = [dict(business_id=key, user_id=user) for key, users in audiences.items() for user in [*users, *users, None]]
+    reviews = [dict(business_id=key, user_id=user) for key, users in audiences.items() for user in [*users, None] * 2]
     assert_rows(similarity.similar_businesses(table(spark, "reviews", reviews), min_shared, busy_above), expected)
 
 
@@ -51,13 +51,16 @@ def test_competitors_in_dense_spots_at_a_pole_the_date_line_and_the_equator(spar
 
 
 def test_businesses_at_one_coordinate_are_counted_without_being_paired(spark):
-    crowd = spark.range(300_000).selectExpr("string(id) AS business_id", "0F AS latitude", "0F AS longitude", "'Food' AS categories")
+    crowd = spark.range(300_000).selectExpr(
+        "string(id) AS business_id", "0F AS latitude", "0F AS longitude", "'Food' AS categories"
+    )
     result = competitors.nearby_competitors(crowd).groupBy("competitors", "nearest_metres").count()
     assert_rows(result, [(299_999, 0.0, 300_000)])
 
 
 @pytest.mark.parametrize(("metres", "expected"), [(0, [1, 1, 0]), (111_194, [1, 1, 0]), (111_195, [2, 2, 2])])
 def test_the_walking_distance_is_a_parameter(spark, metres, expected):
-    rows = [dict(business_id=key, latitude=north, longitude=0, categories="Food") for key, north in zip("abc", (0, 0, 1))]
+    latitudes = {"a": 0, "b": 0, "c": 1}
+    rows = [dict(business_id=key, latitude=north, longitude=0, categories="Food") for key, north in latitudes.items()]
     result = competitors.nearby_competitors(table(spark, "businesses", rows), metres)
     assert [row.competitors for row in result.orderBy("business_id").collect()] == expected

@@ -1,7 +1,6 @@
 """Every estimate against the exact figure and the error that its sketch allows."""
 
 import random
-from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -44,7 +43,8 @@ def test_monthly_sketches_stay_small_and_combine_over_any_range(spark):
     )
     monthly = sketches.monthly_user_sketches(reviews, table(spark, "tips", []))
     assert all(len(row.users) < 17_000 for row in monthly.collect())
-    assert sketches.users_between(monthly, date(2023, 2, 20), date(2023, 3, 1)).first().users == pytest.approx(3e5, rel=0.03)
+    last_two_months = sketches.users_between(monthly, date(2023, 2, 20), date(2023, 3, 1))
+    assert last_two_months.first().users == pytest.approx(300_000, rel=0.03)
     assert sketches.users_between(monthly, date(2020, 1, 1), date(2020, 2, 1)).first().users == 0
 
 
@@ -76,5 +76,4 @@ def test_an_id_exactly_at_the_share_survives_a_long_tail(spark):
     ids = ["hot"] * 3000 + ["edge"] * 100 + ["below"] * 99 + [None] * 801 + [f"rare{number}" for number in range(6000)]
     random.Random(5).shuffle(ids)
     rows = frame(spark, "key string", [(key,) for key in ids]).repartition(7)
-    counts = Counter(ids)
-    assert_rows(sketches.approx_dominant_ids(rows, ["key"], 0.01), [("key", key, counts[key]) for key in ("hot", "edge")])
+    assert_rows(sketches.approx_dominant_ids(rows, ["key"], 0.01), [("key", "hot", 3000), ("key", "edge", 100)])

@@ -7,7 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from starledger.catalog import JOB_MODULES, JOBS, jobs_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 
 
 def statements() -> dict[str, str]:

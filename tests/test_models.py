@@ -24,7 +24,7 @@ from starledger.plans.models import (
 )
 from starledger.plans.models.training import FIRST_SCORED_DAY, feature_vector, fit_classifier
 from starledger.sources.tables import read_distinct, read_slim, read_table
-from tests.support import assert_matches_sql, assert_rows, day, rows_of, run_sql, table
+from tests.support import assert_matches_sql, assert_rows, day, frame, rows_of, run_sql, table
 
 USABLE_RATINGS = """
 SELECT * FROM (SELECT DISTINCT * FROM reviews)
@@ -70,7 +70,7 @@ def test_adjusted_ratings_converge_when_one_pair_holds_most_reviews(spark):
     chance = random.Random(1)
     reviews = [("0", "0", 1.0)] * 20_000
     reviews += [(str(chance.randrange(40)), str(chance.randrange(15)), chance.choice([3.0, 5.0])) for _ in range(300)]
-    rows = table(spark, "reviews", [dict(user_id=user, business_id=place, stars=stars) for user, place, stars in reviews])
+    rows = frame(spark, "user_id string, business_id string, stars float", reviews)
     adjusted = ratings.adjusted_business_ratings(rows, shrinkage=0.5).select("business_id", "adjusted_stars")
     assert dict(rows_of(adjusted)) == pytest.approx(exact_adjusted_stars(reviews, 0.5), rel=1e-3)
 

@@ -10,7 +10,7 @@ import pytest
 from starledger.operators import linear
 from starledger.plans.social import jobs, network
 from starledger.plans.social.sql import FRIEND_COMPONENTS, FRIEND_EDGES
-from tests.support import assert_rows, frame, rows_of, run_sql, table
+from tests.support import assert_rows, rows_of, run_sql, table
 
 
 def users_with(spark, edges):
@@ -62,8 +62,8 @@ def test_influence_of_a_hub_whose_links_are_sharded(spark, monkeypatch):
 
 def test_solver_fails_rather_than_return_an_unproven_answer(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_ITERATIONS", 1)
-    nodes = frame(spark, "node long, degree long, diagonal double, margin double, rhs double", [(n, 2, 3, 1, n) for n in range(5)])
-    links = frame(spark, "source long, target long, weight double", [(n, (n + step) % 5, 1) for n in range(5) for step in (1, 4)])
+    nodes = spark.range(5).selectExpr("id AS node", "2 AS degree", "3D AS diagonal", "1D AS margin", "1D * id AS rhs")
+    links = nodes.selectExpr("node AS source", "explode(array((node + 1) % 5, (node + 4) % 5)) AS target", "1D weight")
     with pytest.raises(ArithmeticError, match="No convergence"):
         linear.solve(nodes, links, tolerance=1e-9)
 

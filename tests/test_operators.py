@@ -131,7 +131,8 @@ def test_as_of_join_takes_the_latest_entry_up_to_the_day(spark):
         (None, day(3), None),
         ("b", day(3), None),
     ]
-    assert_rows(as_of_join(frame(spark, "key string, date date", [row[:2] for row in expected]), history, ["key"]), expected)
+    rows = frame(spark, "key string, date date", [row[:2] for row in expected])
+    assert_rows(as_of_join(rows, history, ["key"]), expected)
 
 
 def test_frames_are_stacked_by_name_and_added_up_by_key(spark):

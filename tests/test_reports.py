@@ -56,8 +56,9 @@ def test_the_label_threshold_is_a_parameter_and_null_ids_are_not_counted(spark):
 
 
 def test_conflicting_business_rows_repeat_a_review_and_unknown_ones_keep_it(spark):
-    reviews = [("one", 1.0), ("two", 4.0), ("lost", 3.0), (None, 3.0)]
-    reviews = table(spark, "reviews", [dict(review_id="r", business_id=key, stars=stars, useful=1) for key, stars in reviews])
+    stars = {"one": 1.0, "two": 4.0, "lost": 3.0, None: 3.0}
+    rows = [dict(review_id="r", business_id=key, stars=stars[key], useful=1) for key in stars]
+    reviews = table(spark, "reviews", rows)
     names = [("one", "A"), ("two", "B"), ("two", "C"), (None, "D")]
     businesses = table(spark, "businesses", [dict(business_id=key, name=name) for key, name in names])
     enriched = enrichment.reviews_with_business(reviews, businesses).select("business_id", "name")
@@ -128,7 +129,7 @@ def test_the_batch_runs_from_json_files_to_csv_folders_with_previews(spark, tmp_
     assert lines_of("users_tips_by_business") == ["b,u,2023-01-02,2,3,2015-01-02,4.0,2.5,4"] * 2
 
     previews = {block.split()[1]: block.splitlines()[2:] for block in capsys.readouterr().out.strip().split("\n\n")}
-    assert {name: len(rows) for name, rows in previews.items()} == {name: min(10, len(lines_of(name))) for name in REPORTS}
+    assert [len(previews[name]) for name in REPORTS] == [min(10, len(lines_of(name))) for name in REPORTS]
 
 
 @pytest.mark.parametrize("finished", [0, 4, 7])

@@ -61,6 +61,13 @@ def test_an_entity_is_found_by_the_end_of_its_file_name(spark, tmp_path):
         read_entity(spark, str(tmp_path), "review")
 
 
+def test_an_export_may_call_a_declared_column_otherwise(spark, tmp_path):
+    (tmp_path / "user.json").write_text('{"user_id":"u","joined":"2023-01-02 03:04:05","member_since":"1999-01-01"}')
+    users = read_entity(spark, str(tmp_path), "user", {"member_since": "joined", "text": "body"})
+    assert users.schema == ENTITY_SCHEMAS["user"]
+    assert_rows(users.select("user_id", "member_since"), [("u", day(0))])
+
+
 def test_csv_keeps_everything_but_outer_white_space(spark, tmp_path):
     chance = random.Random(9)
     alphabet = [*"a,\"'\\\n\r \t#é😀\0﻿ ", "\r\n"]
@@ -112,7 +119,8 @@ def test_publishing_by_year_leaves_no_year_of_an_earlier_run(spark, tmp_path):
 
 def test_every_raw_line_that_is_not_quarantined_is_in_its_typed_table(spark, awkward_dir, tmp_path):
     quarantined = [row.entity for row in jobs.quarantine_bad_lines(spark, awkward_dir, str(tmp_path)).collect()]
-    lines = dict(run_sql(awkward_dir, f"SELECT entity, count(*) FROM ({LINE_FAULTS}) WHERE NOT blank GROUP BY 1").fetchall())
+    line_counts = f"SELECT entity, count(*) FROM ({LINE_FAULTS}) WHERE NOT blank GROUP BY entity"
+    lines = dict(run_sql(awkward_dir, line_counts).fetchall())
     for entity, schema in ENTITY_SCHEMAS.items():
         stored = spark.read.parquet(str(tmp_path / "tables" / entity))
         assert stored.schema == schema

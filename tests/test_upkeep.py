@@ -93,7 +93,8 @@ def test_a_refresh_writes_only_the_days_that_change(spark, tmp_path):
     report = refresh.open_daily_report(reviews, businesses, str(tmp_path))
     refresh.refresh_daily_report(report, reviews, updates, businesses)
 
-    assert_rows(report.read(), [(day(0), 4.0, None, 1, False), (day(2), 3.0, None, 2, True), (day(3), 2.0, None, 1, True)])
+    expected = [(day(0), 4.0, None, 1, False), (day(2), 3.0, None, 2, True), (day(3), 2.0, None, 1, True)]
+    assert_rows(report.read(), expected)
     assert_rows(spark.read.parquet(str(tmp_path / "changes")).select("date"), [(day(1),), (day(2),), (day(3),)])
 
 
