@@ -35,14 +35,12 @@ def _shard_links(links: DataFrame, state: DataFrame) -> DataFrame:
 def _with_product(state: DataFrame, sharded_links: DataFrame) -> DataFrame:
     """Append `product`, the matrix times the search `direction`."""
     senders = state.selectExpr("node AS source", "explode(sequence(0, shards - 1)) AS shard", "direction")
-    received = sharded_links.join(senders, ["source", "shard"])
-    carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "node"]
-    return (
-        state.selectExpr("*", "diagonal * direction AS product")
-        .unionByName(received.selectExpr("target AS node", "weight * direction AS product"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*carried, F.expr("sum(product) AS product"))
+    received = (
+        sharded_links.join(senders, ["source", "shard"])
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("sum(weight * direction) AS product"))
     )
+    return state.join(received, "node").withColumn("product", F.expr("product + diagonal * direction"))
 
 
 def _advance(state: DataFrame, found: Row) -> DataFrame:
@@ -61,8 +59,8 @@ def _advance(state: DataFrame, found: Row) -> DataFrame:
 def solve(nodes: DataFrame, links: DataFrame, tolerance: float, level: float = 0.0) -> DataFrame:
     """The `value` of each `node` such that diagonal * value + sum(weight * neighbour's value) = rhs.
 
-    `links` is a graph as in `graphs`. `nodes` gives each node's `diagonal`, its `rhs`, its `degree`
-    and its `margin`: the positive amount by which the diagonal exceeds the node's absolute weights.
+    `links` is a graph as in `graphs`. `nodes` gives each linked node's `diagonal`, `rhs`, `degree`
+    and `margin`: the positive amount by which the diagonal exceeds the node's absolute weights.
 
     The method is conjugate gradients, preconditioned by the diagonal and arranged so that an
     iteration is one pass over the links. In such a system no value is further off than the largest

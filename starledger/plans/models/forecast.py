@@ -20,7 +20,11 @@ FIRST_FORECAST_DAY = date(2024, 12, 4)
 FORECAST_DAYS = 28
 DAYS_PER_YEAR = 365.25
 CALENDAR_HALF_LIFE_DAYS = 730
-LEVEL_HALF_LIFE_DAYS = 45
+# A state's level forgets half its past with every so many reviews, within limits: a busy state can
+# follow a change quickly, while a quiet one must average over longer.
+LEVEL_HALF_LIFE_REVIEWS = 1_500
+MIN_LEVEL_HALF_LIFE_DAYS = 7
+MAX_LEVEL_HALF_LIFE_DAYS = 45
 # The series starts once this share of the reviews is in, so that a stray early date adds no empty years.
 STRAY_SHARE = 0.001
 # How much history it takes before growth and seasons can be told from chance.
@@ -38,7 +42,7 @@ def _calendar_features(history_days: int) -> Column:
     return feature_vector(*features)
 
 
-def _recency(half_life_days: int) -> Column:
+def _recency(half_life_days: Column | int) -> Column:
     return F.pow(2.0, F.col("offset") / half_life_days)
 
 
@@ -57,25 +61,35 @@ def _site_calendar(spark: SparkSession, past: DataFrame, first_day: date, histor
     return model.transform(calendar).select("offset", "date", F.col("prediction").alias("expected"))
 
 
+def _state_days(past: DataFrame, history_days: int, days: int) -> DataFrame:
+    """Each state's day offsets from its first review to the end of the forecast, and its level's `half_life`."""
+    states = past.groupBy("state").agg(
+        F.least(F.max("age"), F.lit(history_days)).alias("age"), F.sum("review_count").alias("reviews")
+    )
+    half_life = F.greatest(LEVEL_HALF_LIFE_REVIEWS / F.col("reviews") * F.col("age"), F.lit(MIN_LEVEL_HALF_LIFE_DAYS))
+    return states.select(
+        "state",
+        F.least(half_life, F.lit(MAX_LEVEL_HALF_LIFE_DAYS)).alias("half_life"),
+        F.explode(F.sequence(-F.col("age"), F.lit(days - 1))).alias("offset"),
+    )
+
+
 def review_volume_forecast(
     reviews: DataFrame, businesses: DataFrame, first_day: date = FIRST_FORECAST_DAY, days: int = FORECAST_DAYS
 ) -> DataFrame:
     """Forecast and actual distinct reviews for each day from `first_day` and each state with a past."""
     counts = materialize(state_daily_totals(reviews, businesses).select("state", "date", "review_count"))
-    past, _ = split_at(counts, first_day)
-    age = F.datediff(F.lit(first_day), "date")
-    history_days = math.ceil(past.agg(F.percentile(age, 1 - STRAY_SHARE, F.col("review_count"))).first()[0] or 1)
+    past, _ = split_at(counts.withColumn("age", F.datediff(F.lit(first_day), "date")), first_day)
+    history_days = math.ceil(past.agg(F.percentile("age", 1 - STRAY_SHARE, F.col("review_count"))).first()[0] or 1)
     calendar = _site_calendar(reviews.sparkSession, past, first_day, history_days, days)
     series = (
-        past.groupBy("state")
-        .agg((-F.least(F.max(age), F.lit(history_days))).alias("start"))
-        .select("state", F.explode(F.sequence("start", F.lit(days - 1))).alias("offset"))
+        _state_days(past, history_days, days)
         .transform(balanced_join, calendar, ["offset"])
         .transform(balanced_join, counts, ["state", "date"], "left")
         .fillna({"review_count": 0})
     )
     seen, ahead = split_at(series, first_day)
-    weight = _recency(LEVEL_HALF_LIFE_DAYS)
+    weight = _recency(F.col("half_life"))
     level = F.try_divide(F.sum(weight * F.col("review_count")), F.sum(weight * F.col("expected")))
     return balanced_join(ahead, seen.groupBy("state").agg(level.alias("level")), ["state"]).select(
         "state",

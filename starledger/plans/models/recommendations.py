@@ -1,8 +1,8 @@
 """Businesses that a user is likely to review next.
 
 People mostly go where they have been before: to the same towns, and there to what is popular. The
-score of a business is the chance of picking it when one of the user's past visits chooses the town,
-or now and then the whole site takes its place, and recent popularity chooses the business.
+score of a business is how often the user would end up there on making each past visit to a town
+again, plus a few visits anywhere on the site, if recent popularity chose the business.
 
 Scores fall with popularity in each town and site-wide. A user's best unseen businesses therefore
 lie near the top of these charts, no deeper than the list length plus the user's own visits there,
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join
 from starledger.operators.ordering import number_rows
+from starledger.operators.unions import stack
 from starledger.plans.models.training import FIRST_SCORED_DAY, split_at
 from starledger.sources.schemas import PAIR
 from starledger.workspace import materialize, materialize_measured
@@ -61,15 +62,32 @@ def _charts(visits: DataFrame, today: date, length: int) -> DataFrame:
     towns = popular.groupBy("town").agg(F.sum("points").alias("town_points"))
     entries = balanced_join(popular, towns, ["town"], "left").select(
         "business_id",
-        "town",
         "points",
-        F.coalesce(F.col("points") / F.col("town_points"), F.lit(0.0)).alias("town_share"),
+        (F.col("points") / F.col("town_points")).alias("town_share"),
         (F.col("points") / site.points).alias("site_share"),
         _chart_of_town(),
     )
     return number_rows(entries, ["chart"], "points", "business_id").withColumn("page", _page(F.col("number"), length))
 
 
+def _offers(visits: DataFrame, charts: DataFrame, length: int) -> DataFrame:
+    """The scored top of each chart that a user has visited, deep enough to hold `length` unseen businesses.
+
+    The site's chart leaves out the town's part of a score. Wherever that part could decide a place
+    in the list, the town's chart offers the same business with its whole score.
+    """
+    depth = F.col("count") + length
+    requests = (
+        visits.select("user_id", _chart_of_town())
+        .groupBy("user_id", "chart")
+        .count()
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth, length))))
+    )
+    at_home = F.when(F.col("chart") == _WHOLE_SITE, 0).otherwise(F.col("count") * F.col("town_share"))
+    entries = balanced_join(requests, charts, ["chart", "page"]).where(F.col("number") <= depth)
+    return entries.select(*PAIR, (at_home + ROAMING_VISITS * F.col("site_share")).alias("score"))
+
+
 def business_recommendations(
     reviews: DataFrame, businesses: DataFrame, first_scored_day: date = FIRST_SCORED_DAY, length: int = LIST_LENGTH
 ) -> DataFrame:
@@ -77,26 +95,13 @@ def business_recommendations(
     history, _ = split_at(reviews, first_scored_day)
     visits = materialize(_visits(history, businesses))
     charts = materialize(_charts(visits, first_scored_day, length))
-    habits = materialize(visits.select("user_id", _chart_of_town()).groupBy("user_id", "chart").count())
-
-    depth = F.col("count") + length
-    requests = habits.withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth, length))))
-    candidates = (
-        balanced_join(requests, charts, ["chart", "page"])
-        .where(F.col("number") <= depth)
-        .select(*PAIR, "town", "town_share", "site_share")
-        .distinct()
-        .transform(balanced_join, visits.select(*PAIR), PAIR, "left_anti")
-    )
-    local = habits.select("user_id", F.col("chart").alias("town"), F.col("count").alias("town_visits"))
-    pull = F.coalesce("town_visits", F.lit(0)) * F.col("town_share") + ROAMING_VISITS * F.col("site_share")
-    strongest_first = Window.partitionBy("user_id").orderBy(F.desc("pull"), "business_id")
-    best = (
-        balanced_join(candidates, local, ["user_id", "town"], "left")
-        .select(*PAIR, pull.alias("pull"))
-        .withColumn("position", F.row_number().over(strongest_first))
-        .where(F.col("position") <= length)
-    )
-    return balanced_join(best, habits.where(F.col("chart") == _WHOLE_SITE), ["user_id"]).select(
-        "user_id", "position", "business_id", (F.col("pull") / (F.col("count") + ROAMING_VISITS)).alias("score")
+    # Stacking offers and visits lets one shuffle merge repeated offers and drop what the user has seen.
+    unseen = (
+        stack([_offers(visits, charts, length), visits.select(*PAIR, "date")])
+        .groupBy(*PAIR)
+        .agg(F.max("score").alias("score"), F.max("date").alias("visited"))
+        .where(F.isnull("visited"))
     )
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "business_id"))
+    ranked = unseen.select("user_id", position.alias("position"), "business_id", "score")
+    return ranked.where(F.col("position") <= length)

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.session import SHUFFLE_WIDTH_SETTING, session_settings, shuffle_partitions
@@ -17,6 +18,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies its settings from the session as it starts, so only one may be starting at a time.
+_STARTING = Lock()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    state_settings = STATE_SETTINGS if spark.conf.get(STATE_STORE_SETTING, None) is None else {}
+    return {SHUFFLE_WIDTH_SETTING: str(shuffle_partitions(spark)), **state_settings}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -43,11 +52,8 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.stream.sparkSession
-        settings = {SHUFFLE_WIDTH_SETTING: str(shuffle_partitions(spark))}
-        if spark.conf.get(STATE_STORE_SETTING, None) is None:
-            settings |= STATE_SETTINGS
         writer = self.stream.writeStream.foreachBatch(self._store_batch).outputMode(self.output_mode)
-        with session_settings(spark, settings):
+        with _STARTING, session_settings(spark, _stream_settings(spark)):
             return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:

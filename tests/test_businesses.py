@@ -8,7 +8,7 @@ import pytest
 
 from starledger.plans.businesses import competitors, jobs, similarity
 from starledger.plans.businesses.sql import NEARBY_COMPETITORS
-from tests.support import assert_matches_sql, assert_rows, table, write_data_folder
+from tests.support import assert_matches_sql, assert_rows, frame, table, write_data_folder
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3, 4])
@@ -28,6 +28,15 @@ def test_holding_back_busy_users_loses_no_pair(spark, min_shared, busy_above):
     assert_rows(similarity.similar_businesses(table(spark, "reviews", reviews), min_shared, busy_above), expected)
 
 
+def test_a_user_of_every_business_is_never_paired(spark):
+    # Pairing the critic's businesses would take twenty billion comparisons.
+    everywhere = spark.range(200_000).selectExpr(
+        "string(id) AS business_id", "explode(array('critic', concat('owner', id))) AS user_id"
+    )
+    regulars = frame(spark, "business_id string, user_id string", [(key, user) for key in "01" for user in "uv"])
+    assert_rows(similarity.similar_businesses(everywhere.union(regulars), min_shared=2), [("0", "1", 3, 0.6)])
+
+
 def test_competitors_in_dense_spots_at_a_pole_the_date_line_and_the_equator(spark, tmp_path):
     chance = random.Random(11)
 

@@ -7,6 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from starledger.catalog import JOB_MODULES, JOBS, jobs_of
+from starledger.session import run_concurrently
 from tests.support import assert_matches_sql, executed_plan
 
 
@@ -24,7 +25,10 @@ STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+
+    run_concurrently(spark, check, [sample_dir, awkward_dir, empty_dir])

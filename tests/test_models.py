@@ -220,7 +220,7 @@ def test_recommendations_equal_scoring_every_user_against_every_business(spark,
     def score(own: list[str], place: str) -> float:
         local = [other for other in places if towns[place] and towns[other] == towns[place]]
         at_home = len(set(own) & set(local)) / sum(points[other] for other in local) if local else 0
-        return points[place] * (at_home + 4 / sum(points.values())) / (len(own) + 4)
+        return points[place] * (at_home + 4 / sum(points.values()))
 
     expected = []
     for user in {user for user, _ in visits}:
@@ -276,6 +276,20 @@ def test_forecast_follows_growth_seasons_and_weekdays_without_peeking(spark):
     assert predicted == pytest.approx([volume(offset) for offset in range(28)], rel=0.03)
 
 
+def test_forecast_of_a_busy_state_follows_a_recent_jump(spark):
+    # Ohio gains 500 of California's 1,000 daily reviews for the last five weeks; one date is a stray.
+    age = (F.col("id") / 1500).cast("int") + 1
+    in_ohio = F.col("id") % 1500 < F.when(age <= 35, 1000).otherwise(500)
+    reviews = spark.range(1500 * 120).select(
+        F.when(in_ohio, "OH").otherwise("CA").alias("business_id"),
+        F.when(F.col("id") == 0, F.lit(date(1970, 1, 1))).otherwise(F.date_sub(F.lit(day(0)), age)).alias("date"),
+        F.lit(3.0).alias("stars"),
+    )
+    businesses = table(spark, "businesses", [dict(business_id=state, state=state) for state in ("OH", "CA")])
+    result = forecast.review_volume_forecast(reviews, businesses, day(0), days=1)
+    assert dict(rows_of(result.select("state", "forecast_reviews"))) == pytest.approx({"OH": 1000, "CA": 500}, rel=0.05)
+
+
 def test_forecast_from_a_single_review_is_finite(spark):
     result = forecast.review_volume_forecast(
         table(spark, "reviews", [dict(business_id="b", date=day(0)), dict(business_id="new", date=day(1)), {}]),

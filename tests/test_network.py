@@ -9,6 +9,7 @@ import pytest
 
 from starledger.operators import linear
 from starledger.plans.social import jobs, network
+from starledger.plans.social.friendships import friend_preceded_reviews
 from starledger.plans.social.sql import FRIEND_COMPONENTS, FRIEND_EDGES
 from tests.support import assert_rows, rows_of, run_sql, table
 
@@ -38,6 +39,16 @@ def modularity(edges, community):
     return inside / len(edges) - sum((count / (2 * len(edges))) ** 2 for count in ends.values())
 
 
+def test_a_hub_with_many_reviews_does_not_cost_friends_times_reviews(spark):
+    # The hub reviews every business on day 1; each friend reviews one, on day 0, 1 or 2.
+    numbers = spark.range(90_000).selectExpr("string(id) AS key", "int(id % 3) AS number")
+    reviews = numbers.selectExpr("key AS user_id", "key AS business_id", "date_from_unix_date(number) AS date").union(
+        numbers.selectExpr("'hub'", "key", "date_from_unix_date(1)")
+    )
+    result = friend_preceded_reviews(reviews, numbers.selectExpr("key AS user_a", "'hub' AS user_b"))
+    assert_rows(result.groupBy("reviewers", "preceded_reviewers").count(), [(2, 1, 60_000), (2, 0, 30_000)])
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = [f"u{number:03}" for number in range(600)]
     result = network.friend_components(users_with(spark, [*pairwise(chain), ("x", "y"), ("alone", "alone")]))
