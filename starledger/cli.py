@@ -17,7 +17,9 @@ _OPTION_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def _setting(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
     return name, value
 
 

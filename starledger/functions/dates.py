@@ -29,8 +29,3 @@ def span_minutes(span: Column) -> Column:
     numbers = F.split(span, "[:-]").try_cast("array<int>")
     elapsed = (numbers[2] - numbers[0]) * 60 + numbers[3] - numbers[1]
     return F.when(span.rlike(rf"\A{_CLOCK}-{_CLOCK}\z"), F.pmod(elapsed - 1, F.lit(MINUTES_PER_DAY)) + 1)
-
-
-def week_start(day: Column | str) -> Column:
-    """The Monday on or before a day."""
-    return F.date_sub(day, F.weekday(day))

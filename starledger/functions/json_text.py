@@ -72,5 +72,7 @@ def value_kind(value: Column) -> Column:
         .when(type_name == "BOOLEAN", "boolean")
         .when(type_name.startswith("OBJECT"), "struct")
         .when(type_name.startswith("ARRAY"), "array")
+        # Whole numbers too long for 64 bits come as decimals, and so does a short one written as 4.0.
+        .when(type_name.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"), "bigint")
         .when(type_name != "VOID", "double")
     )

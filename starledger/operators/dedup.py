@@ -1,7 +1,9 @@
 """Removing copies and superseded records."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -28,6 +30,20 @@ def drop_copies(rows: DataFrame, discard: Sequence[str] = ()) -> DataFrame:
     return with_digests(rows, discard).distinct().drop(*discard)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Pass one row for each value of `key`, the first time that the value arrives.
+
+    Spark's streaming deduplication shuffles every row, so a flood of one key would land on one
+    task. Repeats are therefore first dropped within each Arrow batch, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def drop_arriving_copies(stream: DataFrame, discard: Sequence[str] = ()) -> DataFrame:
     """`drop_copies` for a stream: pass each row the first time it arrives, however late that is.
 
@@ -41,7 +57,7 @@ def drop_arriving_copies(stream: DataFrame, discard: Sequence[str] = ()) -> Data
         for field in stream.schema
     ]
     keyed = stream.withColumn("_row_digest", digest(F.to_json(F.struct(*fields)))).drop(*discard)
-    return keyed.dropDuplicates(["_row_digest"]).drop("_row_digest")
+    return first_arrivals(keyed, "_row_digest").drop("_row_digest")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

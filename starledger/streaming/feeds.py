@@ -1,5 +1,6 @@
 """Folders of arriving files as streams, and the backfill of a job from stored tables."""
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from starledger.sources.schemas import TABLE_SCHEMAS
 from starledger.sources.tables import read_table
 from starledger.streaming.runner import StreamJob
 
-# A bounded batch also bounds what a hot key, or a flood of copies, can put on one stateful task.
+# A backlog is taken in batches of at most this size, which is all that a failure can cost.
 MAX_BATCH_BYTES = 16 * 2**30
 INSTALMENTS = 3
 
@@ -68,10 +69,11 @@ def backfill(
         for table, inbox in inboxes.items()
     ]
     job = build_job(*feeds, folder=folder)
-    for number in range(instalments):
-        for table, inbox in inboxes.items():
-            waiting = f"{folder}/waiting/{table}/instalment={number}"
-            if folders.exists(spark, waiting):
-                folders.move(spark, waiting, f"{inbox}/instalment={number}")
+    queues = {inbox: folders.glob(spark, f"{folder}/waiting/{table}/instalment=*") for table, inbox in inboxes.items()}
+    # Even with nothing left to deliver, the job runs once, to finish whatever an earlier stop interrupted.
+    for turn in range(max(1, *map(len, queues.values()))):
+        for inbox, waiting in queues.items():
+            if turn < len(waiting):
+                folders.move(spark, waiting[turn], f"{inbox}/{posixpath.basename(waiting[turn])}")
         job.catch_up()
     return job.result()

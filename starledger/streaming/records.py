@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.json_text import declared_days, parse_object
 from starledger.functions.text import is_blank
-from starledger.operators.dedup import drop_arriving_copies
+from starledger.operators.dedup import drop_arriving_copies, first_arrivals
 from starledger.operators.filters import having_values
 from starledger.operators.unions import add_up, stack_labelled
 from starledger.plans.ingest.triage import id_columns
@@ -131,4 +131,4 @@ def late_review_routing(updates: DataFrame, folder: str, late_after_days: int =
             F.max(delay).alias("max_delay_days"),
         )
 
-    return StreamJob(updates.dropDuplicates(["update_id"]), folder, store, result)
+    return StreamJob(first_arrivals(updates, "update_id"), folder, store, result)

@@ -78,7 +78,7 @@ def test_only_one_complete_json_object_is_a_record(spark):
 
 def test_json_values_are_told_apart_by_kind(spark):
     kinds = {'"4"': "string", "4": "bigint", "4.0": "double", "4e0": "double", "true": "boolean", "null": None}
-    kinds |= {"{}": "struct", "[]": "array"}
+    kinds |= {"{}": "struct", "[]": "array", str(2**63): "bigint"}
     assert_maps(spark, lambda value: json_text.value_kind(F.parse_json(value)), kinds)
 
 

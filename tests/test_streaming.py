@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starledger.catalog import jobs_of
+from starledger.operators.dedup import drop_arriving_copies
 from starledger.sources.schemas import ENTITY_SCHEMAS
 from starledger.streaming import jobs, records, reports, sql
-from starledger.streaming.feeds import table_feed
+from starledger.streaming.feeds import backfill, table_feed
 from starledger.streaming.runner import STATE_SETTINGS, StreamJob
 from tests.support import assert_matches_sql, assert_rows, day, table
 
@@ -45,6 +46,17 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, awkward_di
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, getattr(sql, name.upper()))
 
 
+def test_a_resumed_backfill_delivers_every_instalment_that_was_cut(spark, awkward_dir, tmp_path, monkeypatch):
+    def fail(self):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(StreamJob, "catch_up", fail)
+        backfill(spark, awkward_dir, ["tips"], str(tmp_path), reports.tip_compliments, instalments=3)
+    result = backfill(spark, awkward_dir, ["tips"], str(tmp_path), reports.tip_compliments, instalments=1)
+    assert_matches_sql(result, awkward_dir, sql.STREAM_TIP_COMPLIMENTS)
+
+
 def test_a_late_review_revises_the_later_days_and_no_others(spark, tmp_path):
     reviews = Inbox(spark, tmp_path, "reviews")
     job = reports.running_review_stats(reviews.stream, str(tmp_path / "job"))
@@ -69,6 +81,16 @@ def test_arriving_copies_are_judged_as_in_a_batch(spark, tmp_path):
     assert job.result().count() == 5
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state_store(spark, tmp_path):
+    tips = Inbox(spark, tmp_path, "tips")
+    tips.deliver(*[visit(0, text="again")] * 100_000, visit(0, text="once"))
+    writer = drop_arriving_copies(tips.stream).writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "out"))
+    query.awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("text"), [("again",), ("once",)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_a_tip_pairs_with_a_review_whichever_arrives_first(spark, tmp_path):
     reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
     job = records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job"), within_days=2)
