@@ -14,10 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, in name order."""
+def glob(spark: SparkSession, pattern: str, min_bytes: int = 0) -> list[str]:
+    """The paths that match a Hadoop glob pattern and hold at least `min_bytes`, in name order."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    matches = file_system.globStatus(location) or []
+    return sorted(status.getPath().toString() for status in matches if status.getLen() >= min_bytes)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
