@@ -8,6 +8,7 @@ MINUTES_PER_DAY = 24 * 60
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9](:([0-5][0-9]|60)([.,][0-9]+)?)?( ?(Z|UTC|[+-][0-9]{2}(:?[0-9]{2})?))?"
 _CLOCK = r"([01]?[0-9]|2[0-3]):[0-5]?[0-9]"
 
 
@@ -16,6 +17,11 @@ def leading_day(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A{_DAY}", 0).try_cast("date")
 
 
+def written_day(text: Column) -> Column:
+    """The day of a text that is a valid yyyy-MM-dd, alone or followed by a time in any zone, and else null."""
+    return F.regexp_extract(text, rf"\A({_DAY})([ T]{_TIME_OF_DAY})?\z", 1).try_cast("date")
+
+
 def local_time(text: Column) -> Column:
     """The wall-clock time of a text that is exactly a valid yyyy-MM-dd HH:mm:ss, else null."""
     return F.when(text.rlike(rf"\A{_DAY} {_TIME}\z"), text.try_cast("timestamp_ntz"))

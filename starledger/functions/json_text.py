@@ -1,50 +1,69 @@
 """Reading JSON held in a text column, with or without a schema.
 
 Spark's parsers stop at the end of the first value and ignore what follows it. A text is therefore
-parsed inside an envelope whose last field is reached only if the object ends where the text does.
+parsed as the middle one of three items, between two seals that carry its own hash. It cannot forge a
+seal, so the three arrive in that order only if the text is exactly one value.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StringType, StructField, StructType
 
 from starledger.functions.dates import leading_day
 
+DayReader = Callable[[Column], Column]
+
+_SEAL = StructField("__seal__", StringType())
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "doubtful",
 }
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+
+
+def _parse_sealed(text: Column, seal: Column, item: DataType) -> Column:
+    before, after = f'{{"{_SEAL.name}":"', '"}'
+    envelope = F.concat(
+        F.lit('{"items":[' + before), seal, F.lit(after + ","), text, F.lit("," + before), seal, F.lit(after + "]}")
+    )
+    return F.from_json(envelope, StructType().add("items", ArrayType(item)).add("doubtful", "string"), _PARSER_OPTIONS)
 
 
-def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"record":'), text, F.lit(',"complete":true}'))
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the one-element array keeping Spark from working out `value` at every mention."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _record_if(parsed: Column, accept: Callable[[Column], Column]) -> Column:
-    """The record of an accepted envelope. The one-element array keeps the parse from running twice."""
-    return F.get(F.filter(F.array(parsed), accept), 0)["record"]
+def _one_object(text: Column, seal: Column, item: DataType, finish: Callable[[Column], Column]) -> Column:
+    def unwrap(parsed: Column) -> Column:
+        items = parsed["items"]
+        alone = (F.size(items) == 3) & (F.get(items, 0)[_SEAL.name] == seal) & (F.get(items, 2)[_SEAL.name] == seal)
+        # Spark reports a misfit value and a syntax error alike; a second look that reads no value tells which.
+        second_look = _parse_sealed(text, seal, StructType([_SEAL]))
+        well_formed = parsed["doubtful"].isNull() | _computed_once(second_look, lambda look: look["doubtful"].isNull())
+        return F.when(alone, F.when(well_formed, finish(items[1])))
+
+    return _computed_once(_parse_sealed(text, seal, item), unwrap)
+
+
+def _seal_of(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """The fields of a text that is one complete JSON object, and null for any other text.
 
-    A field that is absent or whose value does not fit is null. Date fields are left as text for
-    `declared_days`, since Spark's own reader would take a bare year or a day count for a date.
+    A field that is absent or whose value does not fit is null, and of a repeated key the last value
+    that fits wins. Date fields are left as text for `declared_days`, since Spark's own reader would
+    take a bare year or a day count for a date.
     """
     fields = [
         StructField(field.name, StringType()) if field.dataType == DateType() else field for field in schema
     ]
-    envelope = StructType().add("record", StructType(fields)).add("complete", "boolean").add("doubtful", "string")
-
-    def is_sound(parsed: Column) -> Column:
-        # Spark reports a misfit value and a syntax error inside a value alike; a second look tells which.
-        doubtful = parsed["doubtful"]
-        return parsed["complete"] & (doubtful.isNull() | F.try_parse_json(doubtful).isNotNull())
-
-    return _record_if(F.from_json(_envelope(text), envelope, _PARSER_OPTIONS), is_sound)
+    return _one_object(text, _seal_of(text), StructType([*fields, _SEAL]), lambda record: record.dropFields(_SEAL.name))
 
 
 def parse_object_as_text(text: Column, names: Sequence[str]) -> Column:
@@ -52,27 +71,37 @@ def parse_object_as_text(text: Column, names: Sequence[str]) -> Column:
     return parse_object(text, StructType([StructField(name, StringType()) for name in names]))
 
 
-def declared_days(schema: StructType) -> dict[str, Column]:
+def declared_days(schema: StructType, read_day: DayReader = leading_day) -> dict[str, Column]:
     """Replacements that turn the date fields of an unpacked `parse_object` result into dates."""
-    return {field.name: leading_day(F.col(field.name)) for field in schema if field.dataType == DateType()}
+    return {field.name: read_day(F.col(field.name)) for field in schema if field.dataType == DateType()}
+
+
+def _described(entry: Column) -> Column:
+    key, value = entry["key"], entry["value"]
+    kind = (
+        F.when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?[0-9]+\z"), "bigint")
+        .when(value.isNotNull(), "double")
+    )
+    string = F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+    return F.struct(F.substr(key, F.lit(2)).alias("key"), kind.alias("kind"), string.alias("string"))
+
+
+def _last_entries(entries: Column) -> Column:
+    listed, keys = F.map_entries(entries), F.map_keys(entries)
+    last = F.filter(listed, lambda entry, at: at + F.array_position(F.reverse(keys), entry["key"]) == F.size(keys))
+    return F.transform(F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(listed), _described)
 
 
 def object_entries(text: Column) -> Column:
-    """A map from key to variant value if the text is one JSON object with distinct keys, else null."""
-    parsed = F.try_parse_json(_envelope(text)).try_cast("struct<record:map<string,variant>,complete:boolean>")
-    return _record_if(parsed, lambda envelope: envelope["complete"])
-
-
-def value_kind(value: Column) -> Column:
-    """What a variant holds: string, bigint, double, boolean, struct or array; null for JSON null."""
-    type_name = F.schema_of_variant(value)
-    return (
-        F.when(type_name == "STRING", "string")
-        .when(type_name == "BIGINT", "bigint")
-        .when(type_name == "BOOLEAN", "boolean")
-        .when(type_name.startswith("OBJECT"), "struct")
-        .when(type_name.startswith("ARRAY"), "array")
-        # Whole numbers too long for 64 bits come as decimals, and so does a short one written as 4.0.
-        .when(type_name.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"), "bigint")
-        .when(type_name != "VOID", "double")
-    )
+    """The top-level entries of a text that is one complete JSON object, and null for any other text.
+
+    Each has its `key`, its `kind` (string, bigint, double, boolean, struct or array; null for JSON null)
+    and, if it is a `string`, the value. Of a repeated key, the last value wins.
+    """
+    # Read as text, "4" and 4 would look alike, so every string is given a leading letter first.
+    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1')
+    return _one_object(marked, _seal_of(text), MapType(StringType(), StringType()), _last_entries)

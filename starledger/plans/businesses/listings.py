@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import WEEKDAYS, span_minutes
-from starledger.functions.json_text import object_entries, parse_object_as_text, value_kind
+from starledger.functions.json_text import object_entries, parse_object_as_text
 from starledger.functions.ratings import is_bad, valid_stars
 from starledger.functions.text import list_entries
 from starledger.operators.filters import having_values
@@ -63,9 +63,9 @@ def category_ratings(businesses: DataFrame) -> DataFrame:
 def attribute_ratings(businesses: DataFrame) -> DataFrame:
     """The number and mean rating of the businesses that state each attribute with each string value."""
     return (
-        businesses.select("stars", F.explode(object_entries(F.col("attributes"))).alias("attribute", "value"))
-        .where(value_kind(F.col("value")) == "string")
-        .groupBy("attribute", F.col("value").cast("string").alias("attribute_value"))
+        businesses.select("stars", F.inline(object_entries(F.col("attributes"))))
+        .where("kind = 'string'")
+        .groupBy(F.col("key").alias("attribute"), F.col("string").alias("attribute_value"))
         .agg(F.count("*").alias("row_count"), F.avg(valid_stars()).alias("avg_stars"))
     )
 

@@ -32,11 +32,14 @@ GROUP BY state, category
 """
 
 ATTRIBUTE_RATINGS = f"""
-SELECT entry.key AS attribute, entry.value ->> '$' AS attribute_value,
-       count(*) AS row_count, avg({_VALID_STARS}) AS avg_stars
-FROM (SELECT DISTINCT * FROM businesses),
-     json_each(CASE WHEN json_valid(attributes) AND ltrim(attributes) LIKE '{{%' THEN attributes END) AS entry
-WHERE entry.type = 'VARCHAR' GROUP BY ALL
+WITH entries AS (
+    SELECT stars, entry.key AS attribute, entry.value ->> '$' AS attribute_value, entry.type AS kind
+    FROM (SELECT *, row_number() OVER () AS listing FROM (SELECT DISTINCT * FROM businesses)),
+         json_each(CASE WHEN json_valid(attributes) AND ltrim(attributes) LIKE '{{%' THEN attributes END) AS entry
+    QUALIFY entry.id = max(entry.id) OVER (PARTITION BY listing, entry.key)
+)
+SELECT attribute, attribute_value, count(*) AS row_count, avg({_VALID_STARS}) AS avg_stars
+FROM entries WHERE kind = 'VARCHAR' GROUP BY ALL
 """
 
 WEEKLY_OPENING_HOURS = r"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.json_text import object_entries, value_kind
+from starledger.functions.json_text import object_entries
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -13,9 +13,9 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     millions of stray field names is no harder than one with ten. Integers widen to double beside
     other numbers; any other mix of kinds, and a field that is always null, is reported as string.
     """
-    entries = lines.select("entity", F.explode(object_entries(F.col("payload"))).alias("field", "value"))
+    entries = lines.select("entity", F.inline(object_entries(F.col("payload"))))
     fields = (
-        entries.groupBy("entity", "field", value_kind(F.col("value")).alias("kind"))
+        entries.groupBy("entity", F.col("key").alias("field"), "kind")
         .count()
         .groupBy("entity", "field")
         .agg(

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.functions.dates import leading_day, written_day
+from starledger.functions.json_text import DayReader
 from starledger.operators.profile import summarise_load
 from starledger.operators.unions import stack_labelled
 from starledger.plans.ingest import drift, exports, triage
@@ -11,8 +13,9 @@ from starledger.sources.tables import read_distinct, read_table
 from starledger.workspace import output_folder
 
 
-def _load(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    return read_entity(spark, unpack_export(read_table(spark, data_dir, "raw_lines"), [entity]), entity)
+def _load(spark: SparkSession, data_dir: str, entity: str, read_day: DayReader = leading_day) -> DataFrame:
+    export_dir = unpack_export(read_table(spark, data_dir, "raw_lines"), [entity])
+    return read_entity(spark, export_dir, entity, read_day=read_day)
 
 
 def load_business_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def load_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_review_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw review file, turning date-times into days and surviving bad lines."""
-    return _load(spark, data_dir, "review")
+    return _load(spark, data_dir, "review", written_day)
 
 
 def scan_checkin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,19 +11,21 @@ SELECT *, regexp_full_match(payload, '\s*') AS blank,
 FROM raw_lines
 """
 
+_ONLY_A_TIME = r"([ T]([01]\d|2[0-3]):[0-5]\d(:([0-5]\d|60)([.,]\d+)?)?( ?(Z|UTC|[+-]\d\d(:?\d\d)?))?)?$"
 
-def _typed_value(field: StructField) -> str:
+
+def _typed_value(field: StructField, after_day: str = "") -> str:
     kind, text = f"json_type(doc, '$.{field.name}')", f"json_extract_string(doc, '$.{field.name}')"
     return {
         TEXT: text,
         INT: f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS INTEGER) END",
         FLOAT: f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({text} AS FLOAT) END",
-        DAY: rf"TRY_CAST(regexp_extract({text}, '^\d{{4}}-\d\d-\d\d') AS DATE)",
+        DAY: rf"TRY_CAST(regexp_extract({text}, '^(\d{{4}}-\d\d-\d\d){after_day}', 1) AS DATE)",
     }[field.dataType]
 
 
-def _loaded(entity: str) -> str:
-    columns = ", ".join(f'{_typed_value(field)} AS "{field.name}"' for field in ENTITY_SCHEMAS[entity])
+def _loaded(entity: str, after_day: str = "") -> str:
+    columns = ", ".join(f'{_typed_value(field, after_day)} AS "{field.name}"' for field in ENTITY_SCHEMAS[entity])
     return f"SELECT {columns} FROM ({RAW_DOCUMENTS}) WHERE entity = '{entity}' AND NOT blank"
 
 
@@ -65,7 +67,8 @@ def _through_csv(table: str) -> str:
 
 LOAD_BUSINESS_JSON = _loaded("business")
 LOAD_USER_JSON = _loaded("user")
-LOAD_REVIEW_JSON = _loaded("review")
+LOAD_REVIEW_JSON = _loaded("review", _ONLY_A_TIME)
+LOAD_REVIEW_JSON_BY_LEADING_DAY = _loaded("review")
 LOAD_TIP_JSON = _loaded("tip")
 SCAN_CHECKIN = _loaded("checkin")
 
@@ -75,6 +78,7 @@ SCAN_JSON_INFERRED = f"""
 WITH entries AS (
     SELECT entity, entry.key AS field, nullif(entry.type, 'NULL') AS kind
     FROM ({RAW_DOCUMENTS}), json_each(doc) AS entry
+    QUALIFY entry.id = max(entry.id) OVER (PARTITION BY line_id, entry.key)
 )
 SELECT entity, field,
        CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'

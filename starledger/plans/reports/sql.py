@@ -1,6 +1,11 @@
 """What the standard reports return, stated for DuckDB."""
 
-from starledger.plans.ingest.sql import LOAD_BUSINESS_JSON, LOAD_REVIEW_JSON, LOAD_TIP_JSON, LOAD_USER_JSON
+from starledger.plans.ingest.sql import (
+    LOAD_BUSINESS_JSON,
+    LOAD_REVIEW_JSON_BY_LEADING_DAY,
+    LOAD_TIP_JSON,
+    LOAD_USER_JSON,
+)
 
 STATE_REVIEW_COUNTS = """
 SELECT business_id, min(name) AS business_name, sum(review_count)::BIGINT AS review_counts
@@ -91,6 +96,6 @@ REPORT_BATCH_FROM_TABLES = " UNION ALL ".join(
 
 REPORT_BATCH = f"""
 WITH businesses AS MATERIALIZED ({LOAD_BUSINESS_JSON}), users AS MATERIALIZED ({LOAD_USER_JSON}),
-     reviews AS MATERIALIZED ({LOAD_REVIEW_JSON}), tips AS MATERIALIZED ({LOAD_TIP_JSON})
+     reviews AS MATERIALIZED ({LOAD_REVIEW_JSON_BY_LEADING_DAY}), tips AS MATERIALIZED ({LOAD_TIP_JSON})
 {REPORT_BATCH_FROM_TABLES}
 """

@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starledger.functions.json_text import declared_days, parse_object
+from starledger.functions.dates import leading_day
+from starledger.functions.json_text import DayReader, declared_days, parse_object
 from starledger.functions.text import is_blank
 from starledger.sources import folders
 from starledger.sources.schemas import ENTITY_SCHEMAS
 from starledger.workspace import new_folder
 
 
-def read_json(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None, read_day: DayReader = leading_day
+) -> DataFrame:
     """Read JSON Lines against a schema, or let Spark infer one if it is absent or empty.
 
     With a schema no line can stop the job. A blank line gives no row, a line that is not one
     complete object gives a row of nulls, and a value of the wrong type makes only its field null.
-    Text fields take any value as its JSON text, and date fields keep the day of a date-time.
+    Text fields take any value as its JSON text, and date fields keep the day that `read_day` finds.
     """
     if not schema:
         return spark.read.json(path)
     lines = spark.read.text(path, lineSep="\n").where(~is_blank(F.col("value")))
     records = lines.select(parse_object(F.col("value"), schema).alias("record"))
-    return records.select("record.*").withColumns(declared_days(schema))
+    return records.select("record.*").withColumns(declared_days(schema, read_day))
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -33,7 +36,11 @@ def write_json(rows: DataFrame, path: str) -> None:
 
 
 def read_entity(
-    spark: SparkSession, export_dir: str, entity: str, field_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    export_dir: str,
+    entity: str,
+    field_names: Mapping[str, str] | None = None,
+    read_day: DayReader = leading_day,
 ) -> DataFrame:
     """Read an entity of an export with its declared schema.
 
@@ -46,7 +53,7 @@ def read_entity(
         raise FileNotFoundError(f"No {entity} files in {export_dir}")
     declared, renamed = ENTITY_SCHEMAS[entity], field_names or {}
     as_exported = [StructField(renamed.get(field.name, field.name), field.dataType) for field in declared]
-    return read_json(spark, paths, StructType(as_exported)).toDF(*declared.names)
+    return read_json(spark, paths, StructType(as_exported), read_day).toDF(*declared.names)
 
 
 def unpack_export(raw_lines: DataFrame, entities: Sequence[str] | None = None) -> str:

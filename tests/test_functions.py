@@ -45,6 +45,12 @@ def test_a_day_must_be_written_in_full(spark):
     assert_maps(spark, dates.leading_day, dict.fromkeys(valid, date(2019, 7, 14)) | dict.fromkeys(invalid))
 
 
+def test_a_written_day_may_be_followed_by_a_time_and_nothing_else(spark):
+    valid = [f"2019-07-14{time}" for time in ("", " 23:59:59", "T01:00:00.5+09:00", " 10:00", "T10:00Z")]
+    invalid = ["2019-07-145", "2019-07-14 or so", "2019-07-14 25:00:00", "2019-07-14\n", "2019-02-29", "", None]
+    assert_maps(spark, dates.written_day, dict.fromkeys(valid, date(2019, 7, 14)) | dict.fromkeys(invalid))
+
+
 def test_local_times_ignore_daylight_saving(spark):
     invalid = ["2023-03-12 24:00:00", "2023-03-12 10:00:60", "2023-03-12 10:00", "2023-03-12 10:00:00\n", None]
     assert_maps(spark, dates.local_time, {"2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30)} | dict.fromkeys(invalid))
@@ -63,6 +69,11 @@ def test_only_one_complete_json_object_is_a_record(spark):
     variants = [text for head, tail in cuts for text in (head, tail, head + tail[1:], head + line)]
     variants += [head + extra + tail for head, tail in cuts for extra in "x\"'{}[],: \\\t"]
     variants += ["null", "7", '"a"', "[]", f"[{line}]", f"{line},{line}"]
+    tails = ['"a":5', '"record":{"a":1}', '"complete":true}', '"items":[{"a":1}', '{"__seal__":"0"}]}', "null"]
+    tails += ['"x":[1', '"items":[{},{"a":1}']
+    variants += [f"{line}{bracket},{tail}" for tail in tails for bracket in ("", "]")]
+    repeats = ['"x":1,"x":2', '"u":{"k":1,"k":2}', '"s":{"k":1,"k":2}', '"a":1,"a":2', '"x":1,"x":}']
+    variants += [f"{{{misfit}{repeat}}}" for repeat in repeats for misfit in ("", '"a":"7",')]
 
     def is_object(candidate: str) -> bool:
         try:
@@ -79,7 +90,18 @@ def test_only_one_complete_json_object_is_a_record(spark):
 def test_json_values_are_told_apart_by_kind(spark):
     kinds = {'"4"': "string", "4": "bigint", "4.0": "double", "4e0": "double", "true": "boolean", "null": None}
     kinds |= {"{}": "struct", "[]": "array", str(2**63): "bigint"}
-    assert_maps(spark, lambda value: json_text.value_kind(F.parse_json(value)), kinds)
+    kinds |= {"9" * 50: "bigint", "-1e999": "double", '"{}"': "string", '"true"': "string", '""': "string"}
+    objects = {f'{{"key": {value} }}': kind for value, kind in kinds.items()}
+    assert_maps(spark, lambda value: json_text.object_entries(value)[0]["kind"], objects)
+
+
+def test_the_last_value_of_a_repeated_key_wins_and_the_other_keys_stay(spark):
+    cases = {
+        '{"WiFi":"free","Menu":{"k":1,"k":2}}': [("WiFi", "string", "free"), ("Menu", "struct", None)],
+        '{"a":1,"":"\\"é\\\\","\\u0061":"x"}': [("", "string", '"é\\'), ("a", "string", "x")],
+        "{}": [],
+    }
+    assert_maps(spark, json_text.object_entries, cases)
 
 
 def test_chords_give_great_circle_distances(spark):

@@ -16,7 +16,7 @@ from starledger.session import session_settings
 from starledger.sources.csv_files import first_records, part_files, write_csv
 from starledger.sources.json_lines import read_entity, read_json
 from starledger.sources.schemas import ENTITY_SCHEMAS
-from tests.support import NAN, assert_rows, day, frame, rows_of, run_sql, table
+from tests.support import NAN, assert_rows, day, frame, rows_of, run_sql, table, write_data_folder
 
 
 def test_bad_lines_and_values_never_stop_a_typed_read(spark, tmp_path):
@@ -125,3 +125,22 @@ def test_every_raw_line_that_is_not_quarantined_is_in_its_typed_table(spark, awk
         stored = spark.read.parquet(str(tmp_path / "tables" / entity))
         assert stored.schema == schema
         assert stored.count() + quarantined.count(entity) == lines[entity]
+
+
+def test_tails_repeated_keys_and_loose_days_in_every_load(spark, tmp_path):
+    ids = '"review_id":"r","user_id":"u","business_id":"b"'
+    payloads = [
+        f'{{{ids}}},"stars":5',
+        f'{{{ids}}},"record":{{"review_id":"OTHER"}}',
+        f'{{{ids},"useful":"7","x":1,"x":2}}',
+        f'{{{ids},"date":"2019-07-145"}}',
+        f'{{{ids},"date":"2019-07-14 or so"}}',
+    ]
+    lines = [dict(line_id=number, entity="review", payload=payload) for number, payload in enumerate(payloads)]
+    data_dir = write_data_folder(tmp_path, {"raw_lines": lines})
+    assert_rows(jobs.load_review_json(spark, data_dir), [(None,) * 9] * 2 + [("r", "u", "b", *[None] * 6)] * 3)
+    quarantined = jobs.quarantine_bad_lines(spark, data_dir).select("line_id", "reason", "field")
+    assert_rows(quarantined, [(0, "broken", None), (1, "broken", None), (2, "mistyped", "useful")])
+    fields = [(name, "string", 3) for name in ("review_id", "user_id", "business_id")]
+    fields += [("useful", "string", 1), ("x", "bigint", 1), ("date", "string", 2)]
+    assert_rows(jobs.scan_json_inferred(spark, data_dir).drop("entity"), fields)
