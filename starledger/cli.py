@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starledger.catalog import JOB_MODULES, JOBS, jobs_of
-from starledger.plans.reports.batch import run_batch
+from starledger.plans.reports.batch import REPORT_INPUTS, run_batch
 from starledger.plans.reports.listings import HOME_CITY, HOME_STATE
 from starledger.session import build_session
 
@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         "--field-names", type=json.loads, help='what the JSON calls declared columns, as in {"member_since": "joined"}'
     )
     batch.add_argument("--run-id", help="name of this delivery; a restart under the same name skips finished reports")
+    batch.add_argument("--only", nargs="+", choices=REPORT_INPUTS, metavar="REPORT", help="publish just these reports")
     return parser
 
 

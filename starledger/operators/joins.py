@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.columns import keep_columns, quoted
 from starledger.operators.filters import having_values
 from starledger.session import shuffle_partitions
+from starledger.workspace import materialize
 
 TILE_ROWS = 2_000
-MAX_TILED_KEYS = 100_000
 
 
 def balanced_join(
@@ -37,13 +37,20 @@ def balanced_join(
     return keep_columns(joined, *keys, *[name for name in joined.columns if name not in hidden])
 
 
-def enrich(facts: DataFrame, dimension: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
+def enrich(
+    facts: DataFrame, dimension: DataFrame, key: str, columns: Mapping[str, str], totals: Sequence[str] = ()
+) -> DataFrame:
     """Add dimension columns to facts, renamed as `columns` maps them, without losing a fact.
 
     A fact with a null or unknown key gets nulls. A key with several dimension rows repeats its facts.
+    The `totals` are sums or counts over facts of one key, and are multiplied to cover those repeats.
     """
     details = keep_columns(dimension, key, *columns).toDF(key, *columns.values())
-    return balanced_join(facts, details, [key], "left")
+    if not totals:
+        return balanced_join(facts, details, [key], "left")
+    counted = having_values(details, key).withColumn("_repeats", F.count("*").over(Window.partitionBy(key)))
+    repeated = {name: F.expr(f"{quoted(name)} * coalesce(_repeats, 1)") for name in totals}
+    return balanced_join(facts, counted, [key], "left").withColumns(repeated).drop("_repeats")
 
 
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
@@ -57,29 +64,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     """An inner many-to-many join that spreads the matches of a large key over many tasks.
 
     Adaptive execution sees only the size of a join's inputs, so it misses keys whose few rows match
-    each other many times. Such a key is cut into tiles of about `tile_rows` rows from each side.
-    The list of tiled keys is broadcast and therefore bounded; any other key is joined in one piece.
+    each other many times. Every such key is cut into tiles of about `tile_rows` rows from each side.
+    The list of tiled keys is saved first, so that Spark broadcasts it only if it measures small.
     Both inputs are read twice.
     """
     group = F.xxhash64(*keys).alias("_group")
     members = left.select(group, F.lit(True).alias("_left")).union(right.select(group, F.lit(False)))
-    tile_count = F.col("_left_tiles") * F.col("_right_tiles")
-    tiled_keys = (
-        members.groupBy("_group")
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_left_tiles"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_tiles"),
-        )
-        .where(tile_count > 1)
-        .orderBy(tile_count.desc(), "_group")
-        .limit(MAX_TILED_KEYS)
+    tile_counts = members.groupBy("_group").agg(
+        F.ceil(F.count_if("_left") / tile_rows).alias("_left_tiles"),
+        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_tiles"),
     )
+    tiled_keys = materialize(tile_counts.where("_left_tiles * _right_tiles > 1"))
     tile_keys = [*keys, "_left_tile", "_right_tile"]
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.select("*", group)
-            .join(F.broadcast(tiled_keys), "_group", "left")
+            balanced_join(rows.select("*", group), tiled_keys, ["_group"], "left")
             .select(
                 *rows.columns,
                 F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),

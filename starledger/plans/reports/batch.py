@@ -1,7 +1,8 @@
 """The report batch: clean four inputs once and publish all eight reports as CSV folders."""
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starledger.functions.totals import sum_or_zero
 from starledger.operators.dedup import drop_copies
 from starledger.operators.unions import stack_labelled
-from starledger.plans.reports import enrichment, history, listings
+from starledger.plans.reports import history, listings
 from starledger.plans.reports.history import PREVIEW_ROWS
 from starledger.plans.reports.listings import HOME_CITY, HOME_STATE
 from starledger.session import run_concurrently
@@ -18,11 +19,23 @@ from starledger.sources import folders
 from starledger.sources.csv_files import first_records, read_csv, write_csv
 from starledger.sources.json_lines import read_entity
 from starledger.sources.schemas import REPORT_ENTITIES, long_text
-from starledger.sources.tables import read_table
-from starledger.workspace import materialize
+from starledger.sources.tables import read_table, replace_table
+from starledger.workspace import new_folder, shared_folder
 
 Preview = Callable[[str, list[Row]], None]
 
+# The reports, by their folder names without `.csv`, and what each is made from.
+REPORT_INPUTS = {
+    "business_review_counts": ["businesses"],
+    "city_avg_stars": ["businesses"],
+    "city_top_rated": ["businesses"],
+    "reviews_stats_business_over_time": ["reviews", "businesses"],
+    "business_rating_reviews_stats": ["reviews", "businesses", "users"],
+    "good_bad_counts": ["businesses"],
+    "good_bad_business_rating_by_state": ["businesses"],
+    "users_tips_by_business": ["tips", "businesses", "users"],
+}
+
 
 class BatchInputs(NamedTuple):
     """The four tables that the reports are made from."""
@@ -44,30 +57,38 @@ def read_inputs(
     raise ValueError(f"Unknown input format {input_format!r}; use 'json' or 'parquet'")
 
 
-def clean_inputs(spark: SparkSession, inputs: BatchInputs) -> BatchInputs:
-    """Parse and deduplicate each input once, leaving out the long texts that no report shows."""
+def clean_inputs(inputs: BatchInputs) -> BatchInputs:
+    """The distinct rows of each input, leaving out the long texts that no report shows."""
+    return BatchInputs(*[drop_copies(rows, long_text(rows.schema)) for rows in inputs])
+
+
+def store_inputs(spark: SparkSession, inputs: BatchInputs, needed: Collection[str], folder: str) -> BatchInputs:
+    """Put stored copies in place of the needed inputs, computing only those that `folder` does not hold yet."""
 
-    def clean(rows: DataFrame) -> DataFrame:
-        return materialize(drop_copies(rows, long_text(rows.schema)))
+    def store(name: str) -> DataFrame:
+        rows, path = getattr(inputs, name), f"{folder}/{name}"
+        if folders.exists(spark, f"{path}/_FINISHED"):
+            return spark.read.schema(rows.schema).parquet(path)
+        stored = replace_table(rows, path)
+        folders.write_marker(spark, f"{path}/_FINISHED")
+        return stored
 
-    return BatchInputs(*run_concurrently(spark, clean, inputs))
+    return inputs._replace(**dict(zip(needed, run_concurrently(spark, store, needed))))
 
 
-def plan_reports(inputs: BatchInputs, state: str, city: str) -> dict[str, DataFrame]:
-    """The eight reports over cleaned inputs, keyed by their folder names without `.csv`."""
-    businesses, users, reviews, tips = inputs
-    review_view = enrichment.review_view(reviews, businesses, users)
-    tip_view = enrichment.tip_view(tips, businesses, users)
-    return {
-        "business_review_counts": listings.state_review_counts(businesses, state),
-        "city_avg_stars": listings.city_avg_stars(businesses, state),
-        "city_top_rated": listings.city_top_rated(businesses, state, city),
-        "reviews_stats_business_over_time": history.daily_review_stats(reviews, businesses),
-        "business_rating_reviews_stats": history.running_review_stats(review_view),
-        "good_bad_counts": listings.label_counts(businesses),
-        "good_bad_business_rating_by_state": listings.label_counts(businesses, "state"),
-        "users_tips_by_business": history.running_tip_compliments(tip_view),
+def plan_report(name: str, inputs: BatchInputs, state: str, city: str) -> DataFrame:
+    """One of the eight reports over cleaned inputs."""
+    transforms = {
+        "business_review_counts": partial(listings.state_review_counts, state=state),
+        "city_avg_stars": partial(listings.city_avg_stars, state=state),
+        "city_top_rated": partial(listings.city_top_rated, state=state, city=city),
+        "reviews_stats_business_over_time": history.daily_review_stats,
+        "business_rating_reviews_stats": history.running_review_stats,
+        "good_bad_counts": listings.label_counts,
+        "good_bad_business_rating_by_state": lambda businesses: listings.label_counts(businesses, "state"),
+        "users_tips_by_business": history.running_tip_compliments,
     }
+    return transforms[name](*[getattr(inputs, table) for table in REPORT_INPUTS[name]])
 
 
 def report_folder(output_dir: str, report: str) -> str:
@@ -88,6 +109,10 @@ def summarise_folder(spark: SparkSession, folder: str, report: DataFrame) -> Dat
     return read_csv(spark, folder, report.schema).agg(F.count("*").alias("row_count"), total.alias("total"))
 
 
+def _fingerprint(*settings: object) -> str:
+    return hashlib.sha256(repr(settings).encode()).hexdigest()
+
+
 def run_batch(
     spark: SparkSession,
     input_dir: str,
@@ -98,30 +123,33 @@ def run_batch(
     input_format: str = "json",
     field_names: Mapping[str, str] | None = None,
     run_id: str | None = None,
+    only: Collection[str] | None = None,
     parallel_reports: int = 8,
     preview: Preview | None = print_preview,
 ) -> DataFrame:
-    """Publish the eight reports in place of earlier ones and return control figures for each.
+    """Publish the eight reports, or `only` some, in place of earlier ones and return control figures for each.
 
     A stopped batch can always be started again. With a `run_id`, which names one delivery of the
-    inputs, the restart skips the reports that this run has already finished for the same state
-    and city. Every other folder, unfinished or from another run, is replaced whole.
+    inputs, the restart skips the reports that this run has already finished from the same inputs for
+    the same place, and cleans no input a second time. Every other folder, unfinished or from another
+    run, is replaced whole.
     """
-    inputs = clean_inputs(spark, read_inputs(spark, input_dir, input_format, field_names))
-    reports = plan_reports(inputs, state, city)
-    run_key = hashlib.sha256(repr((run_id, state, city)).encode()).hexdigest()
-
-    def publish(name: str) -> None:
-        folder = report_folder(output_dir, name)
-        finished = f"{folder}/_FINISHED_{run_key}"
-        if run_id is None:
-            write_csv(reports[name], folder)
-        elif not folders.exists(spark, finished):
-            write_csv(reports[name], folder)
-            folders.write_marker(spark, finished)
+    cleaned = clean_inputs(read_inputs(spark, input_dir, input_format, field_names))
+    delivery = _fingerprint(run_id, input_dir, input_format, sorted((field_names or {}).items()), output_dir)
+    finished = f"_FINISHED_{_fingerprint(delivery, state, city)}"
+    targets = {name: report_folder(output_dir, name) for name in only or REPORT_INPUTS}
+    due = [name for name in targets if run_id is None or not folders.exists(spark, f"{targets[name]}/{finished}")]
+    inputs_dir = new_folder(spark, "inputs") if run_id is None else f"{shared_folder(spark)}/inputs-{delivery}"
+    inputs = store_inputs(spark, cleaned, {table for name in due for table in REPORT_INPUTS[name]}, inputs_dir)
+
+    def publish(name: str) -> DataFrame:
+        report, folder = plan_report(name, inputs, state, city), targets[name]
+        if name in due:
+            write_csv(report, folder)
+            if run_id is not None:
+                folders.write_marker(spark, f"{folder}/{finished}")
         if preview:
-            preview(name, first_records(spark, folder, reports[name].schema, PREVIEW_ROWS))
+            preview(name, first_records(spark, folder, report.schema, PREVIEW_ROWS))
+        return summarise_folder(spark, folder, report)
 
-    run_concurrently(spark, publish, reports, parallel_reports)
-    figures = {name: summarise_folder(spark, report_folder(output_dir, name), reports[name]) for name in reports}
-    return stack_labelled("report", figures)
+    return stack_labelled("report", dict(zip(targets, run_concurrently(spark, publish, targets, parallel_reports))))

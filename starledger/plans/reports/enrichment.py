@@ -2,6 +2,7 @@
 
 No review or tip is ever lost: an unknown or null id gives null details. An id with several
 differing rows repeats its reviews or tips once per row, which `conflicting_keys` helps to track down.
+Columns named as `totals` hold sums or counts per user and business, and grow with those repeats.
 """
 
 from pyspark.sql import DataFrame
@@ -20,31 +21,31 @@ TIP_AUTHOR_DETAILS = {name: name for name in ("review_count", "member_since", "a
 TIP_BUSINESS_DETAILS = {"stars": "business_stars"}
 
 
-def reviews_with_business(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def reviews_with_business(reviews: DataFrame, businesses: DataFrame, *totals: str) -> DataFrame:
     """Reviews without their text, with the place, name and stored rating of their business."""
-    return enrich(reviews.drop("text"), businesses, "business_id", REVIEW_BUSINESS_DETAILS)
+    return enrich(reviews.drop("text"), businesses, "business_id", REVIEW_BUSINESS_DETAILS, totals)
 
 
-def reviews_with_author(reviews: DataFrame, users: DataFrame) -> DataFrame:
+def reviews_with_author(reviews: DataFrame, users: DataFrame, *totals: str) -> DataFrame:
     """Reviews with the name and profile figures of their author."""
-    return enrich(reviews, users, "user_id", REVIEW_AUTHOR_DETAILS)
+    return enrich(reviews, users, "user_id", REVIEW_AUTHOR_DETAILS, totals)
 
 
-def tips_with_author(tips: DataFrame, users: DataFrame) -> DataFrame:
+def tips_with_author(tips: DataFrame, users: DataFrame, *totals: str) -> DataFrame:
     """Tips without their text, with the profile figures of their author."""
-    return enrich(tips.drop("text"), users, "user_id", TIP_AUTHOR_DETAILS)
+    return enrich(tips.drop("text"), users, "user_id", TIP_AUTHOR_DETAILS, totals)
 
 
-def tips_with_business(tips: DataFrame, businesses: DataFrame) -> DataFrame:
+def tips_with_business(tips: DataFrame, businesses: DataFrame, *totals: str) -> DataFrame:
     """Tips with the stored rating of their business."""
-    return enrich(tips, businesses, "business_id", TIP_BUSINESS_DETAILS)
+    return enrich(tips, businesses, "business_id", TIP_BUSINESS_DETAILS, totals)
 
 
-def review_view(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+def review_view(reviews: DataFrame, businesses: DataFrame, users: DataFrame, *totals: str) -> DataFrame:
     """Reviews with both business and author details."""
-    return reviews_with_author(reviews_with_business(reviews, businesses), users)
+    return reviews_with_author(reviews_with_business(reviews, businesses, *totals), users, *totals)
 
 
-def tip_view(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+def tip_view(tips: DataFrame, businesses: DataFrame, users: DataFrame, *totals: str) -> DataFrame:
     """Tips with both author and business details."""
-    return tips_with_business(tips_with_author(tips, users), businesses)
+    return tips_with_business(tips_with_author(tips, users, *totals), businesses, *totals)

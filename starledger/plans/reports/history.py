@@ -7,6 +7,7 @@ from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join
 from starledger.operators.ordering import sort_rows, top_rows
 from starledger.operators.timelines import with_running_totals
+from starledger.plans.reports.enrichment import review_view, tip_view
 from starledger.sources.schemas import PAIR
 
 PREVIEW_ROWS = 10
@@ -59,14 +60,16 @@ def _most_repeated_first() -> list[Column | str]:
     return [F.desc("num_user_business_reviews"), *PAIR, "review_id"]
 
 
-def running_review_stats(review_view: DataFrame) -> DataFrame:
-    """Each rated review with its author's mean rating and review count for the business so far."""
-    rated = having_values(review_view, "stars", "review_id")
+def running_review_stats(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+    """The rated rows of `review_view`, with the author's mean rating and review count for the business so far.
+
+    The running values are worked out on the bare reviews, so each dimension is joined only once.
+    """
+    rated = having_values(reviews, "stars", "review_id")
     running = with_running_totals(rated, PAIR, "date", _stars=F.sum("stars"), _reviews=F.count("*"))
-    stats = running.selectExpr(
-        "* EXCEPT (_stars, _reviews)",
-        "_stars / _reviews AS avg_user_business_stars",
-        "_reviews AS num_user_business_reviews",
+    averaged = running.withColumn("_stars", F.expr("_stars / _reviews"))
+    stats = review_view(averaged, businesses, users, "_reviews").selectExpr(
+        "* EXCEPT (_stars, _reviews)", "_stars AS avg_user_business_stars", "_reviews AS num_user_business_reviews"
     )
     return sort_rows(stats, *_most_repeated_first())
 
@@ -95,10 +98,11 @@ def top_repeat_reviews(
     return top_rows(repeated.select(*rated.columns, "num_user_business_reviews"), _most_repeated_first(), count)
 
 
-def running_tip_compliments(tip_view: DataFrame) -> DataFrame:
-    """Each tip with the compliments that its author's tips for the business have earned so far."""
-    counted = having_values(tip_view, "compliment_count")
-    running = with_running_totals(
-        counted, PAIR, "date", user_business_total_compliments=F.sum("compliment_count")
+def running_tip_compliments(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+    """The counted rows of `tip_view`, with the compliments on the author's tips for the business so far."""
+    counted = having_values(tips, "compliment_count")
+    running = with_running_totals(counted, PAIR, "date", _total=F.sum("compliment_count"))
+    stats = tip_view(running, businesses, users, "_total").selectExpr(
+        "* EXCEPT (_total)", "_total AS user_business_total_compliments"
     )
-    return sort_rows(running, F.desc("user_business_total_compliments"), *PAIR, "date")
+    return sort_rows(stats, F.desc("user_business_total_compliments"), *PAIR, "date")

@@ -14,6 +14,10 @@ from starledger.sources.tables import read_distinct, read_slim, read_table
 from starledger.workspace import checkpoint_in_order, output_folder
 
 
+def _with_dimensions(spark: SparkSession, data_dir: str, facts: str) -> list[DataFrame]:
+    return [read_slim(spark, data_dir, table) for table in (facts, "businesses", "users")]
+
+
 def _publish(report: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write a report's CSV folder and return its rows, computed once and with their text untrimmed."""
     computed = checkpoint_in_order(report)
@@ -100,20 +104,19 @@ def daily_review_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def running_review_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each review with its author's running mean rating and review count for the business."""
-    report = history.running_review_stats(reviews_with_user(spark, data_dir))
+    report = history.running_review_stats(*_with_dimensions(spark, data_dir, "reviews"))
     return _publish(report, output_dir, "business_rating_reviews_stats")
 
 
 def running_tip_compliments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each tip with the running sum of compliments on its author's tips for the business."""
-    report = history.running_tip_compliments(tips_with_user_and_business(spark, data_dir))
+    report = history.running_tip_compliments(*_with_dimensions(spark, data_dir, "tips"))
     return _publish(report, output_dir, "users_tips_by_business")
 
 
 def top_repeat_reviews(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """Preview the running review report: the rows with the highest running review count."""
-    reviews, businesses, users = (read_slim(spark, data_dir, table) for table in ("reviews", "businesses", "users"))
-    return history.top_repeat_reviews(reviews, businesses, users, count)
+    return history.top_repeat_reviews(*_with_dimensions(spark, data_dir, "reviews"), count)
 
 
 def rating_label(spark: SparkSession, data_dir: str, bad_below: float = BAD_BELOW) -> DataFrame:

@@ -55,15 +55,14 @@ def test_balanced_join_equals_the_plain_join(spark, how, nulls_match):
     assert_rows(joins.balanced_join(left, right, ["key"], how, nulls_match=nulls_match), rows_of(plain))
 
 
-@pytest.mark.parametrize("max_tiled_keys", [1, 100])
-def test_tiled_join_gives_each_match_once_whether_or_not_its_key_is_tiled(spark, monkeypatch, max_tiled_keys):
-    monkeypatch.setattr(joins, "MAX_TILED_KEYS", max_tiled_keys)
+@pytest.mark.parametrize("tile_rows", [4, 15])
+def test_tiled_join_gives_each_match_once_whether_or_not_its_key_is_tiled(spark, tile_rows):
     chance = random.Random(6)
     left, right = (
         frame(spark, f"key int, {side} int", [(chance.choice([0, 0, 0, 1, 2, own, None]), n % 40) for n in range(60)])
         for side, own in (("a", 3), ("b", 4))
     )
-    assert_rows(joins.tiled_join(left, right, ["key"], tile_rows=4), rows_of(left.join(right, "key")))
+    assert_rows(joins.tiled_join(left, right, ["key"], tile_rows), rows_of(left.join(right, "key")))
 
 
 def test_unknown_keys_are_flagged_without_repeating_rows(spark):

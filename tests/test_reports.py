@@ -11,7 +11,7 @@ from starledger.plans.extracts.sql import BUSINESS_LEAGUE_TABLE
 from starledger.plans.reports import batch, enrichment, history, jobs, listings, sql
 from starledger.session import session_settings
 from starledger.sources.csv_files import first_records
-from tests.support import NAN, assert_matches_sql, assert_rows, day, frame, run_sql, table
+from tests.support import NAN, assert_matches_sql, assert_rows, day, frame, run_sql, table, write_data_folder
 
 # For each job: its folder, the columns that it is sorted by, and whether they descend.
 PUBLISHED = {
@@ -70,9 +70,11 @@ def test_running_reports_take_any_frame_with_the_needed_columns(spark):
     columns = "extra string, user_id string, business_id string, review_id string, date string, stars long"
     days = [(None, 4), ("2022-01-01", 5), ("2022-01-02", 1), ("2022-01-02", 3), ("2022-01-03", None)]
     rows = frame(spark, columns, [("x", "u", "b", "r", written, stars) for written, stars in days])
-    reviews = history.running_review_stats(rows).select("extra", "avg_user_business_stars", "num_user_business_reviews")
+    dimensions = table(spark, "businesses", []), table(spark, "users", [])
+    reviews = history.running_review_stats(rows, *dimensions)
+    reviews = reviews.select("extra", "avg_user_business_stars", "num_user_business_reviews")
     assert_rows(reviews, [("x", 3.25, 4), ("x", 3.25, 4), ("x", 4.5, 2), ("x", 4.0, 1)], ordered=True)
-    tips = history.running_tip_compliments(rows.withColumnRenamed("stars", "compliment_count"))
+    tips = history.running_tip_compliments(rows.withColumnRenamed("stars", "compliment_count"), *dimensions)
     assert_rows(tips.select("user_business_total_compliments"), [(13,), (13,), (9,), (4,)], ordered=True)
 
 
@@ -160,6 +162,40 @@ def test_another_run_or_place_reuses_nothing(spark, empty_dir, tmp_path, change)
     assert all(files and not files & before[name] for name, files in files_of(tmp_path).items())
 
 
+def test_other_inputs_under_the_same_run_id_rewrite_the_reports(spark, tmp_path):
+    for name, state in (("first", "CA"), ("second", "NM")):
+        write_data_folder(tmp_path / name, {"businesses": [dict(business_id="b", state="TX")]})
+        for entity in ("business", "user", "review", "tip"):
+            (tmp_path / name / f"{entity}.json").write_text(json.dumps(dict(business_id="b", state=state, region="OH")))
+
+    def published_state(name: str, **options) -> str:
+        report = "good_bad_business_rating_by_state"
+        batch.run_batch(spark, str(tmp_path / name), str(tmp_path / "out"), run_id="monday", only=[report], **options)
+        return "".join(file.read_text() for file in tmp_path.glob("out/*/part-*")).partition(",")[0]
+
+    assert published_state("first") == "CA"
+    assert published_state("second") == "NM"
+    assert published_state("second", input_format="parquet") == "TX"
+    assert published_state("second") == "NM"
+    assert published_state("second", field_names={"state": "region"}) == "OH"
+
+
+def test_an_input_is_cleaned_only_once_and_only_for_an_unfinished_report(spark, awkward_dir, tmp_path, monkeypatch):
+    replace_table, cleaned = batch.replace_table, []
+    monkeypatch.setattr(
+        batch, "replace_table", lambda rows, path: cleaned.append(Path(path).name) or replace_table(rows, path)
+    )
+
+    def newly_cleaned(reports: list[str]) -> list[str]:
+        cleaned.clear()
+        batch.run_batch(spark, awkward_dir, str(tmp_path), input_format="parquet", run_id="monday", only=reports)
+        return sorted(cleaned)
+
+    assert newly_cleaned(REPORTS[:4]) == ["businesses", "reviews"]
+    assert newly_cleaned(REPORTS) == ["tips", "users"]
+    assert newly_cleaned(REPORTS) == []
+
+
 def test_a_missing_input_fails_before_any_report_is_replaced(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         batch.run_batch(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))

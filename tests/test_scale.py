@@ -10,7 +10,7 @@ from starledger.operators import profile
 from starledger.operators.joins import balanced_join, flag_unknown, tiled_join
 from starledger.operators.ordering import number_rows, sort_rows, top_ranked
 from starledger.operators.timelines import as_of_join, with_running_totals
-from starledger.plans.reports import listings
+from starledger.plans.reports import history, listings
 from starledger.session import session_settings
 from starledger.sources.tables import read_slim, read_table
 from tests.support import day, executed_plan
@@ -76,6 +76,24 @@ def test_the_matches_of_one_key_are_spread_over_tasks(skewed):
     assert largest_task_share(tiled_join(one_key, one_key.toDF("key", "other"), ["key"], tile_rows=50)) < 0.1
 
 
+def test_a_large_key_is_tiled_however_many_larger_ones_there_are(spark):
+    larger = spark.range(110_000 * 3).selectExpr("id DIV 3 AS key", "id")
+    smallest = spark.range(2_000).selectExpr("-1 - id DIV 2 AS key", "id")
+    rows = larger.union(smallest)
+    joined = tiled_join(rows, rows.toDF("key", "other"), ["key"], tile_rows=1)
+    assert joined.select("key", F.spark_partition_id()).where("key < 0").distinct().count() > 1_500
+
+
+@pytest.mark.parametrize(
+    ("report", "facts"), [(history.running_review_stats, "reviews"), (history.running_tip_compliments, "tips")]
+)
+def test_a_running_report_joins_each_dimension_once(spark, sample_dir, report, facts):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(report(*[read_slim(spark, sample_dir, name) for name in (facts, "businesses", "users")]))
+    keys = [sorted(set(re.findall(r"_right_(\w+)#", line))) for line in plan.splitlines() if "Join" in line]
+    assert sorted(keys) == [["business_id"], ["business_id", "date", "user_id"], ["user_id"]]
+
+
 def test_a_place_filter_reaches_the_scan_through_the_cleaning(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(listings.city_top_rated(read_slim(spark, sample_dir, "businesses")))
