@@ -8,12 +8,13 @@ import math
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import balanced_join
+from starledger.operators.timelines import so_far
 from starledger.plans.activity.trends import state_daily_totals
-from starledger.plans.models.training import feature_vector, split_at
+from starledger.plans.models.training import MAX_TRAINING_STEPS, feature_vector, split_at
 from starledger.workspace import materialize
 
 FIRST_FORECAST_DAY = date(2024, 12, 4)
@@ -25,48 +26,66 @@ CALENDAR_HALF_LIFE_DAYS = 730
 LEVEL_HALF_LIFE_REVIEWS = 1_500
 MIN_LEVEL_HALF_LIFE_DAYS = 7
 MAX_LEVEL_HALF_LIFE_DAYS = 45
-# The series starts once this share of the reviews is in, so that a stray early date adds no empty years.
-STRAY_SHARE = 0.001
-# How much history it takes before growth and seasons can be told from chance.
-MIN_DAYS_FOR_GROWTH = 180
-MIN_DAYS_FOR_SEASONS = 730
+# Growth and seasons are held back as if by this many days without any, which a long history outweighs.
+PRIOR_DAYS = 1.0
+# Weekdays are known to differ, so their flags are scaled up to feel less of that penalty.
+WEEKDAY_SCALE = 3.0
+# Growth is not carried further back than about this, so that a stray date cannot overflow it.
+GROWTH_HORIZON_YEARS = 20
+# Stands for zero, whose logarithm a fit to empty days would chase for ever.
+_NO_REVIEWS = 1e-6
 
 
-def _calendar_features(history_days: int) -> Column:
+def _calendar_features() -> Column:
     years = F.col("offset") / DAYS_PER_YEAR
-    features = [F.weekday("date") == weekday for weekday in range(7)]
-    if history_days >= MIN_DAYS_FOR_GROWTH:
-        features.append(years)
-    if history_days >= MIN_DAYS_FOR_SEASONS:
-        features += [wave(2 * math.pi * cycles * years) for cycles in (1, 2) for wave in (F.sin, F.cos)]
-    return feature_vector(*features)
+    return feature_vector(
+        *[F.when(F.weekday("date") == weekday, WEEKDAY_SCALE) for weekday in range(7)],
+        GROWTH_HORIZON_YEARS * F.tanh(years / GROWTH_HORIZON_YEARS),
+        *[wave(2 * math.pi * cycles * years) for cycles in (1, 2) for wave in (F.sin, F.cos)],
+    )
 
 
 def _recency(half_life_days: Column | int) -> Column:
     return F.pow(2.0, F.col("offset") / half_life_days)
 
 
-def _site_calendar(spark: SparkSession, past: DataFrame, first_day: date, history_days: int, days: int) -> DataFrame:
-    """The `expected` site-wide reviews of each past and forecast day, by Poisson regression."""
+def _active_days() -> Column:
+    """An aggregate: the days over which the reviews would lie if evenly spread. A stray date hardly moves it."""
+    return 2 * F.sum(F.col("age") * F.col("review_count")) / F.sum("review_count")
+
+
+def _site_calendar(spark: SparkSession, past: DataFrame, first_day: date, days: int) -> DataFrame:
+    """The `expected` site-wide reviews of each past and forecast day, by Poisson regression on every day.
+
+    A day weighs by its recency and by the share of all reviews written by then, so the empty years
+    after a stray early date count for next to nothing.
+    """
+    history_days, active_days = past.agg(F.max("age"), _active_days()).first()
     calendar = (
-        spark.range(-history_days, days, numPartitions=1)
+        spark.range(-(history_days or 1), days, numPartitions=1)
         .select(F.col("id").cast("int").alias("offset"))
         .withColumn("date", F.date_add(F.lit(first_day), "offset"))
-        .select("*", _calendar_features(history_days))
+        .select("*", _calendar_features())
+    )
+    totals = past.groupBy("date").agg(F.sum("review_count").cast("double").alias("label"))
+    examples = balanced_join(calendar.where("offset < 0"), totals, ["date"], "left").fillna({"label": _NO_REVIEWS})
+    written_by_then = F.sum("label").over(Window.orderBy("offset")) + 1
+    maturity = written_by_then / (F.sum("label").over(Window.partitionBy()) + 1)
+    penalty = PRIOR_DAYS / (active_days or 1)
+    learner = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=penalty, tol=1e-3, maxIter=MAX_TRAINING_STEPS
     )
-    totals = past.groupBy("date").agg(F.sum("review_count").alias("label"))
-    examples = balanced_join(calendar.where("offset < 0"), totals, ["date"], "left").fillna({"label": 0})
-    learner = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.001, tol=1e-3)
-    model = learner.fit(materialize(examples.withColumn("weight", _recency(CALENDAR_HALF_LIFE_DAYS))))
+    model = learner.fit(materialize(examples.withColumn("weight", maturity * _recency(CALENDAR_HALF_LIFE_DAYS))))
+    if model.summary.numIterations >= MAX_TRAINING_STEPS:
+        raise ArithmeticError(f"The calendar model did not converge in {MAX_TRAINING_STEPS} steps")
     return model.transform(calendar).select("offset", "date", F.col("prediction").alias("expected"))
 
 
-def _state_days(past: DataFrame, history_days: int, days: int) -> DataFrame:
+def _state_days(past: DataFrame, days: int) -> DataFrame:
     """Each state's day offsets from its first review to the end of the forecast, and its level's `half_life`."""
-    states = past.groupBy("state").agg(
-        F.least(F.max("age"), F.lit(history_days)).alias("age"), F.sum("review_count").alias("reviews")
-    )
-    half_life = F.greatest(LEVEL_HALF_LIFE_REVIEWS / F.col("reviews") * F.col("age"), F.lit(MIN_LEVEL_HALF_LIFE_DAYS))
+    daily_reviews = F.sum("review_count") / _active_days()
+    states = past.groupBy("state").agg(F.max("age").alias("age"), daily_reviews.alias("daily_reviews"))
+    half_life = F.greatest(LEVEL_HALF_LIFE_REVIEWS / F.col("daily_reviews"), F.lit(MIN_LEVEL_HALF_LIFE_DAYS))
     return states.select(
         "state",
         F.least(half_life, F.lit(MAX_LEVEL_HALF_LIFE_DAYS)).alias("half_life"),
@@ -80,16 +99,16 @@ def review_volume_forecast(
     """Forecast and actual distinct reviews for each day from `first_day` and each state with a past."""
     counts = materialize(state_daily_totals(reviews, businesses).select("state", "date", "review_count"))
     past, _ = split_at(counts.withColumn("age", F.datediff(F.lit(first_day), "date")), first_day)
-    history_days = math.ceil(past.agg(F.percentile("age", 1 - STRAY_SHARE, F.col("review_count"))).first()[0] or 1)
-    calendar = _site_calendar(reviews.sparkSession, past, first_day, history_days, days)
+    calendar = _site_calendar(reviews.sparkSession, past, first_day, days)
     series = (
-        _state_days(past, history_days, days)
+        _state_days(past, days)
         .transform(balanced_join, calendar, ["offset"])
         .transform(balanced_join, counts, ["state", "date"], "left")
         .fillna({"review_count": 0})
     )
     seen, ahead = split_at(series, first_day)
-    weight = _recency(F.col("half_life"))
+    seen = seen.withColumn("weight", F.sum("review_count").over(so_far(["state"])) * _recency(F.col("half_life")))
+    weight = F.col("weight")
     level = F.try_divide(F.sum(weight * F.col("review_count")), F.sum(weight * F.col("expected")))
     return balanced_join(ahead, seen.groupBy("state").agg(level.alias("level")), ["state"]).select(
         "state",

@@ -1,7 +1,7 @@
 """The themes of review texts, and how each business fares on each theme."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from starledger.functions.text import words
 from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join
 from starledger.plans.models.training import SEED
-from starledger.workspace import materialize_measured
+from starledger.workspace import materialize, materialize_measured
 
 THEMES = 8
 WORDS_PER_THEME = 8
-# Training takes this many steps over mini-batches that add up to the size of the corpus, or more if it is small.
-TRAINING_STEPS = 20
-MIN_BATCH_REVIEWS = 1_000
-MAX_VOCABULARY = 20_000
+# Each pass runs over all reviews, however many there are.
+TRAINING_PASSES = 20
+# Subject words are hashed into this many features, so the model's size does not grow with the vocabulary.
+WORD_FEATURES = 2**16
+# Small, or the features that no word uses would outweigh the words of a small corpus.
+FEATURE_PRIOR = 0.001
 MIN_WORD_LETTERS = 3
 MIN_WORD_REVIEWS = 5
 # A word in more than this share of the reviews is filler.
@@ -29,33 +31,53 @@ MAX_WORD_LEANING = 0.15
 TRACE_SHARE = 0.25
 
 
-def _subject_words(documents: DataFrame, reviews: int, mean_stars: float) -> list[str]:
-    """The most common words that say what a review is about, chosen from the data for any language."""
+def _subject_words(documents: DataFrame, reviews: int, mean_stars: float) -> DataFrame:
+    """Every `word` that says what a review is about, with its `reviews`, chosen from the data for any language."""
     # Allow for chance, or the few reviews of a rarer word would make it look like a verdict.
     leaning = F.abs(F.col("stars") - mean_stars) - 1 / F.sqrt("reviews")
-    chosen = (
+    return (
         documents.select("stars", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("reviews"), F.avg("stars").alias("stars"))
         .where(F.col("reviews").between(MIN_WORD_REVIEWS, MAX_WORD_SHARE * reviews))
         .where((F.length("word") >= MIN_WORD_LETTERS) & (leaning <= MAX_WORD_LEANING))
-        .orderBy(F.desc("reviews"), "word")
+        .drop("stars")
+    )
+
+
+def _word_counts(documents: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each review with the hashed counts of its subject words as `features`."""
+    review = ["review", "business_id", "stars"]
+    codes = subjects.select("word", F.xxhash64("word").alias("code"))
+    coded = balanced_join(documents.select(*review, F.explode_outer("words").alias("word")), codes, ["word"], "left")
+    listed = coded.groupBy(*review).agg(F.collect_list("code").alias("codes"))
+    return HashingTF(inputCol="codes", outputCol="features", numFeatures=WORD_FEATURES).transform(listed).drop("codes")
+
+
+def _theme_names(model: LDAModel, subjects: DataFrame) -> DataFrame:
+    """Each `topic`'s `top_words`: the commonest subject word of each of its leading features."""
+    # `hash` is the function that `HashingTF` applies to a long integer.
+    placed = subjects.withColumn("feature", F.pmod(F.hash(F.xxhash64("word")), F.lit(WORD_FEATURES)))
+    leading = model.describeTopics(WORDS_PER_THEME).selectExpr("topic", "posexplode(termIndices) AS (place, feature)")
+    return (
+        balanced_join(placed, leading, ["feature"])
+        .groupBy("topic", "place")
+        .agg(F.max_by("word", F.struct("reviews", "word")).alias("word"))
+        .groupBy("topic")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ").alias("top_words"))
     )
-    return [row.word for row in chosen.take(MAX_VOCABULARY)]
 
 
-def _with_themes(documents: DataFrame, reviews: int, vocabulary: list[str], themes: int) -> tuple[DataFrame, list[str]]:
-    """Append each review's `mix` of themes, all zero without subject words, and give each theme's leading words."""
-    if not vocabulary:
-        return documents.withColumn("mix", F.lit([0.0])), [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted = counter.transform(documents)
-    batch_share = max(1 / TRAINING_STEPS, min(1.0, MIN_BATCH_REVIEWS / reviews))
-    learner = LDA(k=themes, seed=SEED, maxIter=TRAINING_STEPS, subsamplingRate=batch_share, learningOffset=1.0)
-    model = learner.fit(counted)
-    described = model.describeTopics(WORDS_PER_THEME).orderBy("topic").collect()
-    names = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
-    return model.transform(counted).withColumn("mix", vector_to_array("topicDistribution")), names
+def _with_themes(documents: DataFrame, subjects: DataFrame, themes: int) -> tuple[DataFrame, DataFrame]:
+    """Append each review's `mix` of themes, all zero without subject words, and name the themes."""
+    if subjects.isEmpty():
+        return documents.withColumn("mix", F.lit([0.0])), subjects.selectExpr("0 AS topic", "word AS top_words")
+    counted = materialize(_word_counts(documents, subjects))
+    # Without a learning offset, the first pass replaces the random start altogether.
+    schedule = {"maxIter": TRAINING_PASSES, "subsamplingRate": 1.0, "learningOffset": 1e-9}
+    model = LDA(k=themes, seed=SEED, topicConcentration=FEATURE_PRIOR, **schedule).fit(counted)
+    mixed = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+    return mixed, _theme_names(model, subjects)
 
 
 def _theme_weights(mixed: DataFrame) -> DataFrame:
@@ -80,11 +102,10 @@ def review_topics(reviews: DataFrame, businesses: DataFrame, themes: int = THEME
     that name no subject are counted under a null `topic`.
     """
     rated = having_values(reviews, "business_id", "text").where(on_scale())
-    documents, corpus = materialize_measured(
-        rated.select("business_id", "stars", words("text").alias("words")), reviews="count(*)", stars="avg(stars)"
-    )
-    vocabulary = _subject_words(documents, corpus.reviews, corpus.stars)
-    mixed, names = _with_themes(documents, corpus.reviews, vocabulary, themes)
+    numbered = rated.withColumn("review", F.monotonically_increasing_id())
+    worded = numbered.select("review", "business_id", "stars", words("text").alias("words"))
+    documents, corpus = materialize_measured(worded, reviews="count(*)", stars="avg(stars)")
+    mixed, names = _with_themes(documents, materialize(_subject_words(documents, corpus.reviews, corpus.stars)), themes)
     weight = F.col("weight")
     totals = (
         _theme_weights(mixed)
@@ -102,11 +123,12 @@ def review_topics(reviews: DataFrame, businesses: DataFrame, themes: int = THEME
 
     stars_avg = F.try_divide("stars", "review_weight")
     business_names = businesses.groupBy("business_id").agg(F.min("name").alias("business_name"))
-    return balanced_join(totals, business_names, ["business_id"], "left").select(
+    named = balanced_join(totals, names, ["topic"], "left")
+    return balanced_join(named, business_names, ["business_id"], "left").select(
         "business_id",
         "business_name",
         "topic",
-        F.get(F.lit(names), "topic").alias("top_words"),
+        "top_words",
         "review_weight",
         F.try_divide("good", over_all_themes("good")).alias("good_share"),
         F.try_divide("bad", over_all_themes("bad")).alias("bad_share"),

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from starledger.workspace import new_folder
 
 FIRST_SCORED_DAY = date(2024, 1, 1)
-MAX_TRAINING_STEPS = 12
+TRAINING_TOLERANCE = 1e-4
+# A fit that has not converged by then is an error, never a result.
+MAX_TRAINING_STEPS = 1_000
 SEED = 7
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -37,16 +39,23 @@ def fit_classifier(examples: DataFrame, outcome: Column, penalty: float, sparsit
     """Learn a yes-or-no outcome from `features`; the returned function appends its `probability`.
 
     `sparsity` is the share of the penalty that drives weights to exactly zero. Without any example
-    both outcomes are equally likely.
+    both outcomes are equally likely. Training goes on until the loss stops falling.
     """
     if examples.isEmpty():
         return lambda rows: rows.withColumn("probability", F.lit(0.5))
     learner = LogisticRegression(
-        family="binomial", regParam=penalty, elasticNetParam=sparsity, maxIter=MAX_TRAINING_STEPS, tol=1e-4
+        family="binomial",
+        regParam=penalty,
+        elasticNetParam=sparsity,
+        maxIter=MAX_TRAINING_STEPS,
+        tol=TRAINING_TOLERANCE,
     )
+    fitted = learner.fit(examples.select("features", outcome.cast("double").alias("label")))
+    if fitted.summary.totalIterations >= MAX_TRAINING_STEPS:
+        raise ArithmeticError(f"The classifier did not converge in {MAX_TRAINING_STEPS} steps")
     # A freshly fitted model drags its training session into every scoring task; a stored one does not.
     path = new_folder(examples.sparkSession, "model")
-    learner.fit(examples.select("features", outcome.cast("double").alias("label"))).save(path)
+    fitted.save(path)
     model = LogisticRegressionModel.load(path)
 
     def score(rows: DataFrame) -> DataFrame:

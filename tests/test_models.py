@@ -21,6 +21,7 @@ from starledger.plans.models import (
     recommendations,
     review_scores,
     topics,
+    training,
 )
 from starledger.plans.models.training import FIRST_SCORED_DAY, feature_vector, fit_classifier
 from starledger.sources.tables import read_distinct, read_slim, read_table
@@ -148,6 +149,13 @@ def test_classifier_works_in_a_session_that_has_observed_metrics(spark):
     assert [row.probability > 0.5 for row in scored.orderBy("id").collect()] == [False] * 5 + [True] * 5
 
 
+def test_a_classifier_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_TRAINING_STEPS", 2)
+    examples = spark.range(10).select("id", feature_vector(F.col("id")))
+    with pytest.raises(ArithmeticError, match="converge"):
+        fit_classifier(examples, F.col("id") >= 5, penalty=0.01)
+
+
 def test_closure_model_finds_closed_businesses(spark, sample_dir):
     result = jobs.business_closure_model(spark, sample_dir).toPandas()
     assert area_under_roc(result.closed, result.closed_probability) >= 0.85
@@ -290,6 +298,23 @@ def test_forecast_of_a_busy_state_follows_a_recent_jump(spark):
     assert dict(rows_of(result.select("state", "forecast_reviews"))) == pytest.approx({"OH": 1000, "CA": 500}, rel=0.05)
 
 
+def test_forecast_learns_from_every_day_with_the_same_features_at_any_length(spark, monkeypatch):
+    fit, seen = forecast.GeneralizedLinearRegression.fit, []
+    monkeypatch.setattr(
+        forecast.GeneralizedLinearRegression, "fit", lambda self, rows: seen.append(rows) or fit(self, rows)
+    )
+    businesses = table(spark, "businesses", [dict(business_id="b", state="CA")])
+    for days in (20, 900):
+        written = [day(-days)] + [day(-1 - n % 14) for n in range(2_800)]
+        reviews = table(spark, "reviews", [dict(business_id="b", date=on) for on in written])
+        result = forecast.review_volume_forecast(reviews, businesses, day(0))
+        predicted = [row.forecast_reviews for row in result.collect()]
+        examples = seen[-1].orderBy("date").collect()
+        assert (len(examples), examples[0].label, len(examples[0].features)) == (days, 1, 12)
+        assert all(row.weight > 0 for row in examples)
+        assert predicted == pytest.approx([200] * 28, rel=0.25)
+
+
 def test_forecast_from_a_single_review_is_finite(spark):
     result = forecast.review_volume_forecast(
         table(spark, "reviews", [dict(business_id="b", date=day(0)), dict(business_id="new", date=day(1)), {}]),
@@ -325,6 +350,20 @@ def test_topics_separate_subjects_and_show_which_one_drags_a_business_down(spark
             assert row.stars_lift < -1 and row.bad_share > 0.8 > 0.2 > row.good_share
 
 
+def test_topics_train_on_every_review_and_every_subject_word(spark, monkeypatch):
+    fit, seen = topics.LDA.fit, []
+    monkeypatch.setattr(topics.LDA, "fit", lambda self, rows: seen.append((self, rows)) or fit(self, rows))
+    monkeypatch.setattr(topics, "TRAINING_PASSES", 1)
+    # Each of 21,000 made-up words is the whole text of five reviews.
+    reviews = spark.range(105_000).selectExpr(
+        "'b' AS business_id", "4F AS stars", "'the' || translate(string(id DIV 5), '0123456789', 'abcdefghij') AS text"
+    )
+    result = topics.review_topics(reviews, table(spark, "businesses", []), themes=2).collect()
+    assert all(row.topic is not None and row.top_words for row in result)
+    ((learner, examples),) = seen
+    assert (learner.getSubsamplingRate(), examples.count()) == (1, 105_000)
+
+
 def test_topic_weights_account_for_every_rated_review(spark, filled_dir):
     weights = jobs.review_topics(spark, filled_dir).groupBy("business_id").agg(F.sum("review_weight").alias("reviews"))
     counts = """
