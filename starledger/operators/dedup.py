@@ -44,19 +44,24 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def drop_arriving_copies(stream: DataFrame, discard: Sequence[str] = ()) -> DataFrame:
-    """`drop_copies` for a stream: pass each row the first time it arrives, however late that is.
-
-    The state store remembers one digest per distinct row and never the row itself.
-    """
+def row_digest(rows: DataFrame) -> Column:
+    """A digest that is the same exactly for rows that are copies of each other."""
     fields = [
         # Adding zero turns -0.0 into 0.0, which it equals although it prints differently.
         (F.col(field.name) + 0.0).alias(field.name)
         if isinstance(field.dataType, FloatType | DoubleType)
         else F.col(field.name)
-        for field in stream.schema
+        for field in rows.schema
     ]
-    keyed = stream.withColumn("_row_digest", digest(F.to_json(F.struct(*fields)))).drop(*discard)
+    return digest(F.to_json(F.struct(*fields)))
+
+
+def drop_arriving_copies(stream: DataFrame, discard: Sequence[str] = ()) -> DataFrame:
+    """`drop_copies` for a stream: pass each row the first time it arrives, however late that is.
+
+    The state store remembers one digest per distinct row and never the row itself.
+    """
+    keyed = stream.withColumn("_row_digest", row_digest(stream)).drop(*discard)
     return first_arrivals(keyed, "_row_digest").drop("_row_digest")
 
 

@@ -38,7 +38,7 @@ def newer_records(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 def merge_records(target: KeyedTable, updates: DataFrame) -> None:
     """Replace or insert whole rows, in one step that either happens or does not."""
     (key,) = target.keys
-    target.upsert(newer_records(target.read(), updates, key))
+    target.upsert(newer_records(target.read(among=updates.select(key).distinct()), updates, key))
 
 
 def merge_by_month(target: KeyedTable, updates: DataFrame) -> None:

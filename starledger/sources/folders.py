@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark reaches, be it local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,20 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place of whatever file `path` held."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that is not yet taken."""
     file_system, location = _locate(spark, source)

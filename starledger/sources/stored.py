@@ -1,24 +1,36 @@
 """Parquet tables that grow or change in numbered steps and survive a stop at any moment.
 
-A step is a folder, and it counts only once its marker file is written. Writing a step again
-replaces it, which is what makes a replayed merge or stream batch harmless. One writer at a time
-may work on a table.
+A step counts only once its marker file is written, and writing a step again does no harm, which is
+what makes a replayed merge or stream batch safe. One writer at a time may work on a table.
 """
 
-from collections.abc import Sequence
-from typing import Self
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from starledger.operators.columns import keep_columns
 from starledger.operators.dedup import latest_per_key
 from starledger.operators.joins import balanced_join
+from starledger.session import shuffle_partitions
 from starledger.sources import folders
 
 COMPACT_AFTER_CHANGES = 20
 _MARKER = "_COMMITTED"
+_BUCKET = "key_bucket"
+
+
+def _read_folders(spark: SparkSession, path: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some `step=<number>` folders under `path`, or of folders within those, with their `step`."""
+    schema = StructType([*schema, StructField("step", LongType())])
+    if not parts:
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{part}" for part in parts])
+    return keep_columns(rows, *schema.names)
 
 
 class AppendTable:
@@ -27,77 +39,70 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark, self.path, self.schema = spark, path, schema
 
-    def steps(self) -> list[int]:
-        """The numbers of the finished steps, in order."""
-        markers = folders.glob(self.spark, f"{self.path}/step=*/{_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("step=")) for marker in markers)
-
     def write(self, rows: DataFrame, step: int) -> None:
         """Store the rows of one step."""
         keep_columns(rows, *self.schema.names).write.mode("overwrite").parquet(f"{self.path}/step={step}")
         folders.write_marker(self.spark, f"{self.path}/step={step}/{_MARKER}")
 
-    def read_steps(self, steps: Sequence[int]) -> DataFrame:
-        """The rows of some steps, each with its `step` number."""
-        schema = StructType([*self.schema, StructField("step", LongType())])
-        if not steps:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/step={step}" for step in steps])
-
     def read(self) -> DataFrame:
         """All rows."""
-        return self.read_steps(self.steps()).drop("step")
+        finished = [marker.split("/")[-2] for marker in folders.glob(self.spark, f"{self.path}/step=*/{_MARKER}")]
+        return _read_folders(self.spark, self.path, finished, self.schema).drop("step")
+
+
+class _Bucket(NamedTuple):
+    """The steps that hold a bucket's rows: at most one snapshot, and the changes since."""
+
+    snapshots: list[int]
+    changes: list[int]
 
 
 class KeyedTable:
     """A table that is kept current by key, at the cost of the change and not of the table.
 
-    It consists of a whole snapshot and the changes made since. A change replaces or removes all
-    earlier rows of its key, and null keys equal each other. Every so often the changes are folded
-    into a new snapshot. Earlier steps are never deleted, so that running readers keep their files.
+    A change replaces or removes all earlier rows of its key, and null keys equal each other. Rows are
+    divided into `buckets` by a hash of `bucket_by`, which are some of the keys or by default all; the
+    number defaults to the session's shuffle width and is fixed by the first write. Each bucket consists
+    of a snapshot and the changes since, which are folded together when that bucket has had many.
+
+    Steps are consecutive, and each records which folders are in force, so the table's history is never
+    listed. Earlier steps are never deleted, so that running readers keep their files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self.schema, self.keys = schema, list(keys)
-        change_schema = StructType([*schema, StructField("_live", BooleanType())])
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", change_schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+    ) -> None:
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self._bucket_by, self._first_buckets = list(bucket_by or keys), buckets or shuffle_partitions(spark)
+        self._schemas = {"snapshots": schema, "changes": StructType([*schema, StructField("_live", BooleanType())])}
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> Self:
+    def like(cls, rows: DataFrame, path: str, keys: Sequence[str], **layout: Sequence[str] | int) -> Self:
         """The table at `path` that has the columns of `rows`."""
-        return cls(rows.sparkSession, path, rows.schema, keys)
+        return cls(rows.sparkSession, path, rows.schema, keys, **layout)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood `before` a step.
 
-        `among` has some of the key columns, and narrows the read to the rows that match it before
-        any change is applied.
+        `among` has the `bucket_by` columns and perhaps other keys. Only the rows that match it are
+        returned, and only their buckets are read.
         """
-
-        def read_steps(part: AppendTable, steps: list[int]) -> DataFrame:
-            rows = part.read_steps(steps)
-            if among is None:
-                return rows
-            return keep_columns(balanced_join(rows, among, among.columns, "left_semi", nulls_match=True), *rows.columns)
-
-        base, later = self._steps_in_force(before)
-        snapshot = read_steps(self._snapshots, base).drop("step")
-        if not later:
-            return snapshot
-        changes = read_steps(self._changes, later)
-        newest = latest_per_key(changes, self.keys, ["step"]) if len(later) > 1 else changes
-        current = newest.where("_live").drop("_live", "step")
-        if not base:
-            return current
-        untouched = balanced_join(snapshot, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
-        return current.unionByName(untouched)
+        layout = self._layout(self._last_step() if before is None else before - 1)
+        if among is None or not any(map(any, layout)):
+            return self._read_buckets(layout, range(len(layout)))
+        touched = among.select(self._bucket(layout)).distinct().collect()
+        return self._read_buckets(layout, [number for (number,) in touched], among)
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the starting rows as step 0, unless the table has been started already."""
-        if not self._snapshots.steps():
-            self._snapshots.write(rows, 0)
+        if not self._is_finished(0) and not self._is_finished(1):
+            self.overwrite(rows, 0)
 
     def upsert(self, rows: DataFrame, step: int | None = None) -> None:
         """Make each row, of which there is one per key, the only row of its key."""
@@ -110,24 +115,82 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame, step: int) -> None:
         """Store the whole table anew, which suits tables that are small by nature."""
-        self._snapshots.write(rows, step)
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading the table is a plain scan again."""
-        _, later = self._steps_in_force()
-        if later:
-            self._snapshots.write(self.read(), later[-1])
-
-    def _steps_in_force(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        snapshots, changes = (
-            [step for step in part.steps() if before is None or step < before]
-            for part in (self._snapshots, self._changes)
-        )
-        return snapshots[-1:], [step for step in changes if not snapshots or step > snapshots[-1]]
+        if not self._is_replay(rows, step):
+            layout = self._layout(step - 1)
+            filled = self._write("snapshots", rows, step, layout)
+            self._finish(step, [_Bucket([step] if number in filled else [], []) for number in range(len(layout))])
 
     def _record(self, changes: DataFrame, step: int | None) -> None:
-        base, later = self._steps_in_force()
-        self._changes.write(changes, max(base + later, default=0) + 1 if step is None else step)
-        if len(later) + 1 >= COMPACT_AFTER_CHANGES:
-            self.compact()
+        step = self._last_step() + 1 if step is None else step
+        if self._is_replay(changes, step):
+            return
+        layout = self._layout(step - 1)
+        for number in self._write("changes", changes, step, layout):
+            layout[number].changes.append(step)
+        if due := [number for number, bucket in enumerate(layout) if len(bucket.changes) >= COMPACT_AFTER_CHANGES]:
+            filled = self._write("snapshots", self._read_buckets(layout, due), step, layout)
+            for number in due:
+                layout[number] = _Bucket([step] if number in filled else [], [])
+        self._finish(step, layout)
+
+    def _is_replay(self, rows: DataFrame, step: int) -> bool:
+        """Whether the step is finished already. Its rows are then only computed, which a stream's state depends on."""
+        if finished := self._is_finished(step):
+            rows.write.format("noop").mode("overwrite").save()
+        return finished
+
+    def _bucket(self, layout: list[_Bucket]) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(len(layout)))
+
+    def _write(self, kind: str, rows: DataFrame, step: int, layout: list[_Bucket]) -> set[int]:
+        """Store rows by bucket, and tell which buckets got any."""
+        folder = f"{self.path}/{kind}/step={step}"
+        bucketed = keep_columns(rows, *self._schemas[kind].names).withColumn(_BUCKET, self._bucket(layout))
+        writer = bucketed.hint("rebalance", _BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(folder, partitionBy=_BUCKET)
+        return {int(part.rpartition("=")[2]) for part in folders.glob(self.spark, f"{folder}/{_BUCKET}=*")}
+
+    def _read_buckets(self, layout: list[_Bucket], numbers: Iterable[int], among: DataFrame | None = None) -> DataFrame:
+        chosen = {number: layout[number] for number in numbers}
+
+        def rows_of(kind: str) -> DataFrame:
+            parts = [f"step={step}/{_BUCKET}={number}" for number in chosen for step in getattr(chosen[number], kind)]
+            rows = _read_folders(self.spark, f"{self.path}/{kind}", parts, self._schemas[kind])
+            if among is None:
+                return rows
+            return keep_columns(balanced_join(rows, among, among.columns, "left_semi", nulls_match=True), *rows.columns)
+
+        most_changes = max((len(bucket.changes) for bucket in chosen.values()), default=0)
+        if not most_changes:
+            return rows_of("snapshots").drop("step")
+        changes = rows_of("changes")
+        newest = latest_per_key(changes, self.keys, ["step"]) if most_changes > 1 else changes
+        current = newest.where("_live").drop("_live", "step")
+        if not any(bucket.snapshots for bucket in chosen.values()):
+            return current
+        snapshot = rows_of("snapshots").drop("step")
+        untouched = balanced_join(snapshot, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
+        return current.unionByName(untouched)
+
+    def _version_file(self, step: int, name: str) -> str:
+        return f"{self.path}/versions/step={step}/{name}"
+
+    def _is_finished(self, step: int) -> bool:
+        return folders.exists(self.spark, self._version_file(step, _MARKER))
+
+    def _last_step(self) -> int:
+        """The newest finished step, or 0, found by bisection."""
+        beyond = 1
+        while self._is_finished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda step: not self._is_finished(step)) - 1
+
+    def _layout(self, step: int) -> list[_Bucket]:
+        if step <= 0 and not self._is_finished(step):
+            return [_Bucket([], []) for _ in range(self._first_buckets)]
+        stored = json.loads(folders.read_text(self.spark, self._version_file(step, "buckets.json")))
+        return [_Bucket(*bucket) for bucket in stored]
+
+    def _finish(self, step: int, layout: list[_Bucket]) -> None:
+        folders.write_text(self.spark, self._version_file(step, "buckets.json"), json.dumps(layout))
+        folders.write_marker(self.spark, self._version_file(step, _MARKER))

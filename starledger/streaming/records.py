@@ -1,20 +1,21 @@
 """Jobs that append arriving records to tables: loaded, enriched, paired or routed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.json_text import declared_days, parse_object
 from starledger.functions.text import is_blank
-from starledger.operators.dedup import drop_arriving_copies, first_arrivals
+from starledger.operators.dedup import drop_arriving_copies, first_arrivals, row_digest
 from starledger.operators.filters import having_values
-from starledger.operators.unions import add_up, stack_labelled
+from starledger.operators.joins import TILE_ROWS, tiled_join
+from starledger.operators.unions import add_up, stack, stack_labelled
 from starledger.plans.ingest.triage import id_columns
 from starledger.plans.reports import enrichment
 from starledger.session import run_concurrently
 from starledger.sources.schemas import ENTITY_SCHEMAS, PAIR
-from starledger.sources.stored import AppendTable
+from starledger.sources.stored import AppendTable, KeyedTable
 from starledger.streaming.runner import StreamJob
-from starledger.workspace import cached
+from starledger.workspace import cached, materialize
 
 TIP_WITHIN_DAYS = 7
 LATE_AFTER_DAYS = 7
@@ -81,30 +82,57 @@ def reviews_with_business(reviews: DataFrame, businesses: DataFrame, folder: str
     return StreamJob(arriving, folder, store, table.read)
 
 
-def review_tip_pairs(reviews: DataFrame, tips: DataFrame, folder: str, within_days: int = TIP_WITHIN_DAYS) -> StreamJob:
+def _new_pairs(rows: DataFrame, within_days: int, tile_rows: int) -> DataFrame:
+    """The pairs among reviews and tips of which at least one `is_new`."""
+    reviews = rows.where("feed = 'review'").selectExpr(
+        *PAIR,
+        f"explode(sequence(stretch, floor((unix_date(date) + {within_days:d}) / {within_days + 1:d}))) AS stretch",
+        "explode(if(is_new, array(true, false), array(true))) AS tip_is_new",
+        "digest AS review_digest",
+        "review_id",
+        "stars",
+        "date AS review_date",
+    )
+    tips = rows.where("feed = 'tip'").selectExpr(
+        *PAIR, "stretch", "is_new AS tip_is_new", "digest", "date AS tip_date", "compliment_count"
+    )
+    near_in_time = tiled_join(reviews, tips, [*PAIR, "stretch", "tip_is_new"], tile_rows)
+    return near_in_time.where(F.datediff("tip_date", "review_date").between(0, within_days))
+
+
+def review_tip_pairs(
+    reviews: DataFrame, tips: DataFrame, folder: str, within_days: int = TIP_WITHIN_DAYS, tile_rows: int = TILE_ROWS
+) -> StreamJob:
     """Append each review paired with the tips that its author left for the business in the days after.
 
-    The two streams also meet on a stretch of days, so a pair's long history is spread over many
-    tasks and an arrival is compared only with rows of about its own date.
+    A stream's own join would keep a user, business and week in one task. The distinct rows are
+    therefore stored in a table, split by stretches of days. A batch reads only the stretches around its
+    own dates, and a key with many matches is joined in tiles.
     """
 
-    def stretch(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (within_days + 1))
+    def dated(feed: DataFrame, *shown: str) -> DataFrame:
+        stretch = F.floor(F.unix_date("date") / (within_days + 1)).alias("stretch")
+        digest = row_digest(feed).alias("digest")
+        return having_values(feed, *PAIR, "date").select(*PAIR, "date", stretch, digest, *shown)
 
-    day = F.col("date")
-    earlier = drop_arriving_copies(having_values(reviews, *PAIR, "date"), ["text"]).select(
-        *PAIR, stretch(day).alias("stretch"), "review_id", "stars", day.alias("review_date")
+    feeds = {"review": dated(reviews, "review_id", "stars"), "tip": dated(tips, "compliment_count")}
+    arriving = stack_labelled("feed", feeds)
+    seen = KeyedTable.like(arriving, f"{folder}/seen", ["stretch", "feed", "digest"], bucket_by=["stretch"])
+    shown = arriving.selectExpr(
+        *PAIR, "review_id", "stars", "date AS review_date", "date AS tip_date", "compliment_count"
     )
-    later = drop_arriving_copies(having_values(tips, *PAIR, "date"), ["text"]).select(
-        *PAIR,
-        F.explode(F.sequence(stretch(F.date_sub(day, within_days)), stretch(day))).alias("stretch"),
-        day.alias("tip_date"),
-        "compliment_count",
-    )
-    in_time = F.datediff("tip_date", "review_date").between(0, within_days)
-    pairs = earlier.join(later, [*PAIR, "stretch"]).where(in_time).drop("stretch")
-    table = AppendTable(reviews.sparkSession, f"{folder}/pairs", pairs.schema)
-    return StreamJob(pairs, folder, table.write, table.read)
+    pairs = AppendTable(reviews.sparkSession, f"{folder}/pairs", shown.schema)
+
+    def store(batch: DataFrame, step: int) -> None:
+        arrived = materialize(batch.distinct())
+        around = arrived.selectExpr(*PAIR, "explode(sequence(stretch - 1, stretch + 1)) AS stretch").distinct()
+        known = seen.read(before=step, among=around)
+        both = stack([arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
+        rows = materialize(both.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new")))
+        pairs.write(_new_pairs(rows, within_days, tile_rows), step)
+        seen.upsert(rows.where("is_new"), step)
+
+    return StreamJob(arriving, folder, store, pairs.read)
 
 
 def late_review_routing(updates: DataFrame, folder: str, late_after_days: int = LATE_AFTER_DAYS) -> StreamJob:

@@ -23,7 +23,8 @@ MIN_BUSY_REVIEWS = 5
 def daily_review_stats(reviews: DataFrame, businesses: DataFrame, folder: str) -> StreamJob:
     """The daily review report, stored with the sums behind it. A late review adds to those of its own day."""
     arriving = drop_arriving_copies(reviews, ["text"])
-    report = KeyedTable.like(with_daily_mean(daily_review_totals(arriving, businesses)), f"{folder}/days", ["date"])
+    days = with_daily_mean(daily_review_totals(arriving, businesses))
+    report = KeyedTable.like(days, f"{folder}/days", ["date"], buckets=1)
 
     def store(batch: DataFrame, step: int) -> None:
         totals = add_up([daily_review_totals(batch, businesses), report.read(before=step)], report.keys)
@@ -48,7 +49,8 @@ def running_review_stats(reviews: DataFrame, folder: str) -> StreamJob:
     values of its day and of the pair's later days are worked out again, and no others are written.
     """
     arriving = drop_arriving_copies(having_values(reviews, "stars", "review_id"), ["text"])
-    table = KeyedTable.like(_with_running_values(_day_totals(arriving)), f"{folder}/days", [*PAIR, "date"])
+    running = _with_running_values(_day_totals(arriving))
+    table = KeyedTable.like(running, f"{folder}/days", [*PAIR, "date"], bucket_by=PAIR)
 
     def store(batch: DataFrame, step: int) -> None:
         with cached(_day_totals(batch)) as news:
@@ -104,7 +106,7 @@ def label_counts_by_state(
     def count(rows: DataFrame) -> DataFrame:
         return label_counts(rows, "state", bad_below=bad_below)
 
-    counts = KeyedTable.like(count(starting_rows), f"{folder}/counts", ["state", "bad_or_good"])
+    counts = KeyedTable.like(count(starting_rows), f"{folder}/counts", ["state", "bad_or_good"], buckets=1)
     counts.initialise(count(listings.read()))
 
     def store(batch: DataFrame, step: int) -> None:

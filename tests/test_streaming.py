@@ -1,8 +1,10 @@
 """Streaming jobs under late arrivals, far-apart copies and failures in the middle of a batch."""
 
 import time
+from dataclasses import replace
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -104,6 +106,26 @@ def test_a_tip_pairs_with_a_review_whichever_arrives_first(spark, tmp_path):
     assert_rows(job.result().select("review_date", "tip_date"), expected)
 
 
+def test_the_pairs_of_a_hot_key_are_spread_over_tasks_and_survive_a_replay(spark, tmp_path):
+    def rows(numbers):
+        return [{**visit(0, text=str(n)), "user_id": "u" if n % 3 == 0 else f"u{n}"} for n in numbers]
+
+    reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
+    job = records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job"), tile_rows=10)
+    for numbers in (range(300), range(150, 600)):
+        reviews.deliver(*[{**row, "review_id": row["text"]} for row in rows(numbers)])
+        tips.deliver(*[{**row, "compliment_count": int(row["text"])} for row in rows(numbers)])
+        if numbers.start:
+            with pytest.raises(StreamingQueryException, match="division by zero"):
+                replace(job, store=lambda batch, step: job.store(batch, step) or 1 / 0).catch_up()
+        job.catch_up()
+
+    expected = [(str(a), b) for a in range(600) for b in range(600) if a == b or a % 3 == b % 3 == 0]
+    assert_rows(job.result().select("review_id", "compliment_count"), expected)
+    by_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/pairs/step=2/part-*")]
+    assert max(by_task) < 0.25 * sum(by_task)
+
+
 def test_an_older_record_that_arrives_late_does_not_undo_a_move(spark, tmp_path):
     updates = Inbox(spark, tmp_path, "business_updates")
     businesses = table(spark, "businesses", [dict(business_id="b", state="CA", stars=stars) for stars in (1, 5)])
