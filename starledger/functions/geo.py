@@ -46,9 +46,9 @@ def _cell_side(reach: float) -> float:
     return 2 * reach + 1
 
 
-def grid_cell(place: Column, reach: float) -> Column:
-    """The cube that holds a point, in a grid made for finding points a chord of `reach` apart."""
-    return F.struct(*[F.floor(place[axis] / _cell_side(reach)).alias(axis) for axis in _AXES])
+def grid_cell(place: Column, reach: float, divisions: Column | int = 1) -> Column:
+    """The cube that holds a point, in a grid for finding points a chord of `reach` apart or `divisions` times finer."""
+    return F.struct(*[F.floor(place[axis] / _cell_side(reach) * divisions).alias(axis) for axis in _AXES])
 
 
 def grid_cells_in_reach(place: Column, reach: float) -> Column:
@@ -59,3 +59,16 @@ def grid_cells_in_reach(place: Column, reach: float) -> Column:
         for steps in product((0, 1), repeat=len(_AXES))
     ]
     return F.array(*cells)
+
+
+def bounding_box(place: Column) -> Column:
+    """An aggregate: the `low` and `high` corners of the box around some points."""
+    low, high = (F.struct(*[extreme(place[axis]).alias(axis) for axis in _AXES]) for extreme in (F.min, F.max))
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def squared_chords_to_box(place: Column, box: Column) -> tuple[Column, Column]:
+    """The least and the greatest `squared_chord` from a point to any in a box."""
+    gaps = [(box["low"][axis] - place[axis], place[axis] - box["high"][axis]) for axis in _AXES]
+    least, greatest = [F.greatest(*gap, F.lit(0.0)) for gap in gaps], [F.least(*gap) for gap in gaps]
+    return sum(part * part for part in least), sum(part * part for part in greatest)

@@ -1,4 +1,9 @@
-"""Businesses of the same category within a short walk of each other."""
+"""Businesses of the same category within a short walk of each other.
+
+The sites of a grid cell are gathered into blocks, more finely where they are dense. A block that lies
+wholly within reach is added by its count. Only blocks on the rim of the reach, and those that may hold
+the nearest competitor, are opened and compared site by site.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +42,12 @@ def _pooled_sites(businesses: DataFrame) -> DataFrame:
     )
 
 
-def _competing_sites(sites: DataFrame, reach: float) -> DataFrame:
-    """Each pool's sites beside every competing site, its own included, found through a grid."""
+def _offers(sites: DataFrame, reach: float) -> DataFrame:
+    """Each pool's sites once per category, with their grid `cell` and their `block` within it.
+
+    Sites that share several categories count under the first of them only, so a block holds sites with
+    the same `earlier` categories. A scattered pool must be counted once, and so gets blocks of its own.
+    """
     offers = (
         sites.groupBy("pool", "scattered", "latitude", "longitude", "categories")
         .agg(F.count("*").alias("members"))
@@ -49,38 +58,92 @@ def _competing_sites(sites: DataFrame, reach: float) -> DataFrame:
             "scattered",
             "members",
             geo.point(F.col("latitude"), F.col("longitude")).alias("point"),
-            F.slice("categories", 1, F.col("position")).alias("earlier_categories"),
+            F.slice("categories", 1, F.col("position")).alias("earlier"),
+            F.when(F.col("scattered"), F.struct("pool", "latitude", "longitude", "categories")).alias("apart"),
         )
+        .withColumn("cell", geo.grid_cell(F.col("point"), reach))
+    )
+    # The cube root balances the number of blocks against the sites in those that have to be opened.
+    kind = ["category", "earlier", "cell"]
+    fineness = offers.groupBy(*kind).agg(F.ceil(F.cbrt(3 * F.count("*"))).alias("divisions"))
+    fine_cell = geo.grid_cell(F.col("point"), reach, F.col("divisions")).alias("fine_cell")
+    block = digest(F.to_json(F.struct(*kind, fine_cell, "apart")))
+    return balanced_join(offers, fineness, kind).withColumn("block", block).drop("divisions", "apart")
+
+
+def _blocks(offers: DataFrame) -> DataFrame:
+    """Each block's `box`, its numbers of `sites` and members, and its pool if it has just one site."""
+    rivals = offers.withColumnsRenamed({"earlier": "rival_earlier", "block": "rival_block"})
+    return rivals.groupBy("category", "cell", "rival_earlier", "rival_block").agg(
+        geo.bounding_box(F.col("point")).alias("box"),
+        F.count("*").alias("sites"),
+        F.sum("members").alias("block_members"),
+        F.when(F.count("*") == 1, F.min("pool")).alias("block_pool"),
+        F.bool_or("scattered").alias("block_scattered"),
     )
-    seekers = offers.withColumn("cell", F.explode(geo.grid_cells_in_reach(F.col("point"), reach)))
-    rivals = offers.withColumn("cell", geo.grid_cell(F.col("point"), reach)).withColumnsRenamed(
-        {name: f"rival_{name}" for name in offers.columns if name != "category"}
+
+
+def _blocks_in_reach(offers: DataFrame, blocks: DataFrame, reach: float) -> DataFrame:
+    """Each offer's meetings with the blocks that may hold competitors.
+
+    A block that is wholly within reach gives its `others` and a bound on the `nearest`. One that is not,
+    or that comes closer than the far corner of the offer's own block, is noted `to_open`.
+    """
+    near, far = geo.squared_chords_to_box(F.col("point"), F.col("box"))
+    own_blocks = blocks.where("sites > 1").selectExpr("rival_block AS block", "box")
+    own_far = F.when(F.isnotnull("box"), far)
+    seekers = balanced_join(offers, own_blocks, ["block"], "left").withColumn("own_far", own_far)
+    searched = seekers.drop("box").withColumn("cell", F.explode(geo.grid_cells_in_reach(F.col("point"), reach)))
+    others = F.expr("block_members - int(block = rival_block OR pool <=> block_pool)")
+    worth_opening = "sites > 1 AND (NOT whole OR own_far IS NULL OR near <= own_far)"
+    return (
+        tiled_join(searched, blocks, ["category", "cell"])
+        .withColumns({"near": near, "far": far, "others": others})
+        .where((F.col("near") <= reach * reach) & F.expr("others > 0 AND NOT arrays_overlap(earlier, rival_earlier)"))
+        .withColumn("whole", (F.col("far") <= reach * reach) & F.expr("sites = 1 OR NOT scattered"))
+        .selectExpr(
+            "pool",
+            "if(scattered OR block_scattered, block_pool, NULL) AS met_again",
+            f"if({worth_opening}, struct(rival_block, scattered, point, whole, near), NULL) AS to_open",
+            "if(whole, others, 0) AS others",
+            "if(whole, far, NULL) AS nearest",
+        )
     )
+
+
+def _tally(meetings: DataFrame, *details: str) -> DataFrame:
+    """The `others` and the `nearest` that each pool meets, counting a rival pool that is `met_again` once.
+
+    Only scattered pools can meet twice. All other meetings are added up without being shuffled.
+    """
+    others = F.nvl2("met_again", F.max("others"), F.sum("others")).alias("others")
+    return meetings.groupBy("pool", "met_again", *details).agg(others, F.min("nearest").alias("nearest"))
+
+
+def _sites_in_opened_blocks(offers: DataFrame, by_block: DataFrame, reach: float) -> DataFrame:
+    """The meetings with the sites of the blocks that are not whole or may beat a pool's nearest so far."""
+    so_far = by_block.groupBy("pool").agg(F.min("nearest").alias("so_far"))
+    noted = having_values(by_block, "to_open").select("pool", "to_open.*")
+    opened = balanced_join(noted, so_far, ["pool"]).where("NOT whole OR near < so_far").drop("near", "so_far")
+    rivals = offers.selectExpr("block AS rival_block", "pool AS rival_pool", "point AS rival_point", "members")
     return (
-        tiled_join(seekers, rivals, ["category", "cell"])
-        .withColumn("squared_chord", geo.squared_chord(F.col("point"), F.col("rival_point")))
-        .where(F.col("squared_chord") <= reach * reach)
-        # Sites that share several categories count under the first of them only.
-        .where(~F.arrays_overlap("earlier_categories", "rival_earlier_categories"))
+        tiled_join(opened, rivals, ["rival_block"])
+        .withColumn("nearest", geo.squared_chord(F.col("point"), F.col("rival_point")))
+        .withColumn("others", F.expr("members - int(pool = rival_pool)"))
+        .where((F.col("nearest") <= reach * reach) & (F.col("others") > 0))
+        .selectExpr("pool", "if(scattered, rival_pool, NULL) AS met_again", "if(whole, 0, others) AS others", "nearest")
     )
 
 
 def nearby_competitors(businesses: DataFrame, metres: float = SHORT_WALK_METRES) -> DataFrame:
     """For each located business, how many others share a category within `metres`, and the nearest."""
-    sites = materialize(_pooled_sites(businesses))
-    others = F.col("rival_members") - (F.col("pool") == F.col("rival_pool")).cast("int")
-    # Only scattered pools can meet twice. All other meetings are added up without being shuffled.
-    met_again = F.when(F.col("scattered") | F.col("rival_scattered"), F.col("rival_pool")).alias("met_again")
-    per_pool = (
-        _competing_sites(sites, geo.chord_of_arc(metres))
-        .where(others > 0)
-        .groupBy("pool", met_again)
-        .agg(F.sum(others).alias("all"), F.max(others).alias("once"), F.min("squared_chord").alias("nearest"))
-        .groupBy("pool")
-        .agg(F.sum(F.nvl2("met_again", "once", "all")).alias("competitors"), F.min("nearest").alias("nearest"))
-    )
+    sites, reach = materialize(_pooled_sites(businesses)), geo.chord_of_arc(metres)
+    offers = materialize(_offers(sites, reach))
+    by_block = materialize(_tally(_blocks_in_reach(offers, materialize(_blocks(offers)), reach), "to_open"))
+    meetings = by_block.drop("to_open").union(_sites_in_opened_blocks(offers, by_block, reach))
+    per_pool = _tally(meetings).groupBy("pool").agg(F.sum("others").alias("others"), F.min("nearest").alias("nearest"))
     return balanced_join(sites.select("pool", "business_id").distinct(), per_pool, ["pool"], "left").select(
         "business_id",
-        F.coalesce("competitors", F.lit(0)).alias("competitors"),
+        F.coalesce("others", F.lit(0)).alias("competitors"),
         geo.arc_of_chord(F.sqrt("nearest")).alias("nearest_metres"),
     )

@@ -4,11 +4,12 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from starledger.plans.businesses import competitors, jobs, similarity
+from starledger.plans.businesses import competitors, jobs, listings, similarity
 from starledger.plans.businesses.sql import NEARBY_COMPETITORS
-from tests.support import assert_matches_sql, assert_rows, frame, table, write_data_folder
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql, table, write_data_folder
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3, 4])
@@ -59,6 +60,24 @@ def test_competitors_in_dense_spots_at_a_pole_the_date_line_and_the_equator(spar
     assert_matches_sql(jobs.nearby_competitors(spark, data_dir), data_dir, NEARBY_COMPETITORS)
 
 
+def test_crowded_blocks_with_mixed_categories_and_scattered_businesses(spark, tmp_path):
+    chance = random.Random(13)
+    businesses = [
+        dict(
+            business_id=f"b{chance.randrange(9_000)}",
+            latitude=34 + chance.gauss(0, 0.001),
+            longitude=-119 + chance.choice([0, 0.0027]) + chance.gauss(0, 0.0002),
+            categories=chance.choice(["A", "A", "B", "A,B", "B,C"]),
+        )
+        for _ in range(1_500)
+    ]
+    data_dir = write_data_folder(tmp_path, {"businesses": businesses})
+    expected = sorted(run_sql(data_dir, NEARBY_COMPETITORS).fetchall())
+    # A double resolves a nanometre at the Earth's radius, which shows in distances of under a metre.
+    found = sorted(map(tuple, jobs.nearby_competitors(spark, data_dir).collect()))
+    assert found == [(key, count, pytest.approx(metres, abs=1e-8)) for key, count, metres in expected]
+
+
 def test_businesses_at_one_coordinate_are_counted_without_being_paired(spark):
     crowd = spark.range(300_000).selectExpr(
         "string(id) AS business_id", "0F AS latitude", "0F AS longitude", "'Food' AS categories"
@@ -73,3 +92,36 @@ def test_the_walking_distance_is_a_parameter(spark, metres, expected):
     rows = [dict(business_id=key, latitude=north, longitude=0, categories="Food") for key, north in latitudes.items()]
     result = competitors.nearby_competitors(table(spark, "businesses", rows), metres)
     assert [row.competitors for row in result.orderBy("business_id").collect()] == expected
+
+
+def test_dense_distinct_sites_are_mostly_counted_without_being_compared(spark, monkeypatch):
+    tiled_join, joined = competitors.tiled_join, []
+    monkeypatch.setattr(competitors, "tiled_join", lambda *sides: joined.append(tiled_join(*sides)) or joined[-1])
+    places = np.random.default_rng(1).uniform(0, 0.003, (8_000, 2)).astype(np.float32)
+    rows = [(str(number), *place, "Food") for number, place in enumerate(places.tolist())]
+    sites = frame(spark, "business_id string, latitude float, longitude float, categories string", rows)
+    result = competitors.nearby_competitors(sites)
+
+    (north, east), expected = np.radians(places.astype(float)).T, []
+    for own in range(len(places)):
+        across = np.cos(north) * np.cos(north[own]) * np.sin((east - east[own]) / 2) ** 2
+        metres = np.delete(2 * 6_371_000 * np.arcsin(np.sqrt(np.sin((north - north[own]) / 2) ** 2 + across)), own)
+        expected.append(((metres <= 250).sum(), metres.min()))
+    found = [row[1:] for row in sorted(result.collect(), key=lambda row: int(row.business_id))]
+    assert np.allclose(found, expected, rtol=0, atol=1e-6)
+    assert sum(pairs.count() for pairs in joined) < 0.15 * len(places) ** 2
+
+
+def test_a_tail_spoils_a_listing_and_a_repeated_key_does_not(spark):
+    # Made-up listings, the first of them corrupted on purpose.
+    rows = [
+        dict(business_id="a", attributes='{"Pets":"yes"},"WiFi":"no"', hours='{"Monday":"8:0-9:0"},"x":1'),
+        dict(
+            business_id="b",
+            attributes='{"WiFi":"free","Menu":{"k":1,"k":2}}',
+            hours='{"Friday":"1","Friday":"8:0-9:0"}',
+        ),
+    ]
+    businesses = table(spark, "businesses", rows)
+    assert_rows(listings.attribute_ratings(businesses), [("WiFi", "free", 1, None)])
+    assert_rows(listings.weekly_opening_hours(businesses), [("a", None, None), ("b", 1, 60)])
