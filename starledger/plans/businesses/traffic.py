@@ -10,11 +10,16 @@ from starledger.operators.filters import having_values
 from starledger.operators.unions import stack
 
 
-def checkin_times(checkins: DataFrame) -> DataFrame:
-    """One row per business and distinct valid local `time` in its check-in lists."""
+def distinct_checkins(checkins: DataFrame) -> DataFrame:
+    """One row per `business_id`, null included, and distinct valid local `time` in its check-in lists."""
     entries = checkins.select("business_id", F.explode(list_entries("date")).alias("entry"))
     times = entries.select("business_id", local_time(F.col("entry")).alias("time"))
-    return having_values(times, "business_id", "time").distinct()
+    return having_values(times, "time").distinct()
+
+
+def checkin_times(checkins: DataFrame) -> DataFrame:
+    """The `distinct_checkins` that name a business."""
+    return distinct_checkins(having_values(checkins, "business_id"))
 
 
 def checkin_weekly_profile(checkins: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.plans.upkeep import merging, refresh, versions
+from starledger.plans.upkeep import merging, refresh, star_schema, versions
 from starledger.sources.tables import read_distinct, read_slim, read_table, replace_table
 from starledger.workspace import output_folder
 
@@ -35,3 +35,12 @@ def business_rating_history(spark: SparkSession, data_dir: str, output_dir: str
     """Store the history of each business's rating, label and open status with validity periods."""
     history = versions.business_rating_history(read_table(spark, data_dir, "business_updates"))
     return replace_table(history, f"{output_folder(spark, output_dir)}/business_rating_history")
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the source tables as a star schema with one row per business and user, and summarise it."""
+    businesses, users, checkins = (read_table(spark, data_dir, table) for table in ("businesses", "users", "checkins"))
+    reviews, tips = (read_distinct(spark, data_dir, table) for table in ("reviews", "tips"))
+    folder = f"{output_folder(spark, output_dir)}/star_schema"
+    tables = star_schema.publish_star_schema(businesses, users, reviews, tips, checkins, folder)
+    return star_schema.summarise_star_schema(tables)

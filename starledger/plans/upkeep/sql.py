@@ -43,3 +43,25 @@ SELECT business_id, (row_number() OVER by_start)::INTEGER AS version, delivered_
        CASE WHEN stars < 3 THEN 'bad' ELSE 'good' END AS bad_or_good
 FROM starts WINDOW by_start AS (PARTITION BY business_id ORDER BY delivered_on)
 """
+
+BUILD_STAR_SCHEMA = r"""
+WITH visits AS (
+    SELECT DISTINCT business_id, TRY_CAST(entry AS TIMESTAMP) AS time
+    FROM (SELECT business_id, trim(unnest(string_split(date, ',')), ' ') AS entry FROM checkins)
+    WHERE regexp_full_match(entry, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND year(time) > 0
+), facts AS (
+    SELECT 'review' AS fact, business_id, user_id, date FROM (SELECT DISTINCT * FROM reviews)
+    UNION ALL SELECT 'tip', business_id, user_id, date FROM (SELECT DISTINCT * FROM tips)
+    UNION ALL SELECT 'checkin', business_id, NULL, time::DATE FROM visits
+), places AS (
+    SELECT business_id AS known_business, state FROM businesses
+    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY review_count DESC NULLS LAST, state NULLS LAST) = 1
+)
+SELECT fact, state, year(date)::INTEGER AS activity_year, count(*) AS row_count,
+       count(DISTINCT known_business) AS business_count, count(DISTINCT known_user) AS user_count,
+       count(*) FILTER (known_business IS NULL) AS unknown_business_rows,
+       count(*) FILTER (known_user IS NULL AND fact <> 'checkin') AS unknown_user_rows
+FROM facts LEFT JOIN places ON business_id = known_business
+LEFT JOIN (SELECT DISTINCT user_id AS known_user FROM users) ON user_id = known_user
+GROUP BY fact, state, activity_year
+"""

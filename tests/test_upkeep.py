@@ -43,7 +43,7 @@ def test_a_step_without_its_marker_is_invisible_and_is_written_over(pairs, tmp_p
 
 def test_changes_are_folded_into_a_snapshot_and_can_still_be_replayed(pairs, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER_CHANGES", 3)
-    keyed = KeyedTable.like(pairs(), str(tmp_path), ["key"])
+    keyed = KeyedTable.like(pairs(), str(tmp_path), ["key"], buckets=1)
     for step in (1, 2, 3, 3):
         keyed.upsert(pairs(("latest", step), (f"own{step}", step)), step)
     assert all("/snapshots/step=3/" in file for file in keyed.read().inputFiles())
@@ -51,6 +51,26 @@ def test_changes_are_folded_into_a_snapshot_and_can_still_be_replayed(pairs, tmp
     assert_rows(keyed.read(before=3), [("latest", 2), ("own1", 1), ("own2", 2)])
 
 
+def test_one_key_costs_only_its_own_bucket_however_old_the_table_is(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER_CHANGES", 4)
+    glob, listed = folders.glob, []
+    monkeypatch.setattr(folders, "glob", lambda *pattern: listed.append(glob(*pattern)) or listed[-1])
+    others = [(f"key{number}", 0) for number in range(400)]
+    KeyedTable.like(pairs(), str(tmp_path), ["key"], buckets=20).initialise(pairs(*others))
+    keyed = KeyedTable.like(pairs(), str(tmp_path), ["key"], buckets=3)
+    for step in range(1, 10):
+        keyed.upsert(pairs(("busy", step)))
+
+    own = keyed.read(among=pairs(("busy", 0)).select("key"))
+    assert_rows(own, [("busy", 9)])
+    assert_rows(keyed.read(), [*others, ("busy", 9)])
+    (bucket,) = {folder.name for folder in tmp_path.glob("changes/*/key_bucket=*")}
+    read = {"/".join(file.split("/")[-4:-1]) for file in own.inputFiles()}
+    assert read == {f"snapshots/step=8/{bucket}", f"changes/step=9/{bucket}"}
+    assert [folder.name for folder in tmp_path.glob("snapshots/step=[1-9]/key_bucket=*")] == [bucket] * 2
+    assert list(map(len, listed)) == [20] + [1] * 11
+
+
 @pytest.mark.parametrize("job", [jobs.business_upsert, jobs.daily_stats_refresh, jobs.business_rating_history])
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
@@ -105,3 +125,15 @@ def test_every_distinct_review_is_either_valid_or_rejected(spark, awkward_dir, t
     )
     assert_rows(valid.select(*REVIEW_RULES).distinct(), [(False,) * 5])
     assert_matches_sql(valid.union(rejected).drop(*REVIEW_RULES), awkward_dir, "SELECT DISTINCT * FROM reviews")
+
+
+def test_every_reference_of_a_rebuilt_star_schema_matches_one_member(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        jobs.build_star_schema(spark, awkward_dir, str(tmp_path))
+    tables = {folder.name: spark.read.parquet(str(folder)) for folder in (tmp_path / "star_schema").iterdir()}
+    for fact, names in {"review": ["business", "user"], "tip": ["business", "user"], "checkin": ["business"]}.items():
+        for name in names:
+            facts = tables[f"fact_{fact}"]
+            assert facts.join(tables[f"dim_{name}"], f"{name}_key").count() == facts.count() > 0
+    members = tables["dim_business"].where("business_id IS NOT NULL").drop("business_key")
+    assert members.exceptAll(read_distinct(spark, awkward_dir, "businesses")).count() == 0
