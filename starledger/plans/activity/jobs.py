@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.plans.activity import authors, relationships, trends, wording
+from starledger.plans.activity import authors, relationships, trends, visitors, wording
 from starledger.sources.tables import read_distinct, read_slim, read_table
 
 
@@ -50,3 +50,11 @@ def elite_review_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_words_by_label(spark: SparkSession, data_dir: str, min_reviews: int = wording.MIN_WORD_REVIEWS) -> DataFrame:
     """Show which words mark bad reviews and which mark good ones."""
     return wording.review_words_by_label(read_distinct(spark, data_dir, "reviews"), min_reviews)
+
+
+def local_visitor_ratings(
+    spark: SparkSession, data_dir: str, min_businesses: int = visitors.MIN_HOME_BUSINESSES
+) -> DataFrame:
+    """Infer each user's home state from their activity and compare how locals and visitors rate each business."""
+    tips, businesses = (read_table(spark, data_dir, table) for table in ("tips", "businesses"))
+    return visitors.local_visitor_ratings(read_slim(spark, data_dir, "reviews"), tips, businesses, min_businesses)

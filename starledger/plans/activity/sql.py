@@ -104,3 +104,20 @@ SELECT word, count(*) FILTER (stars < 3) AS bad_reviews, count(*) FILTER (stars
 FROM (SELECT stars, unnest(list_distinct(regexp_extract_all(lower(text), '\pL+'))) AS word FROM ({_REVIEWS}))
 WHERE stars IS NOT NULL GROUP BY word HAVING count(*) >= 10
 """
+
+LOCAL_VISITOR_RATINGS = """
+WITH placed AS (
+    SELECT business_id, min(state) AS place FROM businesses WHERE state <> ''
+    GROUP BY business_id HAVING count(DISTINCT state) = 1
+), homes AS (
+    SELECT user_id, place AS home
+    FROM (SELECT user_id, business_id FROM reviews UNION SELECT user_id, business_id FROM tips)
+    JOIN placed USING (business_id) GROUP BY user_id, place
+    QUALIFY count(*) >= 2 AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY user_id)
+)
+SELECT business_id, place AS state, count(*) FILTER (home = place) AS local_reviews,
+       count(*) FILTER (home <> place) AS visitor_reviews, count(*) FILTER (home IS NULL) AS unknown_reviews,
+       avg(stars) FILTER (home = place) AS local_stars_avg, avg(stars) FILTER (home <> place) AS visitor_stars_avg
+FROM (SELECT DISTINCT * FROM reviews) JOIN placed USING (business_id) LEFT JOIN homes USING (user_id)
+WHERE stars BETWEEN 1 AND 5 GROUP BY business_id, place
+"""
