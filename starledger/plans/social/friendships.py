@@ -10,6 +10,9 @@ from starledger.operators.unions import stack
 from starledger.sources.schemas import PAIR
 from starledger.workspace import materialize
 
+# What the site writes for an empty list. It never names a user, even one with that id.
+NO_FRIENDS = "None"
+
 
 def known_users(users: DataFrame) -> DataFrame:
     """The distinct non-null user ids."""
@@ -18,7 +21,8 @@ def known_users(users: DataFrame) -> DataFrame:
 
 def friendships(users: DataFrame) -> DataFrame:
     """Each pair of known users of whom one lists the other, once, and whether the listing is `mutual`."""
-    listed = users.select(F.col("user_id").alias("owner"), F.explode(list_entries("friends")).alias("user_id"))
+    entries = F.array_remove(list_entries("friends"), NO_FRIENDS)
+    listed = users.select(F.col("user_id").alias("owner"), F.explode(entries).alias("user_id"))
     upward = F.col("owner") < F.col("user_id")
     return (
         balanced_join(listed.where("owner != user_id"), known_users(users), ["user_id"], "left_semi")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.plans.social import friendships, network
+from starledger.plans.social import friendships, network, suggestions
 from starledger.sources.tables import read_table, replace_table
 from starledger.workspace import output_folder
 
@@ -34,3 +34,8 @@ def friend_preceded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each business how many of its users reviewed it after a friend had."""
     edges = friendships.friendships(read_table(spark, data_dir, "users"))
     return friendships.friend_preceded_reviews(read_table(spark, data_dir, "reviews"), edges)
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, length: int = suggestions.SUGGESTIONS) -> DataFrame:
+    """Suggest to every user the people they most likely know, judged by friends in common."""
+    return suggestions.friend_suggestions(friendships.friendships(read_table(spark, data_dir, "users")), length)

@@ -9,8 +9,9 @@ import pytest
 
 from starledger.operators import linear
 from starledger.plans.social import jobs, network
-from starledger.plans.social.friendships import friend_preceded_reviews
+from starledger.plans.social.friendships import friend_preceded_reviews, friendships
 from starledger.plans.social.sql import FRIEND_COMPONENTS, FRIEND_EDGES
+from starledger.plans.social.suggestions import friend_suggestions
 from tests.support import assert_rows, rows_of, run_sql, table
 
 
@@ -111,3 +112,29 @@ def test_communities_come_close_to_a_noisy_planted_division(spark):
     ]
     found = dict(rows_of(network.friend_communities(users_with(spark, edges)).drop("community_size")))
     assert modularity(edges, found) >= 0.9 * modularity(edges, planted)
+
+
+def test_the_word_for_an_empty_list_names_nobody_but_such_a_user_may_list_others(spark):
+    assert_rows(friendships(users_with(spark, [("a", "None"), ("b", "None"), ("None", "b")])), [("None", "b", False)])
+
+
+@pytest.mark.parametrize("hub_above", [0, 6, 30])
+def test_holding_back_hubs_loses_no_suggestion(spark, hub_above):
+    chance, friends = random.Random(12), defaultdict(set)
+    edges = [(str(hub), str(other)) for hub in range(3) for other in chance.sample(range(90), 60 - 20 * hub)]
+    edges += [(str(chance.randrange(90)), str(chance.randrange(20))) for _ in range(70)]
+    for one, other in edges:
+        friends[one] |= {other} - {one}
+        friends[other] |= {one} - {other}
+    expected = []
+    for user, own in friends.items():
+        ranked = sorted((-len(own & theirs), other) for other, theirs in friends.items() if other not in {user, *own})
+        expected += [(user, place, other, -common) for place, (common, other) in enumerate(ranked[:3], 1) if common]
+    assert_rows(friend_suggestions(friendships(users_with(spark, edges)), 3, hub_above), expected)
+
+
+def test_the_friends_of_a_hub_are_never_paired(spark):
+    # Pairing them would take 1.6 billion rows.
+    edges = spark.range(40_000).selectExpr("'hub' AS user_a", "'u' || id AS user_b")
+    offered = friend_suggestions(edges, length=1).groupBy("suggested_user_id", "common_friends").count()
+    assert_rows(offered, [("u0", 1, 39_999), ("u1", 1, 1)])
