@@ -5,6 +5,7 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starledger.catalog import JOB_MODULES, JOBS, jobs_of
 from starledger.session import run_concurrently
@@ -24,11 +25,27 @@ def statements() -> dict[str, str]:
 STATEMENTS = statements()
 
 
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """The plans of everything that is written or checkpointed, which a job's result no longer shows."""
+    plans, write, checkpoint = [], DataFrame.write.fget, DataFrame.checkpoint
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
+
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return plans
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, saved_plans, name):
     def check(data_dir):
         result = JOBS[name](spark, data_dir)
         assert_matches_sql(result, data_dir, STATEMENTS[name])
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+        return executed_plan(result)
 
-    run_concurrently(spark, check, [sample_dir, awkward_dir, empty_dir])
+    result_plans = run_concurrently(spark, check, [sample_dir, awkward_dir, empty_dir])
+    for plan in result_plans + saved_plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapIn", plan)
