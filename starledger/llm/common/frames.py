@@ -72,8 +72,10 @@ def map_groups(
         for batch in whole_groups(batches):
             yield from work(batch, run_bounds(batch[order[0]].to_numpy()))
 
-    grouped = rows.repartition(shuffle_partitions(rows.sparkSession), order[0]).sortWithinPartitions(*order)
-    return map_batches(grouped, run, columns)
+    # Dealt in turn and not by hash, consecutively numbered groups load all tasks alike.
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, F.pmod(order[0], F.lit(tasks)).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(*order), run, columns)
 
 
 def other_columns(rows: DataFrame, *names: str) -> list[str]:

@@ -1,9 +1,13 @@
 """Token ids from a byte-level BPE tokenizer, encoding each distinct word of a batch only once."""
 
 import json
+import re
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from starledger.llm.common.arrays import bounds_of, from_binary, ranges, row_slices, row_sums, to_binary
@@ -15,10 +19,25 @@ _CALL_BYTES = 1 << 12
 # The bytes with which a white-space character can start in UTF-8.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# How every byte-level tokenizer splits a text, and the bytes that stand for themselves in its vocabulary.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-def check_definition(definition: str) -> None:
+# Characters that all versions of Unicode class alike: Latin, Cyrillic, common punctuation, kana, Han and Hangul.
+_SETTLED = "\t\n\r -~¡-ȟЀ-џ‐-‧ぁ-ゔァ-ヺ一-龥가-힣"
+
+
+class Vocabulary(NamedTuple):
+    """A tokenizer's `definition`, its `added` tokens, each id's length in bytes, and its `ranks` if it has any."""
+
+    definition: str
+    added: list[str]
+    token_bytes: np.ndarray
+    ranks: dict[bytes, int] | None
+
+
+def _check_settings(settings: dict) -> None:
     """Refuse a tokenizer whose tokens might reach across the space before a word."""
-    settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     by_words = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     spanning = any(
@@ -29,6 +48,34 @@ def check_definition(definition: str) -> None:
         raise ValueError("Only plain byte-level tokenizers, which split a text into words first, are supported")
 
 
+def _ranks(tokenizer: Tokenizer, model: dict) -> dict[bytes, int] | None:
+    """The ids by their bytes, if always merging into the lowest id is the same as following the list of merges.
+
+    That holds if ids rise along the list and the merges turn each token's own bytes into that token.
+    """
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, start=256))
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])]
+    tokens = [*map(chr, byte_of), *merged]
+    if not merged or model["ignore_merges"] or any(len(tokenizer.model.tokenize(token)) != 1 for token in tokens):
+        return None
+    if (np.diff([model["vocab"][token] for token in merged]) <= 0).any():
+        return None
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
+def load_vocabulary(tokenizer_file: str) -> Vocabulary:
+    """Read a file of the `tokenizers` library. Only the caller's machine needs to have it."""
+    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition, ids = tokenizer.to_str(), tokenizer.get_vocab()
+    settings = json.loads(definition)
+    _check_settings(settings)
+    token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+    token_bytes[list(ids.values())] = [len(token) for token in ids]
+    added = [token["content"] for token in settings["added_tokens"]]
+    return Vocabulary(definition, added, token_bytes, _ranks(tokenizer, settings["model"]))
+
+
 def _segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts, cut before every space that a visible character follows, and each text's bounds among the cuts."""
     data, bounds = from_binary(texts)
@@ -45,11 +92,18 @@ def _segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 class WordwiseEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times as fast."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    def __init__(self, vocabulary: Vocabulary):
+        self._definition, added, self._token_bytes, ranks = vocabulary
+        self._unusual = re.compile("|".join([f"[^{_SETTLED}]", *map(re.escape, added)]))
+        self._by_rank = ranks and Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._tokenizer = None
+
+    def _ids(self, text: str) -> list[int]:
+        """The quicker `tiktoken` encodes what it is sure to agree on, and the tokenizer itself everything else."""
+        if self._by_rank and len(text) <= 2 * _CALL_BYTES and not self._unusual.search(text):
+            return self._by_rank.encode_ordinary(text)
+        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_distinct(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of segments. Those that start with a safe cut share a call with the one before."""
@@ -59,8 +113,7 @@ class WordwiseEncoder:
         opens_call = (data[starts] != SPACE) | _MAY_START_WHITE_SPACE[second]
         opens_call |= np.diff(starts // _CALL_BYTES, prepend=-1) > 0
         calls = to_binary(data, np.append(starts[opens_call], len(data))).cast(pa.string()).to_pylist()
-        encoded = [np.array(self._tokenizer.encode(call, add_special_tokens=False).ids, np.uint32) for call in calls]
-        ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
+        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(self._ids(call), np.uint32) for call in calls]])
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,9 @@ window is its seed, and the seed's best unused neighbours fill the window. The o
 and opens the next, so only the last window of a shard is padded.
 """
 
-import json
 from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from starledger.llm.common.arrays import (
     bounds_of,
     from_binary,
-    mix,
     owners,
     ranges,
     row_counts,
@@ -28,7 +26,7 @@ from starledger.llm.common.arrays import (
     to_binary,
 )
 from starledger.llm.common.frames import Columns, in_slices, map_batches, map_groups, sum_over_partitions, text_slices
-from starledger.llm.common.tokens import WordwiseEncoder, check_definition
+from starledger.llm.common.tokens import Vocabulary, WordwiseEncoder, load_vocabulary
 from starledger.llm.common.words import AT_PUNCTUATION, Words
 
 WINDOW_TOKENS = 2048
@@ -38,8 +36,9 @@ QUERY_TERMS = 32
 # The customary BM25 constants: term-frequency saturation and length normalisation.
 K1, B = 1.2, 0.75
 
-_TERM_BITS, _COUNT_BITS = 20, 12
-_TERMS, _MAX_COUNT = 1 << _TERM_BITS, (1 << _COUNT_BITS) - 1
+_TERM_BITS = 31
+# Document frequencies are counted in this many slots, so their table does not grow with the vocabulary.
+_SLOTS = 1 << 20
 _TOPICS = 1 << 16
 _ROW_BYTES = 256
 _ENCODED_BYTES = 1 << 25
@@ -48,37 +47,58 @@ _SEQUENCES = """sequence_id long, n_tokens long, token_ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 
 
-def describe_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's hashed terms with their counts in the low bits, the bounds of those, its topic and its weight."""
+class Terms(NamedTuple):
+    """The distinct hashed words of some texts and their counts; per text, its minwise `topics` and its `loads`."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
+    topics: np.ndarray
+    loads: np.ndarray
+
+
+def terms_of(texts: pa.Array) -> Terms:
+    """Describe texts for retrieval."""
     words = Words.of(texts, AT_PUNCTUATION)
-    terms, counts, bounds = row_counts(words.slots(_TERM_BITS), words.bounds)
-    minwise = np.where(np.diff(bounds) > 0, np.append(terms, 0)[bounds[:-1]], 0)
-    topics = (mix(minwise.view(np.uint64)) % _TOPICS).view(np.int64)
-    counted = (terms << _COUNT_BITS | np.minimum(counts, _MAX_COUNT)).astype(np.uint32)
-    return counted, bounds, topics, np.diff(words.text_starts) + _ROW_BYTES
+    hashes, counts, bounds = row_counts(words.slots(_TERM_BITS), words.bounds)
+    minwise = np.where(np.diff(bounds) > 0, np.append(hashes, 0)[bounds[:-1]], 0)
+    return Terms(hashes, counts, bounds, minwise % _TOPICS, np.diff(words.text_starts) + _ROW_BYTES)
 
 
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Documents per term, weight per topic, and the numbers of documents and words."""
-    counts = np.zeros(_TERMS + _TOPICS + 2, np.int64)
+    """Documents per term slot, load per topic, and the numbers of documents and words."""
+    counts = np.zeros(_SLOTS + _TOPICS + 2, np.int64)
     for batch in in_slices(batches):
-        counted, _, topics, weights = describe_texts(batch["text"])
-        np.add.at(counts, (counted >> _COUNT_BITS).astype(int), 1)
-        np.add.at(counts, _TERMS + topics, weights)
-        counts[-2:] += len(batch), int((counted & _MAX_COUNT).sum())
+        terms = terms_of(batch["text"])
+        np.add.at(counts, terms.hashes & (_SLOTS - 1), 1)
+        np.add.at(counts, _SLOTS + terms.topics, terms.loads)
+        counts[-2:] += len(batch), terms.counts.sum()
     return counts
 
 
+def _corpus_statistics(docs: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
+    """Each term slot's inverse document frequency, the mean words of a document, and each topic's load."""
+    counts = sum_over_partitions(docs.select("text"), _corpus_counts, _SLOTS + _TOPICS + 2).astype(np.int64)
+    holders, topic_loads, (n_docs, n_words) = np.split(counts, [_SLOTS, _SLOTS + _TOPICS])
+    idf = np.log1p((n_docs + 0.5 - np.minimum(holders, n_docs)) / (holders + 0.5))
+    return idf.astype(np.float32), max(n_words, 1) / max(n_docs, 1), topic_loads
+
+
+def bm25_weights(terms: Terms, idf: np.ndarray, mean_words: float) -> np.ndarray:
+    """What each term adds to its text's score when a query asks for it."""
+    damping = K1 * (1 - B + B * row_sums(terms.counts, terms.bounds) / mean_words)
+    saturation = terms.counts * (K1 + 1) / (terms.counts + np.repeat(damping, np.diff(terms.bounds)))
+    return idf[terms.hashes & (_SLOTS - 1)] * saturation
+
+
 class InvertedIndex:
-    """BM25 over the documents of one shard, given as `describe_texts` describes them."""
+    """The posting lists of one shard, built from each document's terms and their weights."""
 
-    def __init__(self, counted: np.ndarray, bounds: np.ndarray, idf: np.ndarray, mean_words: float):
-        terms, counts, rows = (counted >> _COUNT_BITS).astype(int), (counted & _MAX_COUNT).astype(float), owners(bounds)
-        damping = K1 * (1 - B + B * row_sums(counts, bounds) / mean_words)
-        self._bounds, self._weights = bounds, idf[terms] * counts * (K1 + 1) / (counts + damping[rows])
-        by_term = np.sort(terms << 32 | np.arange(len(terms)))
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray):
+        self._bounds, self._weights = bounds, weights.astype(float)
+        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
         lists, by_term = run_bounds(by_term >> 32), by_term & 0xFFFFFFFF
-        self._posted_rows, self._posted_weights = rows[by_term], self._weights[by_term]
+        self._posted_rows, self._posted_weights = owners(bounds)[by_term], self._weights[by_term]
         self._list_starts, self._list_sizes, self._lists = lists[:-1], np.diff(lists), np.empty(len(terms), int)
         self._lists[by_term] = owners(lists)
 
@@ -120,8 +140,9 @@ def _sequences(shard: int, docs: pa.RecordBatch, id_type: str, window: int, pad_
     window_bounds = np.append(np.arange(0, len(ids), window), len(ids))
     cuts = np.union1d(doc_bounds, window_bounds)
     rows = np.searchsorted(doc_bounds, cuts[:-1], "right") - 1
+    starts, offsets = cuts[:-1] - doc_bounds[rows], cuts[:-1] % window
     pieces = pa.StructArray.from_arrays(
-        [docs["doc_id"].take(rows), cuts[:-1] - doc_bounds[rows], np.diff(cuts), np.diff(doc_bounds)[rows], cuts[:-1] % window],
+        [docs["doc_id"].take(rows), starts, np.diff(cuts), np.diff(doc_bounds)[rows], offsets],
         ["doc_id", "start", "length", "doc_tokens", "offset"],
     )
     lengths = np.diff(window_bounds)
@@ -135,6 +156,33 @@ def _sequences(shard: int, docs: pa.RecordBatch, id_type: str, window: int, pad_
     )
 
 
+def _encode_into_shards(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: str, shard_bytes: int
+) -> DataFrame:
+    """Each document's `shard`, token `ids`, `terms` and their `weights`.
+
+    Topics lie end to end and a document falls anywhere within its own, so a large topic fills many shards.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), *_corpus_statistics(docs)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        fields, idf, mean_words, topic_loads = shared.value
+        encoder, topic_starts = WordwiseEncoder(Vocabulary(*fields)), bounds_of(topic_loads)
+        for batch in in_slices(batches, _ENCODED_BYTES):
+            ids, bounds = encoder.encode(batch["text"])
+            ended = to_binary(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds)))
+            for rows in text_slices(batch["text"]):
+                doc_ids, texts, spread = batch[rows].columns
+                terms = terms_of(texts)
+                places = topic_starts[terms.topics] + spread.to_numpy() % np.maximum(topic_loads[terms.topics], 1)
+                hashes = to_binary(terms.hashes.astype(np.int32), terms.bounds)
+                weights = to_binary(bm25_weights(terms, idf, mean_words).astype(np.float16), terms.bounds)
+                yield places // shard_bytes, doc_ids, spread, ended[rows], hashes, weights
+
+    texts = docs.selectExpr("CAST(doc_id AS long)", "text", "xxhash64(doc_id, text) AS spread")
+    return map_batches(texts, encode, "shard long, doc_id long, spread long, ids binary, terms binary, weights binary")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -156,39 +204,18 @@ def pack_documents(
     Every row is packed, whether repeated or without id, and ties go to the smaller id, so the result
     does not depend on partitioning. Other columns are ignored; no rows give no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    check_definition(definition)
-    settings = json.loads(definition)
-    highest_id = max(end_id, *settings["model"]["vocab"].values(), *[added["id"] for added in settings["added_tokens"]])
-    id_type = "<u2" if highest_id < 1 << 16 else "<u4"
-
-    counts = sum_over_partitions(docs.select("text"), _corpus_counts, _TERMS + _TOPICS + 2)
-    holders, topic_weights, (n_docs, n_words) = np.split(counts, [_TERMS, _TERMS + _TOPICS])
-    idf, mean_words = np.log1p((n_docs - holders + 0.5) / (holders + 0.5)), max(n_words, 1) / max(n_docs, 1)
-    context = docs.sparkSession.sparkContext
-    shared_idf, shared_layout = context.broadcast(idf.astype(np.float32)), context.broadcast(bounds_of(topic_weights.astype(int)))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Topics lie end to end and a document falls anywhere in its own, so a large topic fills many shards."""
-        encoder, layout = None, shared_layout.value
-        for batch in in_slices(batches, _ENCODED_BYTES):
-            encoder = encoder or WordwiseEncoder(definition)
-            ids, id_bounds = encoder.encode(batch["text"])
-            ended = to_binary(np.insert(ids.astype(id_type), id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds)))
-            for rows in text_slices(batch["text"]):
-                counted, bounds, topics, _ = describe_texts(batch["text"][rows])
-                places = layout[topics] + batch["spread"][rows].to_numpy() % np.maximum(layout[topics + 1] - layout[topics], 1)
-                yield places // shard_bytes, batch["doc_id"][rows], batch["spread"][rows], ended[rows], to_binary(counted, bounds)
+    vocabulary = load_vocabulary(tokenizer_file)
+    id_type = "<u2" if max(end_id + 1, len(vocabulary.token_bytes)) <= 1 << 16 else "<u4"
 
     def pack(batch: pa.RecordBatch, shards: np.ndarray) -> Iterator[Columns]:
         for start, end in zip(shards, shards[1:]):
             shard = batch[start:end]
-            index = InvertedIndex(*from_binary(shard["terms"], np.uint32), shared_idf.value, mean_words)
-            order = packing_order(index, np.diff(from_binary(shard["ids"], id_type)[1]).tolist(), window, query_terms)
-            yield _sequences(shard["shard"][0].as_py(), shard.select(["doc_id", "ids"]).take(order), id_type, window, pad_id)
+            index = InvertedIndex(from_binary(shard["terms"], np.int32)[0], *from_binary(shard["weights"], np.float16))
+            sizes = np.diff(from_binary(shard["ids"], id_type)[1]).tolist()
+            in_order = shard.select(["doc_id", "ids"]).take(packing_order(index, sizes, window, query_terms))
+            yield _sequences(shard["shard"][0].as_py(), in_order, id_type, window, pad_id)
 
-    texts = docs.selectExpr("CAST(doc_id AS long)", "text", "xxhash64(doc_id, text) AS spread")
-    encoded = map_batches(texts, encode, "shard long, doc_id long, spread long, ids binary, terms binary")
+    encoded = _encode_into_shards(docs, vocabulary, end_id, id_type, shard_bytes)
     return map_groups(encoded, ["shard", "doc_id", "spread"], pack, _SEQUENCES)
 
 

@@ -1,5 +1,6 @@
 """The helpers under the operators, each against the plain way of doing the same."""
 
+import json
 import re
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starledger.llm.common.frames import map_groups, probably_among, sum_over_partitions
-from starledger.llm.common.tokens import WordwiseEncoder, check_definition
+from starledger.llm.common.tokens import WordwiseEncoder, load_vocabulary
 from starledger.llm.common.words import AT_PUNCTUATION, AT_WHITE_SPACE, Words
 from starledger.llm.jobs import default_tokenizer
 from starledger.session import session_settings
@@ -27,11 +28,13 @@ def tokenizer():
 
 
 @pytest.fixture(scope="module")
-def encoder(tokenizer):
-    return WordwiseEncoder(tokenizer.to_str())
+def encoder():
+    return WordwiseEncoder(load_vocabulary(default_tokenizer()))
 
 
-@pytest.mark.parametrize(("folding", "pattern"), [(AT_WHITE_SPACE, rb"\S+"), (AT_PUNCTUATION, rb"[a-z0-9\x80-\xff]+")], ids=len)
+@pytest.mark.parametrize(
+    ("folding", "pattern"), [(AT_WHITE_SPACE, rb"\S+"), (AT_PUNCTUATION, rb"[a-z0-9\x80-\xff]+")], ids=len
+)
 @thorough
 @given(texts=TEXTS)
 def test_words_are_those_of_a_regular_expression_and_equal_words_hash_alike(folding, pattern, texts):
@@ -51,15 +54,34 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encode
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
 
 
-def test_a_tokenizer_that_cannot_be_applied_word_by_word_is_refused(tokenizer):
+def test_every_character_of_the_basic_plane_is_encoded_as_the_tokenizer_does(tokenizer, encoder):
+    texts = [f"the{chr(code)}{chr(code)}s1{chr(code)}." for code in range(0xD800)]
+    ids, _ = encoder.encode(pa.array(texts))
+    assert ids.tolist() == [number for text in texts for number in tokenizer.encode(text, add_special_tokens=False).ids]
+
+
+def test_merges_that_do_not_follow_the_ids_are_still_obeyed(tokenizer, tmp_path):
+    settings = json.loads(tokenizer.to_str())
+    settings["model"]["merges"].reverse()
+    (tmp_path / "reversed.json").write_text(json.dumps(settings))
+    vocabulary, text = load_vocabulary(str(tmp_path / "reversed.json")), "an unremarkable sentence"
+    assert vocabulary.ranks is None and load_vocabulary(default_tokenizer()).ranks
+    expected = Tokenizer.from_str(vocabulary.definition).encode(text).ids
+    assert WordwiseEncoder(vocabulary).encode(pa.array([text]))[0].tolist() == expected != tokenizer.encode(text).ids
+
+
+def test_a_tokenizer_that_cannot_be_applied_word_by_word_is_refused(tokenizer, tmp_path):
+    (tmp_path / "spaced.json").write_text(tokenizer.to_str().replace('_prefix_space":false', '_prefix_space":true'))
     with pytest.raises(ValueError, match="byte-level"):
-        check_definition(tokenizer.to_str().replace('"add_prefix_space":false', '"add_prefix_space":true'))
+        load_vocabulary(str(tmp_path / "spaced.json"))
 
 
 def test_groups_arrive_whole_across_batches(spark):
     rows = spark.range(1000).selectExpr("floor(sqrt(id)) AS key")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        sizes = map_groups(rows, ["key"], lambda batch, at: [(batch["key"].take(at[:-1]), np.diff(at))], "key long, n long")
+        sizes = map_groups(
+            rows, ["key"], lambda batch, bounds: [(batch["key"].take(bounds[:-1]), np.diff(bounds))], "key long, n long"
+        )
         assert_rows(sizes, rows.groupBy("key").count().collect())
 
 

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starledger.llm.jobs import default_tokenizer
-from starledger.llm.retrieval_packing import InvertedIndex, describe_texts, pack_documents, split_into_pieces
+from starledger.llm.retrieval_packing import InvertedIndex, bm25_weights, pack_documents, split_into_pieces, terms_of
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -46,16 +46,17 @@ def test_neighbours_come_in_the_order_of_their_bm25_scores():
     def score(words: list[str]) -> float:
         return sum(2.2 * n / (n + 1.2 * (0.25 + 0.75 * len(words) / 20)) for n in map(words.count, set(texts[9])))
 
-    counted, bounds, _, _ = describe_texts(pa.array(map(" ".join, texts)))
-    unused = np.arange(50) % 9 > 0
-    found = list(InvertedIndex(counted, bounds, np.ones(2**20), 20).neighbours(9, unused, query_terms=100))
+    terms, unused = terms_of(pa.array(map(" ".join, texts))), np.arange(50) % 9 > 0
+    index = InvertedIndex(terms.hashes, bm25_weights(terms, np.ones(2**20), 20), terms.bounds)
+    found = list(index.neighbours(9, unused, query_terms=100))
     assert found == sorted((n for n in np.flatnonzero(unused) if score(texts[n])), key=lambda n: -score(texts[n]))
 
 
 def test_a_window_is_filled_with_documents_on_its_seeds_subject(spark):
     chance, subjects = random.Random(2), [prose(seed, 40).split() for seed in range(10)]
     rows = [(n, " ".join(["the", "of", "and"] * 3 + chance.sample(subjects[n % 10], 12))) for n in range(1_000)]
-    windows = [{piece.doc_id % 10 for piece in row.pieces} for row in pack(documents(spark, rows), window=256).collect()]
+    sequences = pack(documents(spark, rows), window=256).collect()
+    windows = [{piece.doc_id % 10 for piece in row.pieces} for row in sequences]
     assert sum(len(found) > 1 for found in windows) < 10 < math.sqrt(len(windows))
 
 
@@ -66,6 +67,6 @@ def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, count, id
 
 
 def test_odd_ids_repeated_rows_clashing_columns_and_no_rows(spark):
-    docs = with_clashing_columns(documents(spark, [(None, "a"), (2, "a"), (2, "a"), (1, "a")]), "shard", "ids", "spread")
+    docs = with_clashing_columns(documents(spark, [(n, "a") for n in (None, 2, 2, 1)]), "shard", "ids", "spread")
     assert_rows(split_into_pieces(pack(docs)).select("doc_id", "offset"), [(None, 0), (1, 2), (2, 4), (2, 6)])
     assert pack(documents(spark, [])).collect() == []
