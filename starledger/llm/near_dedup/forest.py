@@ -5,13 +5,13 @@ it takes up, so a node fits if its members' loads add up to at most 1.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.near_dedup.sets import SKETCH_SIZE, Similarity
 from starledger.operators.joins import balanced_join
+from starledger.operators.unions import stack
 from starledger.workspace import materialize
 
 MEMBER = ("node", "doc_id", "n_shingles", "sketch")
@@ -52,7 +52,7 @@ def _children(members: DataFrame, similarity: Similarity, limit: NodeLimit) -> D
     return balanced_join(placed, _node_loads(placed, limit), ["node"])
 
 
-def _survey(members: DataFrame, similarity: Similarity, limit: NodeLimit) -> DataFrame:
+def _appraise(members: DataFrame, similarity: Similarity, limit: NodeLimit) -> DataFrame:
     """Each large node's `pivot`, a set at the heart of its largest cluster, and whether the node is `dense`.
 
     A node is dense if few of its sets are unlike the pivot, or if even those are so like it that
@@ -75,27 +75,31 @@ def _survey(members: DataFrame, similarity: Similarity, limit: NodeLimit) -> Dat
 
 
 def grow(sets: DataFrame, similarity: Similarity, limit: NodeLimit) -> tuple[DataFrame, DataFrame]:
-    """The members of the nodes that fit in a task, and those of dense nodes with their node's `load` and `pivot`."""
+    """The members of the nodes that fit in a task, and those of dense nodes.
+
+    Every tree finds a large cluster anew, so the dense nodes of one pivot are united, with its id as their `node`.
+    """
     level = materialize(_first_level(sets, limit))
-    fitting, dense = [level.where("load <= 1")], [level.withColumn("pivot", F.col("doc_id")).limit(0)]
+    fitting, dense = [level.where("load <= 1")], [level.select(*MEMBER).limit(0)]
     while not (large := level.where("load > 1")).isEmpty():
-        nodes = materialize(_survey(large, similarity, limit))
-        dense.append(balanced_join(large, nodes.where("dense").drop("dense"), ["node"]))
+        nodes = materialize(_appraise(large, similarity, limit))
+        dense.append(balanced_join(large, nodes.where("dense"), ["node"]).selectExpr("pivot AS node", *MEMBER[1:]))
         loose = nodes.where("NOT dense").select("node")
         if loose.isEmpty():
             break
         level = materialize(_children(balanced_join(large, loose, ["node"]), similarity, limit))
         fitting.append(level.where("load <= 1"))
-    return reduce(DataFrame.unionByName, fitting).select(*MEMBER), reduce(DataFrame.unionByName, dense)
+    return stack(fitting).select(*MEMBER), materialize(stack(dense).distinct())
 
 
-def pivot_cells(dense: DataFrame) -> DataFrame:
+def pivot_cells(dense: DataFrame, limit: NodeLimit) -> DataFrame:
     """Dense nodes cut into cells that fit in a task, each led by the node's pivot."""
-    return dense.select(
-        F.expr("xxhash64(node, pmod(xxhash64(doc_id), ceil(load))) AS cell"),
-        F.expr("explode(array(doc_id, pivot)) AS member"),
-        "pivot",
-    ).selectExpr("cell", "member AS doc_id", "member != pivot AS follows")
+    return (
+        balanced_join(dense, _node_loads(dense, limit), ["node"])
+        .withColumn("cell", F.expr("xxhash64(node, pmod(xxhash64(doc_id), ceil(load)))"))
+        .withColumn("doc_id", F.explode(F.array("doc_id", "node")))
+        .selectExpr("cell", "doc_id", "doc_id != node AS follows")
+    )
 
 
 def tiles(dense: DataFrame, pivot_links: DataFrame, limit: NodeLimit) -> DataFrame:
@@ -104,10 +108,9 @@ def tiles(dense: DataFrame, pivot_links: DataFrame, limit: NodeLimit) -> DataFra
     The sets that are known to be connected with the pivot, the core, need not meet each other again.
     A node that is all core, however large, therefore ends here.
     """
-    core = pivot_links.selectExpr("doc_id", "leader AS pivot", "true AS core").distinct()
-    members = materialize(
-        balanced_join(dense, core, ["doc_id", "pivot"], "left").selectExpr(*MEMBER, "core <=> true OR doc_id = pivot AS core")
-    )
+    core = pivot_links.selectExpr("leader AS node", "doc_id", "true AS core").distinct()
+    marked = balanced_join(dense, core, ["node", "doc_id"], "left")
+    members = materialize(marked.withColumn("core", F.expr("core <=> true OR doc_id = node")))
     blocks = members.groupBy("node").agg(
         F.ceil(F.sum(F.when(~F.col("core"), limit.load()))).alias("outer_blocks"),
         F.ceil(F.sum(F.when(F.col("core"), limit.load()))).alias("core_blocks"),

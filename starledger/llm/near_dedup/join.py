@@ -51,7 +51,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 pa.ListArray.from_arrays(rows * len(root_orders), nodes.reshape(-1)),
             )
 
-    return map_batches(docs, describe, "doc_id long, n_shingles long, digest binary, sketch binary, first_nodes array<long>")
+    columns = "doc_id long, n_shingles long, digest binary, sketch binary, first_nodes array<long>"
+    return map_batches(docs, describe, columns)
 
 
 def _candidate_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -89,7 +90,7 @@ def _confirm(cells: DataFrame, docs: DataFrame, similarity: Similarity) -> DataF
         yield ids[ids != leader_ids], leader_ids[ids != leader_ids]
 
     cells = materialize(cells.distinct())
-    with_texts = balanced_join(cells, probably_among(docs, cells, "doc_id"), ["doc_id"])
+    with_texts = balanced_join(cells, probably_among(docs, cells, "doc_id").distinct(), ["doc_id"])
     return materialize(map_groups(with_texts, ["cell", "follows", "doc_id"], compare, "doc_id long, leader long"))
 
 
@@ -98,7 +99,7 @@ def _links(sets: DataFrame, docs: DataFrame, similarity: Similarity, limit: Node
     members, dense = forest.grow(sets, similarity, limit)
     if dense.isEmpty():
         return _confirm(_candidate_cells(members, similarity), docs, similarity)
-    pivot_links = _confirm(forest.pivot_cells(dense), docs, similarity)
+    pivot_links = _confirm(forest.pivot_cells(dense, limit), docs, similarity)
     members = members.union(forest.tiles(dense, pivot_links, limit))
     return pivot_links.union(_confirm(_candidate_cells(members, similarity), docs, similarity))
 
@@ -123,13 +124,13 @@ def near_duplicate_groups(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = materialize(_sketch(docs, similarity))
     takes_part = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = materialize(sketched.where(takes_part).groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    sets = balanced_join(sketched, firsts, ["digest", "doc_id"], "left_semi")
+    equal_sets = sketched.where(takes_part).groupBy("digest", "n_shingles", "sketch", "first_nodes")
+    sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id")))
 
     links = _links(sets, docs, similarity, limit)
     groups = materialize(connected_components(both_ways(links, "doc_id", "leader", F.lit(1))))
     components = balanced_join(groups, groups.groupBy("group").agg(F.min("node").alias("smallest")), ["group"])
-    by_digest = balanced_join(firsts.withColumnRenamed("doc_id", "node"), components, ["node"], "left")
+    by_digest = balanced_join(sets.selectExpr("doc_id AS node", "digest"), components, ["node"], "left")
     results = sketched.select("doc_id", "n_shingles", F.when(takes_part, F.col("digest")).alias("digest"))
     return (
         balanced_join(results, by_digest, ["digest"], "left")

@@ -46,7 +46,7 @@ class Similarity:
 
     @property
     def min_agreement(self) -> int:
-        """The equal sketch values that a pair needs to be confirmed. A link has fewer with the other half of the risk."""
+        """The equal sketch values that make a pair a candidate. A link has fewer with the other half of the risk."""
         share = self.min_percent / 100
         spread = math.sqrt(SKETCH_SIZE * share * (1 - share))
         return math.floor(SKETCH_SIZE * share + spread * NormalDist().inv_cdf((1 - self.recall) / 2)) - 1

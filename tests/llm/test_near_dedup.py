@@ -65,6 +65,13 @@ def test_a_large_group_of_near_copies_is_settled_without_pairing_its_members(spa
     assert made[0].count() == 0
 
 
+def test_a_flood_of_one_row_is_compared_once(spark):
+    text = prose(9, 30)
+    flood = spark.range(100_000).selectExpr("1L AS doc_id", f"'{text}' AS text")
+    result = near_duplicate_groups(flood.union(documents(spark, [(0, f"{text} more")])))
+    assert_rows(result.groupBy("component_id").count(), [(0, 100_001)])
+
+
 def test_odd_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     text = prose(8, 60)
     rows = [(None, text), (-4, text), (-4, text), (2, f"{text} more"), (2, f"{text} more"), (3, None), (4, None)]
