@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.common.arrays import fixed_randoms, from_binary, mix, ranges
@@ -88,29 +88,39 @@ def content_chunks(docs: DataFrame, radius: int = CUT_RADIUS) -> DataFrame:
             again = pd.Index(digests ^ mix(rows.view(np.uint64))).duplicated()
             yield batch["doc_id"].take(rows), batch["version"].take(rows), starts, sizes, digests.view(np.int64), again
 
-    return map_batches(versioned(docs), chunk, "doc_id long, version int, start int, size int, digest long, again boolean")
+    columns = "doc_id long, version int, start int, size int, digest long, again boolean"
+    return map_batches(versioned(docs), chunk, columns)
+
+
+def _runs(starts: str, ends: str, min_bytes: int) -> Column:
+    """The long enough runs of chunks, given where the chunks start and end."""
+    opening, closing = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    runs = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return F.filter(runs, lambda run: run["end"] - run["start"] >= min_bytes)
+
+
+def _bytes_in(spans: Column | str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
 def _repeated_spans(chunks: DataFrame, min_span_bytes: int) -> DataFrame:
-    """Per text, the long enough runs of chunks that an earlier place in the corpus already holds."""
+    """Per text, the runs of chunks that an earlier place in the corpus holds, and the size of those that any does."""
     first_holders = (
         chunks.groupBy("digest")
         .agg(F.min("doc_id").alias("first_holder"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
+    start, end, later = F.col("start"), F.expr("start + size"), F.expr("again OR doc_id != first_holder")
+    edges = {"starts": start, "ends": end, "later_starts": F.when(later, start), "later_ends": F.when(later, end)}
     return (
         balanced_join(chunks, first_holders, ["digest"])
-        .where("again OR doc_id != first_holder")
         .groupBy(*TEXT_KEY)
-        .agg(F.collect_set("start").alias("starts"), F.collect_set(F.expr("start + size")).alias("ends"))
-        .selectExpr(
+        .agg(*[F.collect_set(edge).alias(name) for name, edge in edges.items()])
+        .select(
             *TEXT_KEY,
-            "sort_array(array_except(starts, ends)) AS start",
-            "sort_array(array_except(ends, starts)) AS end",
-        )
-        .selectExpr(
-            *TEXT_KEY, f"filter(arrays_zip(start, end), run -> run.end - run.start >= {min_span_bytes:d}) AS removed_spans"
+            _runs("later_starts", "later_ends", min_span_bytes).alias("removed_spans"),
+            _bytes_in(_runs("starts", "ends", min_span_bytes)).alias("repeated_bytes"),
         )
     )
 
@@ -123,7 +133,8 @@ def remove_repeated_passages(
     Neighbouring repeated chunks form a span, which goes if it has `min_span_bytes`, so stock phrases
     stay. Up to a chunk or two at either end of a passage stay as well. Every row is returned, with
     `text` replaced and with `removed_spans` (UTF-8 offsets into the old text, end excluded),
-    `removed_bytes` and `has_repeats`, which replace columns of those names.
+    `removed_bytes`, and `repeated_bytes` and `has_repeats`, which count a passage's first occurrence
+    too. These replace columns of the same names.
 
     A null or empty text and a row without id are left as they are. Repeated rows are one document:
     they do not count against each other and get the same result. A full copy of a text of at least
@@ -132,14 +143,14 @@ def remove_repeated_passages(
     remainder = """array_join(transform(
         arrays_zip(array_prepend(removed_spans.end, 0), array_append(removed_spans.start, length(text))),
         kept -> string(substring(text, kept.`0` + 1, kept.`1` - kept.`0`))), '')"""
-    return (
-        with_edits(docs, _repeated_spans(content_chunks(docs, radius), min_span_bytes))
-        .withColumns({"removed_spans": F.expr("coalesce(removed_spans, array())"), "text": F.expr("binary(text)")})
-        .withColumns(
-            {
-                "text": F.expr(f"if(size(removed_spans) = 0, string(text), {remainder})"),
-                "removed_bytes": F.expr("aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start)"),
-                "has_repeats": F.expr("size(removed_spans) > 0"),
-            }
-        )
+    edited = with_edits(docs, _repeated_spans(content_chunks(docs, radius), min_span_bytes)).withColumns(
+        {"text": F.expr("binary(text)"), "removed_spans": F.expr("coalesce(removed_spans, array())")}
+    )
+    return edited.withColumns(
+        {
+            "text": F.expr(f"if(size(removed_spans) = 0, string(text), {remainder})"),
+            "repeated_bytes": F.expr("coalesce(repeated_bytes, 0)"),
+            "removed_bytes": _bytes_in("removed_spans"),
+            "has_repeats": F.expr("coalesce(repeated_bytes, 0) > 0"),
+        }
     )

@@ -58,8 +58,9 @@ def test_shared_passages_are_cut_from_later_documents_and_clean_ones_are_left_al
     rows = [(n, f"{prose(n, 20 + n % 37)} {prose(10_000 + n % 100, 51)} {prose(5_000 + n, 30)}") for n in range(300)]
     rows += [(n, f"{prose(n, 80)} all rights reserved by the usual people") for n in range(300, 350)]
     result = remove_repeated_passages(documents(spark, rows)).collect()
-    assert {row.doc_id for row in result if row.has_repeats} == set(range(100, 300))
-    assert all(row.text == dict(rows)[row.doc_id] for row in result if not row.has_repeats)
+    assert {row.doc_id for row in result if row.has_repeats} == set(range(300))
+    assert {row.doc_id for row in result if row.removed_bytes} == set(range(100, 300))
+    assert all(row.text == dict(rows)[row.doc_id] for row in result if not row.removed_bytes)
 
 
 def test_odd_ids_repeated_rows_clashing_columns_and_no_rows(spark):
