@@ -54,9 +54,10 @@ def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Mapping]], fil
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        # Loaded through Arrow, since Parquet statistics leave out NaN and DuckDB would trust them.
-        connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in statement:
+            # Loaded through Arrow, since Parquet statistics leave out NaN and DuckDB would trust them.
+            connection.from_arrow(pq.read_table(path)).create(path.stem)
     return connection.execute(statement)
 
 
