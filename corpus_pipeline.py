@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 is written as Parquet to the shared folder and read back, so a lost executor never costs an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from starledger.llm.near_dedup.join import drop_near_duplicates
 from starledger.llm.ordinal_quality import grade_documents, train_quality_model
 from starledger.llm.retrieval_packing import pack_documents, split_into_pieces
 from starledger.llm.tables import CLEAN_GRADE, read_corpus_table, read_ratings
+from starledger.session import build_session
 from starledger.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# More recurring text than headers and footers account for.
+BOILERPLATE_CHARS = 300
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +34,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines from all but their first document, and the documents that this leaves blank.
+    """Drop recurring lines from all but their first document, and bring `n_chars` up to date where a text changes.
 
-    `n_chars` is brought up to date where a text changes. Texts that were null or blank already stay.
+    A document goes if this leaves it blank, or takes most of it and more than `BOILERPLATE_CHARS`: it
+    was a copy, and only scraps remain. Texts that were null or blank already stay.
     """
-    stripped = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
-    remaining = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return remaining.withColumn("n_chars", F.expr("if(n_dropped = 0, n_chars, length(text))")).select(*DOCUMENT_COLUMNS)
+    measured = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("length_before"))
+    untouched, left = F.col("n_dropped") == 0, F.length("text")
+    only_trimmed = F.col("length_before") - left <= F.greatest(left, F.lit(BOILERPLATE_CHARS))
+    return (
+        drop_template_lines(measured, keep_first=True)
+        .where(untouched | (only_trimmed & F.col("text").rlike(r"\S")))
+        .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(left))
+        .select(*DOCUMENT_COLUMNS)
+    )
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="new Parquet table for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
