@@ -47,7 +47,8 @@ class Shape:
     def layers(self) -> list[tuple[int, int]]:
         """The shapes of the embeddings, the hidden weights and bias, and the output weights and bias."""
         classes, window = _ENDINGS + self.own_classes, 2 * self.reach * self.embedding
-        return [(self.edge + 1, self.embedding), (self.hidden, window), (self.hidden, 1), (classes, self.hidden), (classes, 1)]
+        hidden = self.hidden
+        return [(self.edge + 1, self.embedding), (hidden, window), (hidden, 1), (classes, hidden), (classes, 1)]
 
     def split(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of a flat vector as the layers."""
@@ -166,7 +167,8 @@ def train_masked_model(docs: DataFrame, shape: Shape = Shape(), *, stages: int =
 
     def averaged(stage: int, start: np.ndarray) -> np.ndarray:
         def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            trained, words = _train_copy(MaskedModel(shape, Vocabulary(*shared.value), start), batches, rate / (stage + 1))
+            model = MaskedModel(shape, Vocabulary(*shared.value), start)
+            trained, words = _train_copy(model, batches, rate / (stage + 1))
             return words * np.append(trained - start, 1.0)
 
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(stages)) == stage)

@@ -158,7 +158,8 @@ def train_quality_model(
     )
     examples = described.drop("text").distinct().toArrow()
     examples = examples.sort_by([(name, "ascending") for name in examples.column_names])
-    return fit_ordinal(*from_binary(examples["features"], np.int32), examples["grade"].to_numpy(), penalty, min_evidence)
+    features, bounds = from_binary(examples["features"], np.int32)
+    return fit_ordinal(features, bounds, examples["grade"].to_numpy(), penalty, min_evidence)
 
 
 def grade_tails(model: OrdinalModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +170,9 @@ def grade_tails(model: OrdinalModel, texts: pa.Array) -> tuple[np.ndarray, np.nd
     return scores, _sigmoid(scores[:, None] - np.array([-np.inf, *model.thresholds]))
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, *, min_probability: float = 0.5) -> DataFrame:
+def grade_documents(
+    docs: DataFrame, model: OrdinalModel, min_grade: float, *, min_probability: float = 0.5
+) -> DataFrame:
     """Append `quality_score`, `expected_grade`, `tail_probability` (of at least `min_grade`) and `kept`.
 
     They replace columns of those names. A document is kept if its tail probability reaches

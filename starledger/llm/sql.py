@@ -15,7 +15,8 @@ _BARE_WORDS = _words(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents), unnest(range(1, greatest(len(words) - 3, 2))) t(start)
+    FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
+         unnest(range(1, greatest(len(words) - 3, 2))) t(start)
     WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -1,11 +1,13 @@
 """Allow and block lists for URLs, kept as sorted arrays of digests that workers map into memory.
 
 Spark sorts the rules into shard files in the shared folder. Every executor fetches them once and its
-workers share the mapped pages, so a list of many millions of rules takes no heap and the pages are never shuffled.
+workers share the mapped pages, so a list of many millions of rules takes no heap and no URL is shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +66,8 @@ class DigestArray:
             asking, places = asking[same_key], places[same_key]
             same_size = self.bounds[places + 1] - self.bounds[places] == sizes[asking]
             spans, entries = asking[same_size], places[same_size]
-            differing = self.rules[ranges(self.bounds[entries], sizes[spans])] != data[ranges(starts[spans], sizes[spans])]
+            stored = self.rules[ranges(self.bounds[entries], sizes[spans])]
+            differing = stored != data[ranges(starts[spans], sizes[spans])]
             equal = row_sums(differing.astype(int), bounds_of(sizes[spans])) == 0
             found[spans[equal]] = entries[equal]
             places = places + 1
@@ -101,12 +104,10 @@ def build_rule_index(
     shards = max(1, math.ceil(measured.size / shard_bytes))
     keyed = entries.selectExpr("host || path AS rule", "blocks", "xxhash64(host || path) AS key")
 
-    def encode(batch: pa.RecordBatch, bounds: np.ndarray) -> list[Columns]:
-        parts = [batch[start:end] for start, end in zip(bounds, bounds[1:])]
-        return [
-            [[DigestArray.encode(part["shard"][0].as_py(), part["key"].to_numpy(), part["rule"], np.array(part["blocks"]))]]
-            for part in parts
-        ]
+    def encode(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        for start, end in zip(bounds, bounds[1:]):
+            texts, blocks, keys, shard = batch[start:end].columns
+            yield [[DigestArray.encode(shard[0].as_py(), keys.to_numpy(), texts, np.array(blocks))]]
 
     files = map_groups(keyed.withColumn("shard", F.pmod("key", F.lit(shards))), ["shard", "key"], encode, "file binary")
     folder = new_folder(rules.sparkSession, "url-rules")
@@ -168,5 +169,5 @@ def judge_urls(pages: DataFrame, index: RuleIndex, *, default: str = ALLOW) -> D
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     parsed = pages.withColumns({"host": _lower_case(host), "path": path})
     return append_computed(
-        parsed, F.concat("host", "path"), lambda addresses: _judge(addresses, index, default), "rule string, verdict string"
+        parsed, F.concat("host", "path"), partial(_judge, index=index, default=default), "rule string, verdict string"
     )

@@ -16,10 +16,12 @@ def trained_on(example) -> list[str]:
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
-    rows = [(1, 3, "ann", "Bye 😀"), (1, 0, "system", "Be brief."), (1, 1, "ann", "Hi é"), (1, 2, "bo", "Hey"), (1, 4, "cy", "!")]
+    rows = [(1, 3, "ann", "Bye 😀"), (1, 0, "system", "Be brief."), (1, 1, "ann", "Hi é")]
+    rows += [(1, 2, "bo", "Hey"), (1, 4, "cy", "!")]
     result = rotate_perspectives(turns(spark, rows))
     examples = {row.participant: row for row in result.collect()}
-    assert {name: trained_on(row) for name, row in examples.items()} == {"ann": ["Hi é", "Bye 😀"], "bo": ["Hey"], "cy": ["!"]}
+    spoken = {"ann": ["Hi é", "Bye 😀"], "bo": ["Hey"], "cy": ["!"]}
+    assert {name: trained_on(row) for name, row in examples.items()} == spoken
     assert examples["bo"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>user name=ann\nHi é<|im_end|>\n"
@@ -38,7 +40,7 @@ def test_a_speaker_cannot_forge_a_turn(spark):
 
 
 def test_nulls_ties_repeats_long_texts_clashing_columns_and_no_rows(spark):
-    rows = [(None, None, None, "last"), (None, 1, " ", "b"), (None, 1, None, "a"), (None, 1, None, "a"), (None, 0, "", None)]
+    rows = [(None, None, None, "last"), (None, 1, " ", "b"), *[(None, 1, None, "a")] * 2, (None, 0, "", None)]
     rows += [(2, 0, "system", "alone"), (3, 0, "ann", "long " * 200_000)]
     result = rotate_perspectives(with_clashing_columns(turns(spark, rows), "participant", "part", "speaker"))
     found = {(row.conv_id, row.participant): trained_on(row) for row in result.collect()}
@@ -47,7 +49,8 @@ def test_nulls_ties_repeats_long_texts_clashing_columns_and_no_rows(spark):
 
 
 def test_a_huge_conversation_is_split_and_every_turn_is_trained_on_once(spark):
-    rows = [(1, n, f"p{n % 3}", f"numbered {n}") for n in range(1_000)] + [(1, 7, "p0", f"tied {n}") for n in range(1_000)]
+    rows = [(1, n, f"p{n % 3}", f"numbered {n}") for n in range(1_000)]
+    rows += [(1, 7, "p0", f"tied {n}") for n in range(1_000)]
     examples = rotate_perspectives(turns(spark, rows), part_turns=50).collect()
     assert sorted(text for example in examples for text in trained_on(example)) == sorted(row[3] for row in rows)
     assert max(example.n_turns for example in examples) < 100

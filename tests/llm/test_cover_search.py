@@ -33,7 +33,8 @@ def test_a_tree_covers_its_points_with_separated_children():
 
 def test_most_pairs_of_clustered_data_are_pruned():
     points = clusters(6_000, 16, 3)
-    scored = sum(len(rows) * len(others) for rows, others in unpruned_pairs(CoverTree(points[::10]), CoverTree(points), 10))
+    batches = unpruned_pairs(CoverTree(points[::10]), CoverTree(points), 10)
+    scored = sum(len(rows) * len(others) for rows, others in batches)
     assert scored < 0.15 * 600 * 6_000
 
 

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import duckdb
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,17 +10,12 @@ from starledger.llm import jobs, sql
 from starledger.llm.tables import read_corpus_table
 from starledger.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 @pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.nearest_vectors, jobs.benchmark_overlap, jobs.url_verdicts])
 def test_a_job_matches_its_sql(spark, sample_dir, job):
-    connection = duckdb.connect()
-    for name in ("documents", "embeddings", "benchmark", "pages"):
-        connection.from_arrow(pq.read_table(f"{sample_dir}/{name}.parquet")).create(name)
-    answer, result = connection.execute(getattr(sql, job.__name__.upper())), job(spark, sample_dir)
-    assert result.columns == [column[0] for column in answer.description]
-    assert_rows(result, answer.fetchall())
+    assert_matches_sql(job(spark, sample_dir), sample_dir, getattr(sql, job.__name__.upper()))
 
 
 @pytest.mark.parametrize(
@@ -35,7 +28,8 @@ def test_a_job_returns_every_document_once(spark, sample_dir, job):
 
 def write_corpus(spark, folder: Path, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
     unknown = F.lit(None).cast("string")
-    described = documents(spark, docs).withColumns({"lang": unknown, "source": unknown, "n_chars": F.expr("bigint(len(text))")})
+    details = {"lang": unknown, "source": unknown, "n_chars": F.length("text").cast("long")}
+    described = documents(spark, docs).withColumns(details)
     tables = {
         "documents": with_clashing_columns(described, "kept", "contaminated", "n_dropped"),
         "labels": frame(spark, "doc_id long, quality int, toxic int", labels),
@@ -47,10 +41,13 @@ def write_corpus(spark, folder: Path, docs: list[tuple], labels: list[tuple], it
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
-    # A made-up corpus: insults, junk, a footer, a near copy, a page of nothing but the footer, and a leaked test item.
+    # A made-up corpus: insults, junk, a footer, a near copy, a page of nothing but the footer, a leaked test item,
+    # and a text that six pages carry under their own headings.
     texts = {n: prose(n, 80) + "\nPowered by Nothing" * (n < 9) for n in range(100)}
-    texts |= {n: f"{prose(n, 80)} nincompoop" for n in range(100, 160)} | {n: f"{prose(n, 1)}$$ " * 80 for n in range(160, 220)}
+    texts |= {n: f"{prose(n, 80)} nincompoop" for n in range(100, 160)}
+    texts |= {n: f"{prose(n, 1)}$$ " * 80 for n in range(160, 220)}
     texts |= {300: "Powered by Nothing", 301: f"{texts[50]} again", 302: f"{prose(302, 60)} {prose(999, 20)}"}
+    texts |= {n: f"{prose(n, 4)}\n{prose(400, 76)}" for n in range(400, 406)}
     labels = [(n, int(n < 160), int(100 <= n < 160)) for n in range(220) if n % 4] + [(300, 1, 0)]
     folder = write_corpus(spark, tmp_path, list(texts.items()), labels, [(1, prose(999, 12))])
 
@@ -59,8 +56,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert tuple(docs.columns) == corpus_pipeline.DOCUMENT_COLUMNS
         removed[name] = sorted(row.doc_id for row in before.join(docs, "doc_id", "left_anti").collect())
-    assert list(removed.values()) == [list(range(100, 220)), [300], [301], [302]]
-    remaining = {0: texts[0]} | {n: prose(n, 80) for n in range(1, 100)}
+    assert list(removed.values()) == [list(range(100, 220)), [300, *range(401, 406)], [301], [302]]
+    remaining = {0: texts[0], 400: texts[400]} | {n: prose(n, 80) for n in range(1, 100)}
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in remaining.items()])
     assert_rows(corpus_pipeline.run(spark, folder).where("start = 0").select("doc_id"), [(n,) for n in remaining])
 

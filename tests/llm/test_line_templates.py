@@ -41,7 +41,8 @@ def test_popular_values_do_not_split_a_template(spark):
 @pytest.mark.parametrize("rules", [TemplateRules(), TemplateRules(depth=1, min_fixed_share=0.8, min_docs=3)])
 def test_the_result_equals_building_the_tree_in_memory(spark, rules):
     chance = random.Random(1)
-    texts = [[chance.choices("abcdefgh", [40, 9, 3, 1, 1, 1, 1, 1], k=chance.randrange(9)) for _ in range(6)] for _ in range(200)]
+    lines = [chance.choices("abcdefgh", [40, 9, 3, 1, 1, 1, 1, 1], k=chance.randrange(9)) for _ in range(1_200)]
+    texts = [lines[start : start + 6] for start in range(0, 1_200, 6)]
     leaves, holders, templates = defaultdict(Counter), defaultdict(set), {}
     for tokens in [tokens for text in texts for tokens in text]:
         leaves[len(tokens), *tokens[: rules.depth]].update(enumerate(tokens))
@@ -55,7 +56,8 @@ def test_the_result_equals_building_the_tree_in_memory(spark, rules):
                 fixed = [(at, token) for at, token in enumerate(tokens) if at < rules.depth or leaf[at, token] >= least]
                 templates[doc_id, number] = (len(tokens), *fixed)
                 holders[templates[doc_id, number]].add(doc_id)
-    expected = {n: [line for line in range(6) if len(holders[templates.get((n, line))]) >= rules.min_docs] for n in range(200)}
+    dropped = {place for place, template in templates.items() if len(holders[template]) >= rules.min_docs}
+    expected = {n: [line for line in range(6) if (n, line) in dropped] for n in range(200)}
     docs = documents(spark, [(n, "\n".join(map(" ".join, text))) for n, text in enumerate(texts)])
     assert by_id(drop_template_lines(docs, rules), "dropped_lines") == expected
     assert 100 < sum(map(len, expected.values())) < 1_000
@@ -65,7 +67,8 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     unchanged = [*enumerate(ODD_TEXTS), *[(50, "one document\n" * 9)] * 9, (None, "footer")]
     long_line = prose(1, 20_000)
     changed = [(n, f"own{'x' * n}\nfooter\n{long_line}") for n in (100, 100, 101, 102, 103, 104)]
-    result = drop_template_lines(with_clashing_columns(documents(spark, unchanged + changed), "n_lines", "Dropped_Lines"))
+    docs = with_clashing_columns(documents(spark, unchanged + changed), "n_lines", "Dropped_Lines")
+    result = drop_template_lines(docs)
     assert_rows(result.select("doc_id", "text"), unchanged + [(n, f"own{'x' * n}") for n, _ in changed])
     lines = by_id(result, "n_lines")
     assert (lines[0], lines[1], lines[100]) == (0, 1, 3) and "version" in result.columns

@@ -50,7 +50,7 @@ def test_a_score_is_the_sum_of_masking_each_word_in_turn(spark, model):
         tokens, _ = masked_scoring.tokens_of(pa.array([text], pa.string()))
         inputs = np.pad(vocabulary.inputs[tokens], 2, constant_values=shape.edge)
         expected[doc_id] = sum(
-            plain_class_log_probabilities(shape, weights, inputs[[at, at + 1, at + 3, at + 4]])[vocabulary.classes[token]]
+            plain_class_log_probabilities(shape, weights, np.delete(inputs[at : at + 5], 2))[vocabulary.classes[token]]
             + vocabulary.log_shares[token]
             for at, token in enumerate(tokens)
         )

@@ -48,7 +48,9 @@ def test_odd_rows_get_consistent_figures(spark):
     assert grade_documents(documents(spark, []), model, 2).collect() == []
 
 
-@pytest.mark.parametrize(("graded", "expected"), [([], (None, None, True)), ([(1, 2)], (2, 1, True)), ([(1, 1)], (1, 0, False))])
+@pytest.mark.parametrize(
+    ("graded", "expected"), [([], (None, None, True)), ([(1, 2)], (2, 1, True)), ([(1, 1)], (1, 0, False))]
+)
 def test_ratings_of_one_grade_or_none(spark, graded, expected):
     docs = documents(spark, [(1, "text")])
     result = grade_documents(docs, train_quality_model(docs, ratings(spark, graded)), 2)

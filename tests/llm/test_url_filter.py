@@ -24,7 +24,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
 
     def address() -> tuple[str, str]:
         labels = chance.choices(["a", "b", "ab", "é"], k=chance.randint(1, 4))
-        return ".".join(labels), "/"[: chance.randrange(9)] and "/" + "".join(chance.choices("a/.é", k=chance.randrange(5)))
+        path = "/" + "".join(chance.choices("a/.é", k=chance.randrange(5)))
+        return ".".join(labels), path if chance.randrange(9) else ""
 
     listed = {address(): chance.choice(["allow", "block"]) for _ in range(300)}
     asked, expected = [address() for _ in range(2_000)], []
@@ -49,6 +50,7 @@ def test_a_key_collision_is_settled_by_the_stored_text(tmp_path):
 def test_odd_urls_and_rules(spark):
     listed = [("BAD.test", None, "block"), ("ok.test", "/", "allow"), ("ok.test", "/", "block")]
     ignored = [(None, "/", "block"), ("", "", "block"), ("x.tes", "t", "block"), ("x.test", "/", None)]
+    long_host, long_path = "a." * 50_000 + "ok.test", "/\n" + "p" * 50_000
     cases = {
         None: ("", "", None),
         "": ("", "", None),
@@ -58,7 +60,7 @@ def test_odd_urls_and_rules(spark):
         "http://bad.test:80/": ("bad.test:80", "/", None),
         "http://ok.test": ("ok.test", "", None),
         "http://x.test/r/http://bad.test": ("x.test", "/r/http://bad.test", None),
-        f"http://{'a.' * 50_000}ok.test/\n{'p' * 50_000}": (f"{'a.' * 50_000}ok.test", f"/\n{'p' * 50_000}", "ok.test/"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "ok.test/"),
     }
     urls = with_clashing_columns(pages(spark, [*cases, *cases]), "Host", "rule")
     result = judge_urls(urls, build_rule_index(rules(spark, listed + ignored)))
