@@ -60,7 +60,10 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     A line's yardstick is the support that the required share of its words reach. A word with less than
     half of that is variable, so a popular value does not split a template that is more popular still.
     """
-    forms = materialize(lines.groupBy("leaf", "form", "wording").agg(F.count("*").alias("lines")))
+    words = F.expr(f"size(array_remove(slice(split(wording, ' '), {rules.depth + 1}, length(wording)), '{WILDCARD}'))")
+    needed = F.ceil(words * rules.min_fixed_share).cast("int")
+    counted = lines.groupBy("leaf", "form", "wording").agg(F.count("*").alias("lines"))
+    forms = materialize(counted.withColumn("needed", needed))
     fields = (
         forms.selectExpr("leaf", "form", "lines", "posexplode(split(wording, ' ')) AS (place, token)")
         .where((F.col("place") >= rules.depth) & (F.col("token") != WILDCARD))
@@ -72,7 +75,6 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .groupBy("form")
         .agg(F.expr("sort_array(collect_list(struct(support, place)), false) AS supports"))
     )
-    words = f"size(array_remove(slice(tokens, {rules.depth + 1}, size(tokens)), '{WILDCARD}'))"
     fixed = "filter(supports, word -> 2 * word.support >= get(supports, needed - 1).support).place"
     variable = f"array_except(sequence(0, size(tokens) - 1), concat(sequence(0, {rules.depth - 1}), {fixed}))"
     marks = f"""sort_array(concat(
@@ -81,8 +83,7 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     ))"""
     return (
         balanced_join(forms, supports, ["form"], "left")
-        .selectExpr("form", "split(wording, ' ') AS tokens", "coalesce(supports, array()) AS supports")
-        .withColumn("needed", F.ceil(F.expr(words) * rules.min_fixed_share).cast("int"))
+        .selectExpr("form", "needed", "split(wording, ' ') AS tokens", "coalesce(supports, array()) AS supports")
         .where("size(supports) >= needed")
         .selectExpr("form", "tokens", f"{variable} AS variable")
         .selectExpr("form", f"array_join({marks}.token, ' ') AS template")
