@@ -110,7 +110,7 @@ def tiles(dense: DataFrame, pivot_links: DataFrame, limit: NodeLimit) -> DataFra
     """
     core = pivot_links.selectExpr("leader AS node", "doc_id", "true AS core").distinct()
     marked = balanced_join(dense, core, ["node", "doc_id"], "left")
-    members = materialize(marked.withColumn("core", F.expr("core <=> true OR doc_id = node")))
+    members = marked.withColumn("core", F.expr("core <=> true OR doc_id = node"))
     blocks = members.groupBy("node").agg(
         F.ceil(F.sum(F.when(~F.col("core"), limit.load()))).alias("outer_blocks"),
         F.ceil(F.sum(F.when(F.col("core"), limit.load()))).alias("core_blocks"),

@@ -104,6 +104,21 @@ def _links(sets: DataFrame, docs: DataFrame, similarity: Similarity, limit: Node
     return pivot_links.union(_confirm(_candidate_cells(members, similarity), docs, similarity))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """The `smallest` id that each linked `node` can reach.
+
+    Nearly every group is already a star around one leader. Only the bridges between different leaders
+    of one document go through the iterative closure.
+    """
+    stars = links.select(F.explode(F.array("doc_id", "leader")).alias("member"), "leader")
+    centres = materialize(stars.groupBy("member").agg(F.min("leader").alias("node")))
+    bridges = balanced_join(stars, centres, ["member"]).where("leader != node").select("leader", "node").distinct()
+    bridged = connected_components(both_ways(materialize(bridges), "leader", "node", F.lit(1)))
+    groups = balanced_join(centres, bridged, ["node"], "left").selectExpr("member", "coalesce(group, node) AS group")
+    smallest = groups.groupBy("group").agg(F.min("member").alias("smallest"))
+    return balanced_join(groups, smallest, ["group"]).selectExpr("member AS node", "smallest")
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), limit: NodeLimit = NodeLimit()
 ) -> DataFrame:
@@ -127,9 +142,7 @@ def near_duplicate_groups(
     equal_sets = sketched.where(takes_part).groupBy("digest", "n_shingles", "sketch", "first_nodes")
     sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id")))
 
-    links = _links(sets, docs, similarity, limit)
-    groups = materialize(connected_components(both_ways(links, "doc_id", "leader", F.lit(1))))
-    components = balanced_join(groups, groups.groupBy("group").agg(F.min("node").alias("smallest")), ["group"])
+    components = _components(_links(sets, docs, similarity, limit))
     by_digest = balanced_join(sets.selectExpr("doc_id AS node", "digest"), components, ["node"], "left")
     results = sketched.select("doc_id", "n_shingles", F.when(takes_part, F.col("digest")).alias("digest"))
     return (

@@ -1,6 +1,5 @@
 """Packed sequences, unpacked again and compared with the tokenizer's own ids."""
 
-import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -57,7 +56,8 @@ def test_a_window_is_filled_with_documents_on_its_seeds_subject(spark):
     rows = [(n, " ".join(["the", "of", "and"] * 3 + chance.sample(subjects[n % 10], 12))) for n in range(1_000)]
     sequences = pack(documents(spark, rows), window=256).collect()
     windows = [{piece.doc_id % 10 for piece in row.pieces} for row in sequences]
-    assert sum(len(found) > 1 for found in windows) < 10 < math.sqrt(len(windows))
+    assert len(windows) > 100
+    assert sum(len(found) > 1 for found in windows) < len(subjects)
 
 
 @pytest.mark.parametrize(("count", "ids"), [(3, [1, 1, 1, 9, 9, 9, 9, 9]), (4, [1, 1, 1, 1])])
