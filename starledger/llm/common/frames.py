@@ -1,5 +1,6 @@
 """Running vectorised code over a DataFrame in pieces of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -117,6 +118,19 @@ def sum_over_partitions(
     return total.reshape(-1)[:size]
 
 
+def computed_in_one_task(rows: DataFrame, compute: Callable[[pa.Table], tuple]) -> tuple:
+    """What `compute` makes of a table of bounded size. An executor does the work, and only the result is collected."""
+    schema = to_arrow_schema(rows.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = list(batches)
+        yield [[pickle.dumps(tuple(compute(pa.Table.from_batches(held) if held else schema.empty_table())))]]
+
+    # Spark would start no task for a table that it knows to be empty.
+    results = map_batches(rows.coalesce(1), run, "result binary").collect()
+    return pickle.loads(results[0].result) if results else tuple(compute(schema.empty_table()))
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Every row whose `key` occurs in `wanted`, and a few others, without shuffling `rows`.
 

@@ -2,7 +2,6 @@
 
 import json
 import re
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -64,11 +63,10 @@ def _ranks(tokenizer: Tokenizer, model: dict) -> dict[bytes, int] | None:
     return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
 
 
-def load_vocabulary(tokenizer_file: str) -> Vocabulary:
-    """Read a file of the `tokenizers` library. Only the caller's machine needs to have it."""
-    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-    definition, ids = tokenizer.to_str(), tokenizer.get_vocab()
-    settings = json.loads(definition)
+def parse_vocabulary(definition: str) -> Vocabulary:
+    """Take apart the contents of a file of the `tokenizers` library."""
+    tokenizer = Tokenizer.from_str(definition)
+    settings, ids = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
     _check_settings(settings)
     token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
     token_bytes[list(ids.values())] = [len(token) for token in ids]

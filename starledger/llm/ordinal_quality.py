@@ -5,7 +5,7 @@ All grades share one weight per feature, and ordered thresholds divide the score
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.common.arrays import from_binary, mix, owners, row_counts, row_sums, to_binary
-from starledger.llm.common.frames import Columns, append_computed
+from starledger.llm.common.arrays import from_binary, mix, row_counts, row_slices, row_sums, to_binary
+from starledger.llm.common.frames import Columns, append_computed, computed_in_one_task
 from starledger.llm.common.words import AT_PUNCTUATION, SPACE, Words
 from starledger.operators.joins import balanced_join
 
@@ -23,6 +23,8 @@ MAX_LABELLED = 20_000
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 10_000
+# The fit goes through the examples in blocks of this many features, so that it needs little memory beside them.
+_BLOCK_FEATURES = 1 << 16
 
 
 class OrdinalModel(NamedTuple):
@@ -87,21 +89,41 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     raise ArithmeticError(f"The ordinal regression did not converge in {_MAX_STEPS} steps")
 
 
+def _blocks(features: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Stretches of rows with their features and bounds."""
+    for rows in row_slices(bounds, _BLOCK_FEATURES):
+        own = bounds[rows.start : rows.stop + 1]
+        yield rows, features[own[0] : own[-1]], own - own[0]
+
+
+def _columns(features: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's features as places among the sorted `chosen` ones, leaving out the rest, and their bounds."""
+    used = np.flatnonzero(np.isin(features, chosen, kind="table"))
+    places = np.searchsorted(chosen, features[used]).astype(np.min_scalar_type(len(chosen)))
+    return places, np.searchsorted(used, bounds)
+
+
 def _telling_features(features: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, min_evidence: float) -> np.ndarray:
     """The features whose documents fall below some threshold unusually often or rarely, by a likelihood-ratio test."""
-    counts = np.bincount(features)
-    seen = np.flatnonzero(counts)
-    holders, telling = counts[seen], np.zeros(len(seen), bool)
+
+    def holders_among(chosen: np.ndarray) -> np.ndarray:
+        counts = np.zeros(1 << FEATURE_BITS, np.min_scalar_type(2 * len(ranks)))
+        for rows, held, own in _blocks(features, bounds):
+            np.add.at(counts, held[np.repeat(chosen[rows], np.diff(own))], counts.dtype.type(1))
+        return counts
 
     def fit(low: np.ndarray, total: np.ndarray) -> np.ndarray:
         return sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (low, total - low))
 
-    for rank in range(ranks.max()):
-        below = ranks <= rank
-        low = np.bincount(features[np.repeat(below, np.diff(bounds))], minlength=len(counts))[seen]
-        gain = fit(low, holders) + fit(below.sum() - low, len(ranks) - holders) - fit(below.sum(), len(ranks))
-        telling |= 2 * gain >= min_evidence
-    return seen[telling]
+    holders, telling = holders_among(ranks >= 0), []
+    for below in (ranks <= rank for rank in range(ranks.max())):
+        low_holders = holders_among(below)
+        for first in range(0, len(holders), _BLOCK_FEATURES):
+            seen = first + np.flatnonzero(holders[first : first + _BLOCK_FEATURES])
+            low, total = low_holders[seen].astype(int), holders[seen].astype(int)
+            gain = fit(low, total) + fit(below.sum() - low, len(ranks) - total) - fit(below.sum(), len(ranks))
+            telling.append(seen[2 * gain >= min_evidence])
+    return np.unique(np.concatenate(telling))
 
 
 def fit_ordinal(
@@ -112,22 +134,23 @@ def fit_ordinal(
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
     telling, cuts = _telling_features(features, bounds, ranks, min_evidence), len(grades) - 1
-    used = np.flatnonzero(np.isin(features, telling, kind="table"))
-    columns, rows = np.searchsorted(telling, features[used]), owners(np.searchsorted(used, bounds))
+    blocks = [(rows, *_columns(held, own, telling)) for rows, held, own in _blocks(features, bounds)]
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         return np.cumsum([point[0], *np.logaddexp(0, point[1:cuts])])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, edges = point[cuts:], np.array([-np.inf, *thresholds_of(point), np.inf])
-        scores = np.bincount(rows, weights[columns], len(ranks))
+        scores = np.concatenate([row_sums(weights.take(columns), own) for _, columns, own in blocks])
         above, below, gaps = edges[ranks + 1] - scores, edges[ranks] - scores, np.maximum(np.diff(edges), 1e-12)[ranks]
         losses = np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(-np.expm1(-gaps))
         squeeze = np.exp(-gaps) / -np.expm1(-gaps)
         at_above, at_below = -_sigmoid(-above) - squeeze, _sigmoid(below) + squeeze
         at_thresholds = np.bincount(ranks, at_above)[:-1] + np.bincount(ranks, at_below)[1:]
         at_steps = np.cumsum(at_thresholds[::-1])[::-1] * np.array([1, *_sigmoid(point[1:cuts])])
-        at_weights = penalty * weights - np.bincount(columns, (at_above + at_below)[rows], len(weights))
+        at_weights = penalty * weights
+        for rows, columns, own in blocks:
+            at_weights -= np.bincount(columns, np.repeat(at_above[rows] + at_below[rows], np.diff(own)), len(weights))
         return losses.sum() + penalty * (weights @ weights) / 2, np.concatenate([at_steps, at_weights])
 
     best = _minimise(objective, np.zeros(cuts + len(telling)))
@@ -156,17 +179,19 @@ def train_quality_model(
     described = append_computed(
         labelled, F.col("text"), lambda texts: [to_binary(*hashed_features(texts))], "features binary"
     )
-    examples = described.drop("text").distinct().toArrow()
-    examples = examples.sort_by([(name, "ascending") for name in examples.column_names])
-    features, bounds = from_binary(examples["features"], np.int32)
-    return fit_ordinal(features, bounds, examples["grade"].to_numpy(), penalty, min_evidence)
+    # The limit repeats the bound; the order makes the rounding of the fit the same in every run.
+    examples = described.drop("text").distinct().orderBy("doc_id", "grade", "features").limit(max_labelled)
+
+    def fit(table: pa.Table) -> OrdinalModel:
+        return fit_ordinal(*from_binary(table["features"], np.int32), table["grade"].to_numpy(), penalty, min_evidence)
+
+    return OrdinalModel(*computed_in_one_task(examples, fit))
 
 
 def grade_tails(model: OrdinalModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's score and its probability of reaching each of the model's grades."""
-    features, bounds = hashed_features(texts)
-    used = np.flatnonzero(np.isin(features, model.features, kind="table"))
-    scores = row_sums(model.weights[np.searchsorted(model.features, features[used])], np.searchsorted(used, bounds))
+    columns, bounds = _columns(*hashed_features(texts), model.features)
+    scores = row_sums(model.weights[columns], bounds)
     return scores, _sigmoid(scores[:, None] - np.array([-np.inf, *model.thresholds]))
 
 

@@ -8,6 +8,7 @@ and opens the next, so only the last window of a shard is padded.
 
 from collections.abc import Iterator
 from itertools import chain
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,16 @@ from starledger.llm.common.arrays import (
     run_bounds,
     to_binary,
 )
-from starledger.llm.common.frames import Columns, in_slices, map_batches, map_groups, sum_over_partitions, text_slices
-from starledger.llm.common.tokens import Vocabulary, WordwiseEncoder, load_vocabulary
+from starledger.llm.common.frames import (
+    Columns,
+    computed_in_one_task,
+    in_slices,
+    map_batches,
+    map_groups,
+    sum_over_partitions,
+    text_slices,
+)
+from starledger.llm.common.tokens import Vocabulary, WordwiseEncoder, parse_vocabulary
 from starledger.llm.common.words import AT_PUNCTUATION, Words
 
 WINDOW_TOKENS = 2048
@@ -199,12 +208,14 @@ def pack_documents(
     32-bit) and `pieces`. A piece holds `length` ids of `doc_id`, from `start` of its `doc_tokens`, at
     `offset` in the sequence. Each id lies in exactly one piece. A short sequence is padded to `window`
     unless its length is a power of two. Larger shards offer closer neighbours and need more memory.
+    Only the caller's machine needs to have `tokenizer_file`.
 
     A null text is empty and so is just `end_id`. A long text runs over as many sequences as it needs.
     Every row is packed, whether repeated or without id, and ties go to the smaller id, so the result
     does not depend on partitioning. Other columns are ignored; no rows give no rows.
     """
-    vocabulary = load_vocabulary(tokenizer_file)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    vocabulary = Vocabulary(*computed_in_one_task(docs.sparkSession.range(1), lambda _: parse_vocabulary(definition)))
     id_type = "<u2" if max(end_id + 1, len(vocabulary.token_bytes)) <= 1 << 16 else "<u4"
 
     def pack(batch: pa.RecordBatch, shards: np.ndarray) -> Iterator[Columns]:

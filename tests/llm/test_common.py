@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starledger.llm.common.frames import map_groups, probably_among, sum_over_partitions
-from starledger.llm.common.tokens import WordwiseEncoder, load_vocabulary
+from starledger.llm.common.tokens import WordwiseEncoder, parse_vocabulary
 from starledger.llm.common.words import AT_PUNCTUATION, AT_WHITE_SPACE, Words
 from starledger.llm.jobs import default_tokenizer
 from starledger.session import session_settings
@@ -28,8 +28,8 @@ def tokenizer():
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return WordwiseEncoder(load_vocabulary(default_tokenizer()))
+def encoder(tokenizer):
+    return WordwiseEncoder(parse_vocabulary(tokenizer.to_str()))
 
 
 @pytest.mark.parametrize(
@@ -60,20 +60,18 @@ def test_every_character_of_the_basic_plane_is_encoded_as_the_tokenizer_does(tok
     assert ids.tolist() == [number for text in texts for number in tokenizer.encode(text, add_special_tokens=False).ids]
 
 
-def test_merges_that_do_not_follow_the_ids_are_still_obeyed(tokenizer, tmp_path):
+def test_merges_that_do_not_follow_the_ids_are_still_obeyed(tokenizer):
     settings = json.loads(tokenizer.to_str())
     settings["model"]["merges"].reverse()
-    (tmp_path / "reversed.json").write_text(json.dumps(settings))
-    vocabulary, text = load_vocabulary(str(tmp_path / "reversed.json")), "an unremarkable sentence"
-    assert vocabulary.ranks is None and load_vocabulary(default_tokenizer()).ranks
+    vocabulary, text = parse_vocabulary(json.dumps(settings)), "an unremarkable sentence"
+    assert vocabulary.ranks is None and parse_vocabulary(tokenizer.to_str()).ranks
     expected = Tokenizer.from_str(vocabulary.definition).encode(text).ids
     assert WordwiseEncoder(vocabulary).encode(pa.array([text]))[0].tolist() == expected != tokenizer.encode(text).ids
 
 
-def test_a_tokenizer_that_cannot_be_applied_word_by_word_is_refused(tokenizer, tmp_path):
-    (tmp_path / "spaced.json").write_text(tokenizer.to_str().replace('_prefix_space":false', '_prefix_space":true'))
+def test_a_tokenizer_that_cannot_be_applied_word_by_word_is_refused(tokenizer):
     with pytest.raises(ValueError, match="byte-level"):
-        load_vocabulary(str(tmp_path / "spaced.json"))
+        parse_vocabulary(tokenizer.to_str().replace('_prefix_space":false', '_prefix_space":true'))
 
 
 def test_groups_arrive_whole_across_batches(spark):
