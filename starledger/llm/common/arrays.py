@@ -1,6 +1,6 @@
 """NumPy and Arrow idioms for ragged data: many rows' values in one array, divided by `bounds`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +59,12 @@ def row_counts(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct & 0xFFFFFFFF, np.diff(runs), np.searchsorted(distinct, np.arange(len(bounds)) << 32)
 
 
+def joined_rows(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's values from all the parts, which are pairs of values and bounds, and their bounds."""
+    by_row = np.argsort(np.concatenate([owners(bounds) for _, bounds in parts]), kind="stable")
+    return np.concatenate([values for values, _ in parts])[by_row], sum(bounds for _, bounds in parts)
+
+
 def row_slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive stretches of whole rows with at most `size` values, or with one longer row."""
     first = 0

@@ -13,14 +13,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.common.arrays import from_binary, mix, row_counts, row_slices, row_sums, to_binary
+from starledger.llm.common.arrays import (
+    from_binary,
+    joined_rows,
+    mix,
+    owners,
+    row_counts,
+    row_slices,
+    row_sums,
+    to_binary,
+)
 from starledger.llm.common.frames import Columns, append_computed, computed_in_one_task
-from starledger.llm.common.words import AT_PUNCTUATION, SPACE, Words
+from starledger.llm.common.words import AT_PUNCTUATION, SPACE, Words, hash_spans
 from starledger.operators.joins import balanced_join
 
 FEATURE_BITS = 22
 MAX_LABELLED = 20_000
 
+# A stem is the first bytes of a word, and carries what is learnt about the word over to its other forms.
+STEM_BYTES = (5, 7)
+# A long text holds nearly every stem and punctuation mark by chance, so they count only from one in so many words.
+WORDS_PER_STEM, WORDS_PER_MARK = 128, 4
+
 _TOLERANCE = 1e-9
 _MAX_STEPS = 10_000
 # The fit goes through the examples in blocks of this many features, so that it needs little memory beside them.
@@ -36,10 +50,33 @@ class OrdinalModel(NamedTuple):
     weights: np.ndarray
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's features and their bounds: its distinct words, and the ranges that its proportions fall in."""
-    words = Words.of(texts, AT_PUNCTUATION)
-    vocabulary, repeats, bounds = row_counts(words.slots(FEATURE_BITS), words.bounds)
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (mix(values) >> (64 - FEATURE_BITS)).view(np.int64)
+
+
+def _is_mark(words: Words) -> np.ndarray:
+    return (words.folded == SPACE) & (words.original > SPACE)
+
+
+def _frequent(words: Words, places: np.ndarray, values: np.ndarray, words_each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the values found at these places of the buffer, those that a text holds at least once in `words_each`."""
+    slots, counts, bounds = row_counts(_slots(values), np.searchsorted(places, words.text_starts))
+    frequent = np.flatnonzero(counts * words_each >= np.diff(words.bounds)[owners(bounds)])
+    return slots[frequent], np.searchsorted(frequent, bounds)
+
+
+def _stems(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    starts = words.starts[words.ends - words.starts >= size]
+    return _frequent(words, starts, hash_spans(words.folded, starts, starts + size), WORDS_PER_STEM)
+
+
+def _marks(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    places = np.flatnonzero(_is_mark(words))
+    return _frequent(words, places, hash_spans(words.original, places, places + 1), WORDS_PER_MARK)
+
+
+def _style(words: Words, repeats: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges that each text's proportions fall in, given the `repeats` of its distinct words."""
     count, size = np.maximum(np.diff(words.bounds), 1), np.diff(words.text_starts)
 
     def share_of_bytes(chosen: np.ndarray) -> np.ndarray:
@@ -51,16 +88,24 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         5 * np.diff(bounds) / count,
         5 * row_sums((repeats == 1).astype(int), bounds) / count,
         5 * np.sqrt(share_of_bytes((words.folded != SPACE) & (words.folded != words.original))),
-        5 * np.sqrt(share_of_bytes((words.folded == SPACE) & (words.original > SPACE))),
+        5 * np.sqrt(share_of_bytes(_is_mark(words))),
         5 * np.sqrt(share_of_bytes((words.folded >= ord("0")) & (words.folded <= ord("9")))),
         10 * np.sqrt(share_of_bytes(words.original == ord("\n"))),
     ]
     # Two staggered sets of ranges, so that nearby values share at least one.
     steps = np.column_stack([proportion + shift for proportion in proportions for shift in (0, 0.5)]).astype(np.uint64)
     traits = steps.shape[1]
-    style = mix((steps + 1) * traits + np.arange(traits, dtype=np.uint64)) >> (64 - FEATURE_BITS)
-    features = np.insert(vocabulary, np.repeat(bounds[:-1], traits), style.reshape(-1).view(np.int64))
-    return features.astype(np.int32), bounds + traits * np.arange(len(bounds))
+    style = _slots((steps + 1) * traits + np.arange(traits, dtype=np.uint64))
+    return style.reshape(-1), traits * np.arange(len(bounds))
+
+
+def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's features and their bounds: its distinct words, its frequent stems and marks, and its proportions."""
+    words = Words.of(texts, AT_PUNCTUATION)
+    vocabulary, repeats, bounds = row_counts(words.slots(FEATURE_BITS), words.bounds)
+    stems = [_stems(words, size) for size in STEM_BYTES]
+    features, bounds = joined_rows([(vocabulary, bounds), *stems, _marks(words), _style(words, repeats, bounds)])
+    return features.astype(np.int32), bounds
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

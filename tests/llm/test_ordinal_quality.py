@@ -30,10 +30,21 @@ def test_held_out_toxic_and_junk_documents_go_and_clean_ones_stay(spark, sample_
     model = train_quality_model(docs, rated.where("doc_id % 4 != 0"))
     held_out = grade_documents(docs.join(rated.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN_GRADE)
     means = held_out.select("grade", "kept", "expected_grade").toPandas().groupby("grade").mean()
-    assert means.kept[CLEAN_GRADE] > 0.98 and means.kept[JUNK_GRADE] < 0.05 and means.kept[TOXIC_GRADE] < 0.1
+    assert means.kept[CLEAN_GRADE] > 0.99 and means.kept[JUNK_GRADE] < 0.05 and means.kept[TOXIC_GRADE] < 0.02
     assert means.expected_grade.tolist() == pytest.approx([0, 1, 2], abs=0.3)
 
 
+def test_unseen_forms_of_a_telling_word_count_but_a_stray_stem_in_a_long_text_does_not(spark):
+    def insult(seed: int) -> str:
+        # A made-up insult that never has the same ending twice.
+        return f"nincompoop{prose(seed, 2).replace(' ', '')}"
+
+    rows = [(n, f"{prose(n, 60)} {insult(n) if n % 2 else prose(1_000 + n, 1)}") for n in range(300)]
+    model = train_quality_model(documents(spark, rows), ratings(spark, [(n, 1 - n % 2) for n in range(200)]))
+    unseen = documents(spark, [*rows[200:], (300, f"{prose(300, 5_000)} {insult(300)}")])
+    assert by_id(grade_documents(unseen, model, 1), "kept") == {n: n % 2 == 0 for n in range(200, 301)}
+
+
 def test_odd_rows_get_consistent_figures(spark):
     # Made-up texts, in which one word gives the grade away.
     rows = [(n, f"{prose(n, 30)} {['awful', 'fair', 'superb'][n % 3]}") for n in range(300)]
