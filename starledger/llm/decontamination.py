@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from starledger.llm.common.arrays import bounds_of, run_bounds
 from starledger.llm.common.frames import Columns, append_computed, other_columns
 from starledger.llm.common.words import AT_PUNCTUATION, SPACE, Words
+from starledger.operators.joins import balanced_join
+from starledger.operators.unions import stack
 from starledger.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -29,7 +31,7 @@ _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>
 _RESULTS = ("n_words", "hit_spans", "item_ids", "n_hit", "contaminated")
 
 _MERGED_SPANS = f"""aggregate(
-    sort_array(concat(earlier_spans, hit_spans)),
+    sort_array(concat(hit_spans, coalesce(further_spans, array()))),
     CAST(array() AS {_SPANS}),
     (done, next) -> CASE
         WHEN size(done) = 0 OR next.first_word > element_at(done, -1).end_word THEN array_append(done, next)
@@ -105,6 +107,20 @@ def _scan_for(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame
     return append_computed(docs, F.col("document.text"), lambda texts: _scan(Patterns(*shared.value), texts), columns)
 
 
+def _with_further_hits(scanned: DataFrame, docs: DataFrame, shares: list[DataFrame], window_words: int) -> DataFrame:
+    """Merge in what further shares of the benchmark hit. Only the hits of each are saved, never the texts."""
+    digest = F.unhex(F.sha2("document.text", 256)).alias("digest")
+    found = (_scan_for(docs, items, window_words).where("size(hit_spans) > 0") for items in shares)
+    hits = stack([materialize(rows.select(digest, "hit_spans", "item_ids").distinct()) for rows in found])
+    further = hits.groupBy("digest").agg(
+        F.flatten(F.collect_list("hit_spans")).alias("further_spans"),
+        F.flatten(F.collect_list("item_ids")).alias("further_ids"),
+    )
+    item_ids = F.expr("sort_array(array_union(item_ids, coalesce(further_ids, array())))")
+    joined = balanced_join(scanned.select("*", digest), materialize(further), ["digest"], "left")
+    return joined.withColumns({"hit_spans": F.expr(_MERGED_SPANS), "item_ids": item_ids})
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -129,16 +145,14 @@ def find_contamination(
     one that is repeated is listed once. An empty benchmark hits nothing; no documents give no rows.
     """
     items = benchmark.select("item_id", F.explode(F.array(*item_columns)).alias("text")).where("text != ''").distinct()
-    shares = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_text_bytes))
-    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
+    count = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_text_bytes))
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    first_share, *further_shares = [items.where(share == number) for number in range(count)]
 
     wrapped = docs.select(F.struct(*other_columns(docs, *_RESULTS)).alias("document"))
-    scanned = _scan_for(wrapped, items.where(share == 0), window_words)
-    for number in range(1, shares):
-        earlier = materialize(scanned.selectExpr("document", "hit_spans AS earlier_spans", "item_ids AS earlier_ids"))
-        scanned = _scan_for(earlier, items.where(share == number), window_words).withColumns(
-            {"hit_spans": F.expr(_MERGED_SPANS), "item_ids": F.sort_array(F.array_union("earlier_ids", "item_ids"))}
-        )
+    scanned = _scan_for(wrapped, first_share, window_words)
+    if further_shares:
+        scanned = _with_further_hits(scanned, wrapped, further_shares, window_words)
     return scanned.selectExpr(
         "document.*",
         "n_words",

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from starledger.llm import decontamination
 from starledger.llm.decontamination import find_contamination
+from starledger.workspace import materialize
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows, executed_plan, frame
 
@@ -39,6 +41,16 @@ def test_hits_equal_those_of_every_window(spark, automaton_text_bytes):
     assert_rows(result.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
 
 
+def test_a_benchmark_in_shares_gives_the_same_rows_and_saves_no_text(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: saved.append(rows) or materialize(rows))
+    items = benchmark(spark, [(n, prose(n, 12)) for n in range(8)])
+    leak = " ".join(prose(n, 12) for n in range(8))
+    docs = documents(spark, [(1, leak), (1, leak), (None, leak), (1, prose(9, 30)), (2, None), (3, prose(3, 11))])
+    assert_rows(find_contamination(docs, items, automaton_text_bytes=250), find_contamination(docs, items).collect())
+    assert saved and all("document" not in rows.columns and rows.count() <= 2 for rows in saved)
+
+
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     items = frame(spark, "item_id string, question string, answer string", [("q7", "who ate the crêpe", "the old dog")])
     docs = frame(spark, "text string", [("😀 Été: WHO  ate\nthe crêpe?! Hm… no. The old, dog. the end",)])
