@@ -84,6 +84,11 @@ def other_columns(rows: DataFrame, *names: str) -> list[str]:
     return [quoted(name) for name in rows.columns if name.lower() not in names]
 
 
+def computed_once(value: Column) -> Column:
+    """`value` behind a generator. Spark would otherwise copy its expression into every later filter that reads it."""
+    return F.explode(F.array(value))
+
+
 def append_computed(rows: DataFrame, text: Column, compute: Callable[[pa.Array], Columns], columns: str) -> DataFrame:
     """Append what `compute` makes of each slice of texts, replacing columns of the same names. Nothing is shuffled."""
     declared = StructType.fromDDL(columns)

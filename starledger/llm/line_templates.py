@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.common.edits import TEXT_KEY, versioned, with_edits
-from starledger.llm.common.frames import probably_among
+from starledger.llm.common.frames import computed_once, probably_among
 from starledger.operators.joins import balanced_join
 from starledger.workspace import materialize
 
@@ -32,16 +32,22 @@ class TemplateRules:
 
 
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """The `tokens` and `leaf` of each line that is not blank. Tokens with digits are variable, unless all are."""
+    """The `leaf` of each line that is not blank, and its `wording`: its tokens with single spaces between them.
+
+    Tokens with digits are variable, unless all are.
+    """
     spaced = F.expr(r"replace(replace(text, '\t', ' '), '\r', ' ')")
     lines = versioned(docs).select(*TEXT_KEY, F.posexplode(F.split(spaced, "\n")).alias("line_number", "line"))
     line = F.col("line")
+    tidied = F.trim(F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line))
     has_both = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
     masked = F.when(has_both, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
+    spaces = F.expr("octet_length(wording) - octet_length(replace(wording, ' ', ''))")
     return (
         lines.where("trim(line) != ''")
-        .select(*TEXT_KEY, "line_number", F.array_remove(F.split(masked, " "), "").alias("tokens"))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
+        .withColumn("line", tidied)
+        .select(*TEXT_KEY, "line_number", masked.alias("wording"))
+        .withColumn("leaf", computed_once(F.xxhash64(spaces, F.substring_index("wording", " ", depth))))
     )
 
 
@@ -50,7 +56,7 @@ def _lines_in_crowded_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame
     lines = _parsed_lines(docs, rules.depth)
     crowded = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_docs)
     return probably_among(lines, materialize(crowded), "leaf").selectExpr(
-        *TEXT_KEY, "line_number", "leaf", "xxhash64(tokens) AS form", "array_join(tokens, ' ') AS wording"
+        *TEXT_KEY, "line_number", "leaf", "xxhash64(wording) AS form", "wording"
     )
 
 
@@ -120,15 +126,12 @@ def drop_template_lines(
     if keep_first:
         unwanted = unwanted.where("doc_id != first_doc")
     edits = unwanted.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("line_number")).alias("dropped_lines"))
-    remaining = "transform(array_except(sequence(0, size(text) - 1), dropped_lines), number -> text[number])"
+    remaining = "transform(array_except(sequence(0, size(lines) - 1), dropped_lines), number -> lines[number])"
+    shortened = rf"transform(array(split(text, '\n')), lines -> array_join({remaining}, '\n'))[0]"
     return (
         with_edits(docs, edits)
-        .withColumns({"text": F.split("text", "\n"), "dropped_lines": F.expr("coalesce(dropped_lines, array())")})
-        .withColumns(
-            {
-                "text": F.expr(rf"if(text IS NULL, NULL, array_join({remaining}, '\n'))"),
-                "n_lines": F.expr("coalesce(array_size(text), 0)"),
-                "n_dropped": F.size("dropped_lines"),
-            }
-        )
+        .withColumn("dropped_lines", F.expr("coalesce(dropped_lines, array())"))
+        .withColumn("n_lines", F.expr(r"coalesce(array_size(split(text, '\n')), 0)"))
+        .withColumn("n_dropped", F.size("dropped_lines"))
+        .withColumn("text", computed_once(F.expr(f"if(n_dropped = 0, text, {shortened})")))
     )

@@ -63,6 +63,20 @@ def test_the_result_equals_building_the_tree_in_memory(spark, rules):
     assert 100 < sum(map(len, expected.values())) < 1_000
 
 
+def test_spacing_does_not_part_the_lines_of_a_template(spark):
+    footers = ["made up footer", " made up footer ", "made  up   footer", "made\tup \tfooter\r", "made up footer  "]
+    docs = documents(spark, enumerate([*footers, "made up footer too", "madeup footer"]))
+    assert by_id(drop_template_lines(docs), "n_dropped") == {n: int(n < 5) for n in range(7)}
+
+
+def test_a_filter_on_the_result_does_not_repeat_the_edit(spark):
+    own_lines = "\n".join(f"own{'x' * (n % 3)}" for n in range(50_000))
+    docs = documents(spark, [(0, f"footer\n{own_lines}"), *[(n, "footer") for n in range(1, 5)]])
+    result = drop_template_lines(with_clashing_columns(docs, "lines")).where("length(text) > 0 AND text RLIKE 'own'")
+    assert executed_plan(result).count("array_except") == 1
+    assert by_id(result, "text") == {0: own_lines}
+
+
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     unchanged = [*enumerate(ODD_TEXTS), *[(50, "one document\n" * 9)] * 9, (None, "footer")]
     long_line = prose(1, 20_000)
