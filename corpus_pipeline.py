@@ -20,8 +20,6 @@ from starledger.session import build_session
 from starledger.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# More recurring text than headers and footers account for.
-BOILERPLATE_CHARS = 300
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +34,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but their first document, and bring `n_chars` up to date where a text changes.
 
-    A document goes if this leaves it blank, or takes most of it and more than `BOILERPLATE_CHARS`: it
-    was a copy, and only scraps remain. Texts that were null or blank already stay.
+    A document goes only if this leaves it blank. Texts that were null or blank already stay.
     """
-    measured = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("length_before"))
-    untouched, left = F.col("n_dropped") == 0, F.length("text")
-    only_trimmed = F.col("length_before") - left <= F.greatest(left, F.lit(BOILERPLATE_CHARS))
+    untouched = F.col("n_dropped") == 0
     return (
-        drop_template_lines(measured, keep_first=True)
-        .where(untouched | (only_trimmed & F.col("text").rlike(r"\S")))
-        .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(left))
+        drop_template_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
+        .where(untouched | F.col("text").rlike(r"\S"))
+        .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
         .select(*DOCUMENT_COLUMNS)
     )
 

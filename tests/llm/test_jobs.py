@@ -56,12 +56,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert tuple(docs.columns) == corpus_pipeline.DOCUMENT_COLUMNS
         removed[name] = sorted(row.doc_id for row in before.join(docs, "doc_id", "left_anti").collect())
-    assert list(removed.values()) == [list(range(100, 220)), [300, *range(401, 406)], [301], [302]]
+    assert list(removed.values()) == [list(range(100, 220)), [300], [301], [302]]
     remaining = {0: texts[0], 400: texts[400]} | {n: prose(n, 80) for n in range(1, 100)}
+    remaining |= {n: prose(n, 4) for n in range(401, 406)}
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in remaining.items()])
     assert_rows(corpus_pipeline.run(spark, folder).where("start = 0").select("doc_id"), [(n,) for n in remaining])
 
 
+def test_a_short_text_keeps_its_own_lines_beside_a_longer_shared_passage(spark, tmp_path):
+    # Made-up pages: six carry one passage under a shorter text of their own, and the last is only the passage.
+    passage, own = prose(50, 90), {n: prose(n, 60) for n in range(6)}
+    texts = {n: f"{text}\n{passage}" for n, text in own.items()} | {6: f" \n{passage}"}
+    folder = write_corpus(spark, tmp_path, list(texts.items()), [], [])
+    stripped = corpus_pipeline.strip_template_lines(spark, read_corpus_table(spark, folder, "documents"), folder)
+    remaining = own | {0: texts[0]}
+    assert_rows(stripped.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in remaining.items()])
+
+
 @pytest.mark.parametrize("docs", [[], [*enumerate(ODD_TEXTS), (None, "x"), (20, "twice"), (20, "twice")]], ids=len)
 def test_odd_rows_and_empty_tables_pass_through_the_pipeline(spark, tmp_path, docs):
     folder = write_corpus(spark, tmp_path, docs, [(0, None, None)][: len(docs)], [(None, None)][: len(docs)])
