@@ -2,7 +2,7 @@
 
 1. Every text becomes a sketch, and equal sets are represented by their first document.
 2. Independent trees branch the sets by selected minwise tokens, in Spark while nodes are large and
-   within a task from there. Leaves are compared exhaustively by sketch.
+   within a task from there. Leaves, and the tiles of dense nodes, are compared exhaustively by sketch.
 3. Sets that may be linked form a cell. A cell that several trees find is confirmed once, on full sets,
    and yields one link per member instead of all its pairs.
 4. The links are closed into components.
@@ -61,10 +61,11 @@ def _candidate_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
     def search(batch: pa.RecordBatch, nodes: np.ndarray) -> Iterator[Columns]:
         names, ids, sizes = (batch[column].to_numpy() for column in ("node", "doc_id", "n_shingles"))
         sketches = from_binary(batch["sketch"])[0].reshape(-1, SKETCH_SIZE)
+        tiled = batch["is_tile"].take(nodes[:-1]).to_pylist()
         labels = np.concatenate(
             [
-                start + candidate_groups(sketches[start:end], sizes[start:end], similarity, int(names[start]))
-                for start, end in zip(nodes, nodes[1:])
+                start + candidate_groups(sketches[start:end], sizes[start:end], similarity, int(names[start]), is_tile)
+                for start, end, is_tile in zip(nodes, nodes[1:], tiled)
             ]
         )
         cells = np.zeros(len(ids), np.uint64)
@@ -97,10 +98,11 @@ def _confirm(cells: DataFrame, docs: DataFrame, similarity: Similarity) -> DataF
 def _links(sets: DataFrame, docs: DataFrame, similarity: Similarity, limit: NodeLimit) -> DataFrame:
     """Pairs of `doc_id` and `leader` that connect the distinct sets just as all their links do."""
     members, dense = forest.grow(sets, similarity, limit)
+    members = members.withColumn("is_tile", F.lit(False))
     if dense.isEmpty():
         return _confirm(_candidate_cells(members, similarity), docs, similarity)
     pivot_links = _confirm(forest.pivot_cells(dense, limit), docs, similarity)
-    members = members.union(forest.tiles(dense, pivot_links, limit))
+    members = members.union(forest.tiles(dense, pivot_links, limit).withColumn("is_tile", F.lit(True)))
     return pivot_links.union(_confirm(_candidate_cells(members, similarity), docs, similarity))
 
 

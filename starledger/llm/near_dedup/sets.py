@@ -114,10 +114,16 @@ def _leaves(sketches: np.ndarray, branches: int, node: int) -> Iterator[np.ndarr
         yield rows
 
 
-def candidate_groups(sketches: np.ndarray, sizes: np.ndarray, similarity: Similarity, node: int) -> np.ndarray:
-    """Labels that unite the rows of a node which meet in a leaf and may be linked, judging by size and sketch."""
+def candidate_groups(
+    sketches: np.ndarray, sizes: np.ndarray, similarity: Similarity, node: int, is_tile: bool
+) -> np.ndarray:
+    """Labels that unite the rows of a node which meet in a leaf and may be linked, judging by size and sketch.
+
+    A tile is one leaf: it stands for all trees at once, so no other would make up for a pair that branching parted.
+    """
     labels, needed = np.arange(len(sketches)), similarity.min_agreement
-    for rows in _leaves(sketches, similarity.branches, node):
+    leaves = [np.arange(len(sketches))] if is_tile else _leaves(sketches, similarity.branches, node)
+    for rows in leaves:
         step = max(1, _BLOCK_CELLS // (len(rows) * SKETCH_SIZE))
         for start in range(0, len(rows), step):
             block, later = rows[start : start + step], rows[start:]

@@ -1,7 +1,9 @@
 """The chosen-path join against comparing every pair."""
 
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from starledger.llm.near_dedup import forest
@@ -24,6 +26,22 @@ def brute_force(texts: list[str | None], similarity: Similarity = Similarity())
     return [(doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in enumerate(labels)]
 
 
+def components_of_all_pairs(texts: list[str]) -> dict[int, int]:
+    """Each text's smallest linked id under the default similarity, from a matrix of every pair's shared shingles."""
+    holders = defaultdict(list)
+    for doc_id, words in enumerate(map(str.split, texts)):
+        for shingle in {tuple(words[at : at + 5]) for at in range(len(words) - 4)}:
+            holders[shingle].append(doc_id)
+    shared = np.zeros((len(texts), len(texts)), np.int32)
+    for ids, shingles in Counter(map(tuple, holders.values())).items():
+        shared[np.ix_(ids, ids)] += shingles
+    sizes, labels = shared.diagonal(), np.arange(len(texts))
+    ones, others = np.nonzero(100 * shared >= 75 * (sizes[:, None] + sizes - shared))
+    while (labels[ones] != labels[others]).any():
+        np.minimum.at(labels, ones, labels[others])
+    return dict(enumerate(labels.tolist()))
+
+
 def families() -> list[str | None]:
     """Copies at every distance from their original, a long chain, and texts that merely share a passage."""
     base, passage, scroll = prose(1, 150), prose(2, 60), prose(3, 600).split()
@@ -65,6 +83,15 @@ def test_a_large_group_of_near_copies_is_settled_without_pairing_its_members(spa
     assert made[0].count() == 0
 
 
+def test_no_link_is_lost_in_the_fringe_of_a_large_loose_group(spark):
+    # Every text is close to the first without being linked to it, and has one partner right at the threshold.
+    texts = [prose(0, 64)]
+    texts += [f"{texts[0]} n{seed} {prose(seed, words)}" for seed in range(1, 2_001) for words in (20, 47)]
+    found = by_id(near_duplicate_groups(documents(spark, enumerate(texts))), "component_id")
+    assert len(set(found.values())) == 2_001
+    assert found == components_of_all_pairs(texts)
+
+
 def test_a_flood_of_one_row_is_compared_once(spark):
     text = prose(9, 30)
     flood = spark.range(100_000).selectExpr("1L AS doc_id", f"'{text}' AS text")
