@@ -5,7 +5,7 @@ Only built-in Spark functions are used.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import balanced_join
@@ -16,8 +16,8 @@ UNKNOWN_SPEAKER = "unknown"
 PART_TURNS = 512
 
 
-def _turns(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """The turns with their `part`, and with nothing in `speaker` or `text` that could pass for a control marker."""
+def _turns(conversations: DataFrame) -> DataFrame:
+    """The turns, with nothing in `speaker` or `text` that could pass for a control marker."""
 
     def defused(text: Column) -> Column:
         return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
@@ -25,23 +25,52 @@ def _turns(conversations: DataFrame, part_turns: int) -> DataFrame:
     name = F.trim(F.regexp_replace(defused(F.col("role")), r"\s+", " "))
     return conversations.select(
         "conv_id",
-        F.expr(f"coalesce(turn DIV {part_turns:d}, 0) AS part"),
         "turn",
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(defused(F.col("text")), F.lit("")).alias("text"),
     )
 
 
-def _dialogues(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The distinct `turns` of each part in order. A part that repeated turn numbers overfill is dealt into variants."""
-    overfull = (
-        turns.groupBy("conv_id", "part")
-        .agg(F.ceil(F.count_distinct(F.xxhash64("turn", "speaker", "text")) / part_turns).alias("variants"))
-        .where("variants > 1")
+def _places(spoken: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn number's `part`, and the part's `variants`, in conversations of more than `part_turns` distinct turns.
+
+    Earlier turns are counted by stretches of turn numbers, so a whole conversation's window has one row per stretch.
+    """
+
+    def sum_before(order: str, *keys: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order))) - F.col("size")
+
+    crowded = materialize(spoken.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    numbers = (
+        balanced_join(spoken, crowded, ["conv_id"], "left_semi", nulls_match=True)
+        .groupBy("conv_id", F.expr(f"turn DIV {part_turns:d} AS stretch"), "turn")
+        .agg(F.count_distinct(F.xxhash64("speaker", "text")).alias("size"))
+    )
+    stretches = (
+        numbers.groupBy("conv_id", "stretch")
+        .agg(F.sum("size").alias("size"))
+        .select("conv_id", "stretch", sum_before("stretch", "conv_id").alias("earlier"))
     )
+    variants = F.ceil(F.sum("size").over(Window.partitionBy("conv_id", "part")) / part_turns)
+    return (
+        balanced_join(numbers, stretches, ["conv_id", "stretch"], nulls_match=True)
+        .withColumn("earlier", F.col("earlier") + sum_before("turn", "conv_id", "stretch"))
+        .withColumn("part", F.expr(f"earlier DIV {part_turns:d}"))
+        .select("conv_id", "turn", "part", variants.alias("variants"))
+    )
+
+
+def _dialogues(turns: DataFrame, system_roles: Sequence[str], part_turns: int) -> DataFrame:
+    """The distinct `turns` of each part and variant in order, all system turns of the conversation among them."""
+    is_system = F.col("speaker").isin(*system_roles)
+    places = materialize(_places(turns.where(~is_system), part_turns))
+    parts = places.drop("turn").distinct()
+    spoken = balanced_join(turns.where(~is_system), places, ["conv_id", "turn"], "left", nulls_match=True)
+    carried = balanced_join(turns.where(is_system).distinct(), parts, ["conv_id"], "left", nulls_match=True)
     return (
-        balanced_join(turns, materialize(overfull), ["conv_id", "part"], "left", nulls_match=True)
-        .groupBy("conv_id", "part", F.expr("pmod(xxhash64(turn, speaker, text), coalesce(variants, 1)) AS variant"))
+        spoken.withColumn("variant", F.expr("pmod(xxhash64(turn, speaker, text), coalesce(variants, 1))"))
+        .unionByName(carried.withColumn("variant", F.expr("explode(sequence(0, coalesce(variants, 1) - 1))")))
+        .groupBy("conv_id", F.expr("coalesce(part, 0) AS part"), "variant")
         .agg(F.expr("sort_array(collect_set(struct(turn IS NULL AS unnumbered, turn, speaker, text))) AS turns"))
     )
 
@@ -87,18 +116,20 @@ def rotate_perspectives(
     `n_turns`, the rendered `text`, and `loss_spans`: the character ranges, end excluded, of the
     participant's own messages with their end markers. Everything else is masked.
 
-    No turn is lost, but no row grows without bound: each stretch of `part_turns` turn numbers is a
-    `part`, rendered for those who speak in it. `variant` is 0 unless repeated turn numbers put more than
-    `part_turns` different rows in a part, which are then dealt over several variants.
+    A conversation of at most `part_turns` spoken turns stays whole, however they are numbered. A longer
+    one starts a new `part` after every `part_turns` of them. A part is rendered for those who speak in
+    it, with all system turns of the conversation but without the spoken turns of other parts. `variant`
+    is 0 unless repeated turn numbers overfill a part, whose spoken turns are then dealt over several
+    variants. Every spoken turn is trained on once; a conversation in which nobody speaks has no example.
 
-    Repeated rows count once. Equal turn numbers are ordered by speaker and text, and null ones end part 0.
+    Repeated rows count once. Equal turn numbers are ordered by speaker and text, and null ones come last.
     A null or blank role is the speaker `unknown`, a null text is empty, and a null `conv_id` is one
     conversation. `<|im_` in a text or name becomes `<| im_`. Texts are never shortened; no rows give no rows.
     """
     participants = F.filter(F.array_distinct("turns.speaker"), lambda speaker: ~speaker.isin(*system_roles))
     example = ["conv_id", "part", "variant", "participant"]
     return (
-        _dialogues(_turns(conversations, part_turns), part_turns)
+        _dialogues(_turns(conversations), system_roles, part_turns)
         .withColumn("participant", F.explode(participants))
         .select(*example, _messages(system_roles).alias("messages"))
         .selectExpr(

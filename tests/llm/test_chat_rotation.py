@@ -54,3 +54,21 @@ def test_a_huge_conversation_is_split_and_every_turn_is_trained_on_once(spark):
     examples = rotate_perspectives(turns(spark, rows), part_turns=50).collect()
     assert sorted(text for example in examples for text in trained_on(example)) == sorted(row[3] for row in rows)
     assert max(example.n_turns for example in examples) < 100
+
+
+def test_a_short_dialogue_stays_whole_however_its_turns_are_numbered(spark):
+    rows = [(1, 0, "system", "Be brief."), (1, 1000, "ann", "Hi"), (1, 2000, "bo", "Hey"), (1, None, "ann", "Bye")]
+    examples = rotate_perspectives(turns(spark, rows * 3), part_turns=4).collect()
+    found = sorted((row.participant, row.part, row.n_turns, trained_on(row)) for row in examples)
+    assert found == [("ann", 0, 4, ["Hi", "Bye"]), ("bo", 0, 4, ["Hey"])]
+
+
+def test_a_long_dialogue_is_split_by_count_and_every_part_has_all_system_turns(spark):
+    rows = [(None, 0, "system", "Be brief."), (None, 9_000, "system", "Wrap up.")]
+    rows += [(None, 3 * n + 1, "ann", str(n)) for n in range(8)] + [(None, 99, "bo", f"tied {n}") for n in range(12)]
+    examples = rotate_perspectives(turns(spark, rows), part_turns=4).collect()
+    parts = {row.part: trained_on(row) for row in examples if row.participant == "ann"}
+    assert parts == {0: list("0123"), 1: list("4567")}
+    assert len({row.variant for row in examples}) > 1
+    for example in examples:
+        assert re.findall("system\n([^<]*)", example.text) == ["Be brief.", "Wrap up."]
