@@ -40,7 +40,6 @@ from starledger.llm.common.words import AT_PUNCTUATION, Words
 
 WINDOW_TOKENS = 2048
 SHARD_BYTES = 1 << 21
-QUERY_TERMS = 32
 
 # The customary BM25 constants: term-frequency saturation and length normalisation.
 K1, B = 1.2, 0.75
@@ -104,37 +103,30 @@ class InvertedIndex:
     """The posting lists of one shard, built from each document's terms and their weights."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray):
-        self._bounds, self._weights = bounds, weights.astype(float)
+        self._bounds = bounds
         by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
         lists, by_term = run_bounds(by_term >> 32), by_term & 0xFFFFFFFF
-        self._posted_rows, self._posted_weights = owners(bounds)[by_term], self._weights[by_term]
+        self._posted_rows, self._posted_weights = owners(bounds)[by_term], weights[by_term].astype(float)
         self._list_starts, self._list_sizes, self._lists = lists[:-1], np.diff(lists), np.empty(len(terms), int)
         self._lists[by_term] = owners(lists)
 
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> Iterator[int]:
-        """Unused documents that share a term with the seed, best first.
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with the seed, best first by their score for all of its terms."""
+        asked = self._lists[self._bounds[seed] : self._bounds[seed + 1]]
+        postings = ranges(self._list_starts[asked], self._list_sizes[asked])
+        scores = np.bincount(self._posted_rows[postings], self._posted_weights[postings], len(unused)) * unused
+        while scores[best := int(scores.argmax())] > 0:
+            scores[best] = 0
+            yield best
 
-        The query is the seed's weightiest terms; when their matches run out, the next ones are asked.
-        """
-        own = slice(self._bounds[seed], self._bounds[seed + 1])
-        lists = self._lists[own][np.argsort(-self._weights[own], kind="stable")]
-        lists = lists[self._list_sizes[lists] > 1]
-        for first in range(0, len(lists), query_terms):
-            asked = lists[first : first + query_terms]
-            postings = ranges(self._list_starts[asked], self._list_sizes[asked])
-            scores = np.bincount(self._posted_rows[postings], self._posted_weights[postings], len(unused)) * unused
-            while scores[best := int(scores.argmax())] > 0:
-                scores[best] = 0
-                yield best
 
-
-def packing_order(index: InvertedIndex, sizes: list[int], window: int, query_terms: int) -> np.ndarray:
+def packing_order(index: InvertedIndex, sizes: list[int], window: int) -> np.ndarray:
     """The order in which a shard's documents fill its windows. Where retrieval finds none, the next unused one goes."""
     unused, order, filled = np.ones(len(sizes), bool), [], 0
     leftovers = (row for row in range(len(sizes)) if unused[row])
     while len(order) < len(sizes):
         has_seed, window_end = filled % window > 0, filled - filled % window + window
-        for row in chain(index.neighbours(order[-1], unused, query_terms) if has_seed else (), leftovers):
+        for row in chain(index.neighbours(order[-1], unused) if has_seed else (), leftovers):
             unused[row] = False
             order.append(row)
             filled += sizes[row]
@@ -200,7 +192,6 @@ def pack_documents(
     window: int = WINDOW_TOKENS,
     pad_id: int = 0,
     shard_bytes: int = SHARD_BYTES,
-    query_terms: int = QUERY_TERMS,
 ) -> DataFrame:
     """Pack every `text`, as the ids of a byte-level BPE tokenizer followed by `end_id`, into sequences.
 
@@ -223,7 +214,7 @@ def pack_documents(
             shard = batch[start:end]
             index = InvertedIndex(from_binary(shard["terms"], np.int32)[0], *from_binary(shard["weights"], np.float16))
             sizes = np.diff(from_binary(shard["ids"], id_type)[1]).tolist()
-            in_order = shard.select(["doc_id", "ids"]).take(packing_order(index, sizes, window, query_terms))
+            in_order = shard.select(["doc_id", "ids"]).take(packing_order(index, sizes, window))
             yield _sequences(shard["shard"][0].as_py(), in_order, id_type, window, pad_id)
 
     encoded = _encode_into_shards(docs, vocabulary, end_id, id_type, shard_bytes)

@@ -47,10 +47,18 @@ def test_neighbours_come_in_the_order_of_their_bm25_scores():
 
     terms, unused = terms_of(pa.array(map(" ".join, texts))), np.arange(50) % 9 > 0
     index = InvertedIndex(terms.hashes, bm25_weights(terms, np.ones(2**20), 20), terms.bounds)
-    found = list(index.neighbours(9, unused, query_terms=100))
+    found = list(index.neighbours(9, unused))
     assert found == sorted((n for n in np.flatnonzero(unused) if score(texts[n])), key=lambda n: -score(texts[n]))
 
 
+def test_the_best_neighbour_is_judged_by_all_of_the_seeds_terms(spark):
+    # The seed stresses 32 words. Document 1 shares all 60 of its other words, and the rest one stressed word each.
+    stressed, others = prose(1, 32), prose(2, 60)
+    texts = [f"{stressed} {stressed} {stressed} {others}", others, *stressed.split()]
+    (sequence,) = pack(documents(spark, enumerate(texts))).collect()
+    assert [piece.doc_id for piece in sequence.pieces[:2]] == [0, 1]
+
+
 def test_a_window_is_filled_with_documents_on_its_seeds_subject(spark):
     chance, subjects = random.Random(2), [prose(seed, 40).split() for seed in range(10)]
     rows = [(n, " ".join(["the", "of", "and"] * 3 + chance.sample(subjects[n % 10], 12))) for n in range(1_000)]
