@@ -9,16 +9,18 @@ lie near the top of these charts, no deeper than the list length plus the user's
 and the exact best are found without scoring every user against every business.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.filters import having_values
-from starledger.operators.joins import balanced_join
+from starledger.operators.joins import balanced_join, tiled_join
 from starledger.operators.ordering import number_rows
 from starledger.operators.unions import stack
 from starledger.plans.models.training import FIRST_SCORED_DAY, split_at
+from starledger.session import shuffle_partitions
 from starledger.sources.schemas import PAIR
 from starledger.workspace import materialize, materialize_measured
 
@@ -28,6 +30,8 @@ ROAMING_VISITS = 4.0
 POPULARITY_HALF_LIFE_DAYS = 365
 # Popularity is counted in whole points, of which a visit on the last day earns this many.
 POINTS_PER_VISIT = 10
+# A task merges about this many offers and visits, however many there are in all.
+ROWS_PER_TASK = 400_000
 _WHOLE_SITE = 0
 
 
@@ -70,21 +74,22 @@ def _charts(visits: DataFrame, today: date, length: int) -> DataFrame:
     return number_rows(entries, ["chart"], "points", "business_id").withColumn("page", _page(F.col("number"), length))
 
 
-def _offers(visits: DataFrame, charts: DataFrame, length: int) -> DataFrame:
-    """The scored top of each chart that a user has visited, deep enough to hold `length` unseen businesses.
+def _requests(visits: DataFrame, length: int) -> DataFrame:
+    """Each user's `count` of visits to a chart, and a `depth` in it that holds `length` unseen businesses."""
+    counts = visits.select("user_id", _chart_of_town()).groupBy("user_id", "chart").count()
+    return counts.withColumn("depth", F.col("count") + length)
+
+
+def _offers(requests: DataFrame, charts: DataFrame, length: int) -> DataFrame:
+    """The scored top of each chart that a user has visited, down to the requested depth.
 
     The site's chart leaves out the town's part of a score. Wherever that part could decide a place
     in the list, the town's chart offers the same business with its whole score.
     """
-    depth = F.col("count") + length
-    requests = (
-        visits.select("user_id", _chart_of_town())
-        .groupBy("user_id", "chart")
-        .count()
-        .withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth, length))))
-    )
+    pages = requests.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("depth"), length))))
     at_home = F.when(F.col("chart") == _WHOLE_SITE, 0).otherwise(F.col("count") * F.col("town_share"))
-    entries = balanced_join(requests, charts, ["chart", "page"]).where(F.col("number") <= depth)
+    # Every user asks for the first page of the site's chart, which only tiles spread over the tasks.
+    entries = tiled_join(pages, charts, ["chart", "page"]).where(F.col("number") <= F.col("depth"))
     return entries.select(*PAIR, (at_home + ROAMING_VISITS * F.col("site_share")).alias("score"))
 
 
@@ -95,9 +100,13 @@ def business_recommendations(
     history, _ = split_at(reviews, first_scored_day)
     visits = materialize(_visits(history, businesses))
     charts = materialize(_charts(visits, first_scored_day, length))
+    requests, asked = materialize_measured(_requests(visits, length), rows="coalesce(sum(depth + count), 0)")
+    # Offers far outnumber the requests by which Spark sizes its tasks, so they are dealt out before they are merged.
+    tasks = max(shuffle_partitions(reviews.sparkSession), math.ceil(asked.rows / ROWS_PER_TASK))
     # Stacking offers and visits lets one shuffle merge repeated offers and drop what the user has seen.
     unseen = (
-        stack([_offers(visits, charts, length), visits.select(*PAIR, "date")])
+        stack([_offers(requests, charts, length), visits.select(*PAIR, "date")])
+        .repartition(tasks, *PAIR)
         .groupBy(*PAIR)
         .agg(F.max("score").alias("score"), F.max("date").alias("visited"))
         .where(F.isnull("visited"))

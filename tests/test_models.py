@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -25,7 +26,7 @@ from starledger.plans.models import (
 )
 from starledger.plans.models.training import FIRST_SCORED_DAY, feature_vector, fit_classifier
 from starledger.sources.tables import read_distinct, read_slim, read_table
-from tests.support import assert_matches_sql, assert_rows, day, frame, rows_of, run_sql, table
+from tests.support import assert_matches_sql, assert_rows, day, executed_plan, frame, rows_of, run_sql, table
 
 USABLE_RATINGS = """
 SELECT * FROM (SELECT DISTINCT * FROM reviews)
@@ -248,6 +249,19 @@ def test_recommendations_equal_scoring_every_user_against_every_business(spark,
     assert len(set(offered)) == len(offered) and not set(offered) & set(visits)
 
 
+def test_more_offers_are_merged_by_more_tasks_and_none_before_they_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 200, raising=False)
+    # Each user has one visit and is offered eleven businesses.
+    for users, tasks in [(200, 12), (600, 36)]:
+        reviews = [dict(user_id=f"u{number}", business_id=f"b{number % 40}", date=day(0)) for number in range(users)]
+        result = recommendations.business_recommendations(
+            table(spark, "reviews", reviews), table(spark, "businesses", [])
+        )
+        first_shuffle = executed_plan(result).partition("Union")[0].rpartition("Exchange")[2]
+        assert re.match(rf" hashpartitioning\(user_id#\d+, business_id#\d+, {tasks}\)", first_shuffle)
+        assert "Aggregate" not in first_shuffle
+
+
 def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
     daily = """
     SELECT (state, date), count(*) FROM (SELECT DISTINCT * FROM reviews)
