@@ -87,17 +87,23 @@ class KeyedTable:
         """The table at `path` that has the columns of `rows`."""
         return cls(rows.sparkSession, path, rows.schema, keys, **layout)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None, **derived: Column) -> DataFrame:
         """The current rows, or the rows as they stood `before` a step.
 
         `among` has the `bucket_by` columns and perhaps other keys. Only the rows that match it are
-        returned, and only their buckets are read.
+        returned, and only their buckets are read. It may also have `derived` columns, which are
+        computed from the stored rows and must be the same for all rows of a key.
         """
         layout = self._layout(self._last_step() if before is None else before - 1)
         if among is None or not any(map(any, layout)):
             return self._read_buckets(layout, range(len(layout)))
         touched = among.select(self._bucket(layout)).distinct().collect()
-        return self._read_buckets(layout, [number for (number,) in touched], among)
+        return self._read_buckets(layout, [number for (number,) in touched], among, **derived)
+
+    def upserted(self, step: int) -> DataFrame:
+        """The rows that a finished `upsert` stored."""
+        changes = _read_folders(self.spark, f"{self.path}/changes", [f"step={step}"], self.schema)
+        return changes.drop("step")
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the starting rows as step 0, unless the table has been started already."""
@@ -150,7 +156,9 @@ class KeyedTable:
         writer.parquet(folder, partitionBy=_BUCKET)
         return {int(part.rpartition("=")[2]) for part in folders.glob(self.spark, f"{folder}/{_BUCKET}=*")}
 
-    def _read_buckets(self, layout: list[_Bucket], numbers: Iterable[int], among: DataFrame | None = None) -> DataFrame:
+    def _read_buckets(
+        self, layout: list[_Bucket], numbers: Iterable[int], among: DataFrame | None = None, **derived: Column
+    ) -> DataFrame:
         chosen = {number: layout[number] for number in numbers}
 
         def rows_of(kind: str) -> DataFrame:
@@ -158,7 +166,8 @@ class KeyedTable:
             rows = _read_folders(self.spark, f"{self.path}/{kind}", parts, self._schemas[kind])
             if among is None:
                 return rows
-            return keep_columns(balanced_join(rows, among, among.columns, "left_semi", nulls_match=True), *rows.columns)
+            matching = balanced_join(rows.withColumns(derived), among, among.columns, "left_semi", nulls_match=True)
+            return keep_columns(matching, *rows.columns)
 
         most_changes = max((len(bucket.changes) for bucket in chosen.values()), default=0)
         if not most_changes:

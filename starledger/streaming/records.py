@@ -1,6 +1,6 @@
 """Jobs that append arriving records to tables: loaded, enriched, paired or routed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.json_text import declared_days, parse_object
@@ -82,21 +82,41 @@ def reviews_with_business(reviews: DataFrame, businesses: DataFrame, folder: str
     return StreamJob(arriving, folder, store, table.read)
 
 
+def _stretch(within_days: int, days_later: int = 0) -> Column:
+    """The number of the stretch of days that holds a row's date, or a day so much later."""
+    return F.floor((F.unix_date("date") + days_later) / (within_days + 1))
+
+
+def _partner_stretches(within_days: int) -> Column:
+    """A row for each `stretch` that can hold a partner of a review or tip. Its own is always one."""
+    after = F.sequence("stretch", _stretch(within_days, within_days))
+    before = F.sequence(_stretch(within_days, -within_days), "stretch")
+    return F.explode(F.when(F.col("feed") == "review", after).otherwise(before)).alias("stretch")
+
+
 def _new_pairs(rows: DataFrame, within_days: int, tile_rows: int) -> DataFrame:
     """The pairs among reviews and tips of which at least one `is_new`."""
-    reviews = rows.where("feed = 'review'").selectExpr(
+    # A short hash is enough to spread rows that differ only in their text over the tiles.
+    spread = F.hash("digest")
+    reviews = rows.where("feed = 'review'").select(
         *PAIR,
-        f"explode(sequence(stretch, floor((unix_date(date) + {within_days:d}) / {within_days + 1:d}))) AS stretch",
-        "explode(if(is_new, array(true, false), array(true))) AS tip_is_new",
-        "digest AS review_digest",
+        "stretch",
+        F.col("is_new").alias("review_is_new"),
+        spread.alias("review_spread"),
         "review_id",
         "stars",
-        "date AS review_date",
+        F.col("date").alias("review_date"),
     )
-    tips = rows.where("feed = 'tip'").selectExpr(
-        *PAIR, "stretch", "is_new AS tip_is_new", "digest", "date AS tip_date", "compliment_count"
+    # Tips are the narrower rows and usually the fewer, so they are the side that is repeated.
+    tips = rows.where("feed = 'tip'").select(
+        *PAIR,
+        _partner_stretches(within_days),
+        F.expr("explode(if(is_new, array(true, false), array(true))) AS review_is_new"),
+        spread.alias("tip_spread"),
+        F.col("date").alias("tip_date"),
+        "compliment_count",
     )
-    near_in_time = tiled_join(reviews, tips, [*PAIR, "stretch", "tip_is_new"], tile_rows)
+    near_in_time = tiled_join(reviews, tips, [*PAIR, "stretch", "review_is_new"], tile_rows)
     return near_in_time.where(F.datediff("tip_date", "review_date").between(0, within_days))
 
 
@@ -111,7 +131,7 @@ def review_tip_pairs(
     """
 
     def dated(feed: DataFrame, *shown: str) -> DataFrame:
-        stretch = F.floor(F.unix_date("date") / (within_days + 1)).alias("stretch")
+        stretch = _stretch(within_days).alias("stretch")
         digest = row_digest(feed).alias("digest")
         return having_values(feed, *PAIR, "date").select(*PAIR, "date", stretch, digest, *shown)
 
@@ -124,13 +144,15 @@ def review_tip_pairs(
     pairs = AppendTable(reviews.sparkSession, f"{folder}/pairs", shown.schema)
 
     def store(batch: DataFrame, step: int) -> None:
-        arrived = materialize(batch.distinct())
-        around = arrived.selectExpr(*PAIR, "explode(sequence(stretch - 1, stretch + 1)) AS stretch").distinct()
-        known = seen.read(before=step, among=around)
-        both = stack([arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
-        rows = materialize(both.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new")))
+        # Earlier rows are looked up by a hash of their ids. A collision only fetches a row that pairs with none.
+        pair_code = F.xxhash64(*PAIR)
+        around = materialize(batch.select(pair_code.alias("pair_code"), _partner_stretches(within_days)).distinct())
+        earlier = seen.read(before=step, among=around, pair_code=pair_code)
+        known = materialize(earlier).withColumn("is_new", F.lit(False))
+        both = stack([batch.withColumn("is_new", F.lit(True)), known])
+        seen.upsert(both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new"), step)
+        rows = stack([seen.upserted(step).withColumn("is_new", F.lit(True)), known])
         pairs.write(_new_pairs(rows, within_days, tile_rows), step)
-        seen.upsert(rows.where("is_new"), step)
 
     return StreamJob(arriving, folder, store, pairs.read)
 

@@ -126,6 +126,32 @@ def test_the_pairs_of_a_hot_key_are_spread_over_tasks_and_survive_a_replay(spark
     assert max(by_task) < 0.25 * sum(by_task)
 
 
+def test_pairing_shuffles_a_review_once_and_saves_no_second_copy_of_it(spark, tmp_path, monkeypatch):
+    tiled_join, materialize, joined, saved = records.tiled_join, records.materialize, [], []
+    monkeypatch.setattr(records, "tiled_join", lambda *sides: joined.append(sides[0]) or tiled_join(*sides))
+    monkeypatch.setattr(records, "materialize", lambda rows: saved.append(materialize(rows)) or saved[-1])
+    reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
+    job = records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job"))
+    reviews.deliver(*map(visit, range(100)))
+    tips.deliver(visit(50))
+    job.catch_up()
+    assert_rows(job.result().select("review_date"), [(day(number),) for number in range(43, 51)])
+    assert [side.count() for side in joined] == [100]
+    assert sum(rows.count() for rows in saved if "digest" in rows.columns) == 0
+
+
+def test_pairs_survive_a_stop_between_storing_the_rows_and_their_pairs(spark, tmp_path, monkeypatch):
+    reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
+    job = records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job"))
+    reviews.deliver(visit(0))
+    tips.deliver(visit(7), visit(8))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr(records.AppendTable, "write", lambda *_: 1 / 0)
+        job.catch_up()
+    job.catch_up()
+    assert_rows(job.result().select("review_date", "tip_date"), [(day(0), day(7))])
+
+
 def test_an_older_record_that_arrives_late_does_not_undo_a_move(spark, tmp_path):
     updates = Inbox(spark, tmp_path, "business_updates")
     businesses = table(spark, "businesses", [dict(business_id="b", state="CA", stars=stars) for stars in (1, 5)])
