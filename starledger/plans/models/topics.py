@@ -1,8 +1,6 @@
 """The themes of review texts, and how each business fares on each theme."""
 
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from starledger.functions.ratings import is_bad, on_scale
 from starledger.functions.text import words
 from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join
+from starledger.operators.lda import LDA, TopicModel
 from starledger.plans.models.training import SEED
 from starledger.workspace import materialize, materialize_measured
 
@@ -49,16 +48,21 @@ def _word_counts(documents: DataFrame, subjects: DataFrame) -> DataFrame:
     """Each review with the hashed counts of its subject words as `features`."""
     review = ["review", "business_id", "stars"]
     codes = subjects.select("word", F.xxhash64("word").alias("code"))
-    coded = balanced_join(documents.select(*review, F.explode_outer("words").alias("word")), codes, ["word"], "left")
+    placed = documents.select(*review, F.posexplode_outer("words").alias("place", "word"))
+    # Other words are dropped before they are grouped. A review's first row stays, so that no review is lost.
+    coded = balanced_join(placed, codes, ["word"], "left").where("code IS NOT NULL OR coalesce(place, 0) = 0")
     listed = coded.groupBy(*review).agg(F.collect_list("code").alias("codes"))
     return HashingTF(inputCol="codes", outputCol="features", numFeatures=WORD_FEATURES).transform(listed).drop("codes")
 
 
-def _theme_names(model: LDAModel, subjects: DataFrame) -> DataFrame:
+def _theme_names(model: TopicModel, subjects: DataFrame) -> DataFrame:
     """Each `topic`'s `top_words`: the commonest subject word of each of its leading features."""
     # `hash` is the function that `HashingTF` applies to a long integer.
     placed = subjects.withColumn("feature", F.pmod(F.hash(F.xxhash64("word")), F.lit(WORD_FEATURES)))
-    leading = model.describeTopics(WORDS_PER_THEME).selectExpr("topic", "posexplode(termIndices) AS (place, feature)")
+    by_topic = F.posexplode(F.lit(model.leading_features(WORDS_PER_THEME))).alias("topic", "features")
+    leading = (
+        subjects.sparkSession.range(1).select(by_topic).selectExpr("topic", "posexplode(features) AS (place, feature)")
+    )
     return (
         balanced_join(placed, leading, ["feature"])
         .groupBy("topic", "place")
@@ -76,8 +80,7 @@ def _with_themes(documents: DataFrame, subjects: DataFrame, themes: int) -> tupl
     # Without a learning offset, the first pass replaces the random start altogether.
     schedule = {"maxIter": TRAINING_PASSES, "subsamplingRate": 1.0, "learningOffset": 1e-9}
     model = LDA(k=themes, seed=SEED, topicConcentration=FEATURE_PRIOR, **schedule).fit(counted)
-    mixed = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return mixed, _theme_names(model, subjects)
+    return model.with_mix(counted), _theme_names(model, subjects)
 
 
 def _theme_weights(mixed: DataFrame) -> DataFrame:

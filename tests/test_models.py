@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import clustering
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -378,6 +379,18 @@ def test_topics_train_on_every_review_and_every_subject_word(spark, monkeypatch)
     assert (learner.getSubsamplingRate(), examples.count()) == (1, 105_000)
 
 
+def test_no_pass_of_the_topic_model_treats_reviews_one_at_a_time(spark, monkeypatch):
+    fit, passes = clustering.LDA._fit, []
+    monkeypatch.setattr(clustering.LDA, "_fit", lambda self, rows: passes.append(self.getMaxIter()) or fit(self, rows))
+    monkeypatch.setattr(topics, "TRAINING_PASSES", 2)
+    # Made-up reviews: fifty name a subject, one has only filler and one has no word at all.
+    texts = [f"the dish{letter}" for letter in "abcdefghij" * 5] + ["the the", "!"]
+    reviews = table(spark, "reviews", [dict(business_id="b", stars=4.0, text=text) for text in texts])
+    result = topics.review_topics(reviews, table(spark, "businesses", []), themes=2)
+    assert_rows(result.groupBy(F.isnull("topic")).sum("review_weight"), [(False, 50.0), (True, 2.0)])
+    assert sum(passes) == 0
+
+
 def test_topic_weights_account_for_every_rated_review(spark, filled_dir):
     weights = jobs.review_topics(spark, filled_dir).groupBy("business_id").agg(F.sum("review_weight").alias("reviews"))
     counts = """
