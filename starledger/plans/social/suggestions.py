friend_suggestions: shuffle friend-of-friend paths once

Symptom: For 11 MB of users the job wrote 377 MB of shuffle and read 379 MB.
Evidence: 263 MB of that were the candidate pairs, each with two string ids, shuffled to count them (88), to strike off friends (109) and to rank them (66).
Fix: Number the users in id order, then count, strike off and rank after one shuffle by user, cutting users with many paths into slices. Only candidates who can still make a list are looked up at the hub and get their ids back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 599 s, shuffle 4.57 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 341 -> 170 MB; at 6 GB of input CPU 2583 -> 1532 s, shuffle 34.73 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 3.44 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 1074 -> 679 MB; with hot keys, at 1 GB of input CPU 581 -> 569 s, shuffle 4.57 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 341 -> 170 MB.

@@ -4,62 +4,122 @@ Pairing the friends of a hub costs the square of their number. A user therefore
 connected friend if that is a hub: whoever is reachable only through the hub has one friend in common
 and ranks by id, so just the hub's first few friends can make the list. Whether the other candidates
 also know the hub is looked up afterwards. No suggestion is lost.
+
+The paths to friends of friends far outnumber the friendships. They are shuffled only once, with numbers
+in place of ids, and just the candidates who can still make a list go any further.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.operators.filters import having_values
 from starledger.operators.joins import balanced_join, tiled_join
+from starledger.operators.unions import stack
 from starledger.plans.social.friendships import friend_counts, with_both_ends
+from starledger.session import shuffle_partitions
 from starledger.workspace import materialize
 
 SUGGESTIONS = 10
 # Users with more friends than this are hubs. Results do not depend on it.
 HUB_FRIENDS = 200
+# A user whom hubs give more paths than this has them counted in several slices. Results do not depend on it.
+SLICE_PATHS = 10_000
+
+
+def _numbered_people(edges: DataFrame) -> DataFrame:
+    """The saved `friend_counts`, with a `number` for each user that sorts as the id does."""
+    in_id_order = friend_counts(edges).orderBy("user_id")
+    return materialize(in_id_order.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _ties(edges: DataFrame, people: DataFrame) -> DataFrame:
+    """Each friendship from both sides, with the numbers and friend counts of a `person` and their `friend`."""
+    ends = people.select("user_id", F.struct("number", "friend_count").alias("end"))
+    return with_both_ends(edges, ends, "end").selectExpr(
+        """stack(2, end_a.number, end_b.number, end_a.friend_count, end_b.friend_count,
+                    end_b.number, end_a.number, end_b.friend_count, end_a.friend_count)
+        AS (person, friend, own_count, friend_count)"""
+    )
+
+
+def _around_hubs(ties: DataFrame, hub_above: int, slice_paths: int) -> DataFrame:
+    """For hubs and their friends, the `hub` that each holds back, if any, and the `slices` that their paths need.
+
+    Everyone else has at most the square of `hub_above` paths, which are left in one slice.
+    """
+    holds_back = F.col("own_count") <= hub_above
+    paths = F.sum("friend_count") - F.when(holds_back, F.max("friend_count")).otherwise(0)
+    return (
+        ties.where(F.greatest("own_count", "friend_count") > hub_above)
+        .groupBy("person", "own_count")
+        .agg(
+            F.when(holds_back, F.max_by("friend", F.struct("friend_count", "friend"))).alias("hub"),
+            (F.floor(paths / slice_paths) + 1).alias("slices"),
+        )
+    )
 
 
 def _first_friends_of_hubs(ties: DataFrame, held: DataFrame, length: int, hub_above: int) -> DataFrame:
     """For each user, enough of the held hub's first friends to fill the list after their own friends are struck off."""
     first_friends = (
         ties.where(F.col("own_count") > hub_above)
-        .selectExpr("user_id AS hub", "friend AS candidate")
+        .selectExpr("person AS hub", "friend AS candidate")
         .withColumn("place", F.row_number().over(Window.partitionBy("hub").orderBy("candidate")))
         .where(F.col("place") <= hub_above + length)
     )
-    wanted = held.selectExpr("user_id", "hub", f"explode(sequence(1, int(own_count) + {length:d})) AS place")
+    wanted = held.selectExpr("person", "hub", "slices", f"explode(sequence(1, int(own_count) + {length:d})) AS place")
     return balanced_join(wanted, first_friends, ["hub", "place"])
 
 
-def friend_suggestions(edges: DataFrame, length: int = SUGGESTIONS, hub_above: int = HUB_FRIENDS) -> DataFrame:
+def _contenders(reached: DataFrame, length: int) -> DataFrame:
+    """The non-friends who can make a person's list, with the friends in common `via_others` than the held hub.
+
+    These are the leaders of each slice and, as a held hub adds one friend at most, whoever is that close to them.
+    """
+    own_slice = ["person", "slice"]
+    best_first = Window.partitionBy(*own_slice).orderBy(F.desc("via_others"), "candidate")
+    last_leader = F.nth_value("via_others", max(length, 1)).over(best_first)
+    can_catch_up = F.isnotnull("hub") & (F.col("via_others") + 1 >= last_leader)
+    # A task both counts and ranks its rows, so it gets half the usual share of them.
+    tasks = 2 * shuffle_partitions(reached.sparkSession)
+    return (
+        reached.withColumn("slice", F.pmod(F.xxhash64("candidate"), F.coalesce("slices", F.lit(1))))
+        .repartition(tasks, *own_slice)
+        .groupBy(*own_slice, "hub", "candidate")
+        .agg(F.count_if(F.col("steps") == 2).alias("via_others"), F.min("steps").alias("distance"))
+        .where("NOT distance <=> 1")
+        .withColumn("contends", (F.row_number().over(best_first) <= length) | can_catch_up)
+        .where("contends")
+        .select("person", "hub", "candidate", "via_others")
+    )
+
+
+def friend_suggestions(
+    edges: DataFrame, length: int = SUGGESTIONS, hub_above: int = HUB_FRIENDS, slice_paths: int = SLICE_PATHS
+) -> DataFrame:
     """Each user's `length` non-friends with most `common_friends`, ties going to the smaller id."""
     edges = materialize(edges)
-    ties = materialize(
-        with_both_ends(edges, friend_counts(edges), "friend_count").selectExpr(
-            """stack(2, user_a, user_b, friend_count_a, friend_count_b, user_b, user_a, friend_count_b, friend_count_a)
-            AS (user_id, friend, own_count, friend_count)"""
-        )
-    )
-    held = materialize(
-        ties.where((F.col("friend_count") > hub_above) & (F.col("own_count") <= hub_above))
-        .groupBy("user_id", "own_count")
-        .agg(F.max_by("friend", F.struct("friend_count", "friend")).alias("hub"))
+    people = _numbered_people(edges)
+    ties = materialize(_ties(edges, people))
+    around_hubs = materialize(_around_hubs(ties, hub_above, slice_paths))
+    followed = balanced_join(ties.select("person", "friend"), around_hubs.drop("own_count"), ["person"], "left")
+    direct = followed.withColumnRenamed("friend", "candidate").withColumn("steps", F.lit(1))
+    onward = ties.selectExpr("person AS friend", "friend AS candidate")
+    paths = tiled_join(followed.where("NOT friend <=> hub"), onward, ["friend"]).withColumn("steps", F.lit(2))
+    through_hubs = _first_friends_of_hubs(ties, having_values(around_hubs, "hub"), length, hub_above)
+    hub_ties = ties.where(F.col("own_count") > hub_above).selectExpr(
+        "person AS hub", "friend AS candidate", "1 AS via_hub"
     )
-    followed = balanced_join(ties.select("user_id", "friend"), held.drop("own_count"), ["user_id"], "left")
-    onward = ties.selectExpr("user_id AS friend", "friend AS candidate")
-    paths = tiled_join(followed.where("NOT friend <=> hub"), onward, ["friend"])
-    through_hubs = _first_friends_of_hubs(ties, held, length, hub_above)
-    direct = ties.selectExpr("user_id", "friend AS candidate", "own_count")
-    hub_ties = direct.where(F.col("own_count") > hub_above).selectExpr("user_id AS hub", "candidate", "1 AS via_hub")
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("common_friends"), "candidate")
+    candidate_ids = people.selectExpr("number AS candidate", "user_id AS suggested_user_id")
+    best_first = Window.partitionBy("person").orderBy(F.desc("common_friends"), "suggested_user_id")
     return (
-        paths.unionByName(through_hubs, allowMissingColumns=True)
-        .where("candidate != user_id")
-        .groupBy("user_id", "hub", "candidate")
-        .agg(F.count("friend").alias("via_others"))
-        .transform(balanced_join, direct, ["user_id", "candidate"], "left_anti")
+        _contenders(stack([direct, paths, through_hubs]).where("candidate != person"), length)
         .transform(balanced_join, hub_ties, ["hub", "candidate"], "left")
         .withColumn("common_friends", F.expr("via_others + coalesce(via_hub, 0)"))
+        .transform(balanced_join, candidate_ids, ["candidate"])
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= length)
-        .select("user_id", "position", F.col("candidate").alias("suggested_user_id"), "common_friends")
+        # No person has more than `length` rows by now, so a plain join can share the window's shuffle.
+        .join(people.selectExpr("number AS person", "user_id"), "person")
+        .select("user_id", "position", "suggested_user_id", "common_friends")
     )

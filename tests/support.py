@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -99,3 +100,27 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan that Spark ends up running for a result."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Shuffle(NamedTuple):
+    """The rows that one exchange wrote, and the types of their columns."""
+
+    rows: int
+    types: set[str]
+
+
+def shuffles_of(result: DataFrame) -> list[Shuffle]:
+    """The exchanges of the plan that Spark ends up running for a result."""
+    result.collect()
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            types = {field.dataType().typeName() for field in node.schema().fields()}
+            found.append(Shuffle(node.metrics().apply("shuffleRecordsWritten").value(), types))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(number) for number in range(node.children().size()))
+    return found

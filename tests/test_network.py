@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from starledger.operators import linear
-from starledger.plans.social import jobs, network
+from starledger.plans.social import jobs, network, suggestions
 from starledger.plans.social.friendships import friend_preceded_reviews, friendships
-from starledger.plans.social.sql import FRIEND_COMPONENTS, FRIEND_EDGES
+from starledger.plans.social.sql import FRIEND_COMPONENTS, FRIEND_EDGES, FRIEND_SUGGESTIONS
 from starledger.plans.social.suggestions import friend_suggestions
-from tests.support import assert_rows, rows_of, run_sql, table
+from starledger.session import session_settings
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, shuffles_of, table, write_data_folder
 
 
 def users_with(spark, edges):
@@ -138,3 +139,34 @@ def test_the_friends_of_a_hub_are_never_paired(spark):
     edges = spark.range(40_000).selectExpr("'hub' AS user_a", "'u' || id AS user_b")
     offered = friend_suggestions(edges, length=1).groupBy("suggested_user_id", "common_friends").count()
     assert_rows(offered, [("u0", 1, 39_999), ("u1", 1, 1)])
+
+
+def test_paths_to_friends_of_friends_are_shuffled_once_and_without_ids(spark):
+    chance = random.Random(3)
+    edges = friendships(users_with(spark, [(f"u{n % 500}", f"u{chance.randrange(500)}") for n in range(4_000)]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffles_of(friend_suggestions(edges, hub_above=25))
+    (paths,) = [shuffle for shuffle in shuffles if shuffle.rows > 40_000]
+    assert "string" not in paths.types
+
+
+def test_the_candidates_of_a_hub_are_counted_by_many_tasks(spark, monkeypatch):
+    contenders, found = suggestions._contenders, []
+    monkeypatch.setattr(suggestions, "_contenders", lambda *given: found.append(contenders(*given)) or found[-1])
+    edges = spark.range(2_000).selectExpr("stack(2, 'hub', 'u' || id, 'u' || id, 'v' || id) AS (user_a, user_b)")
+    offered = friend_suggestions(edges, length=2, slice_paths=100)
+    assert_rows(offered.where("user_id = 'hub'"), [("hub", 1, "v0", 1), ("hub", 2, "v1", 1)])
+    tasks = Counter(person for person, _ in set(rows_of(found[0].selectExpr("person", "spark_partition_id()"))))
+    assert max(tasks.values()) > 8
+
+
+@pytest.mark.parametrize(("hub_above", "slice_paths"), [(3, 2), (200, 10_000)])
+def test_suggestions_keep_code_point_order_among_odd_and_repeated_users(spark, tmp_path, hub_above, slice_paths):
+    # Made-up ids. The last two sort the other way round in UTF-16.
+    ids = ["", " a", "None", "B", "a", "b", "10", "9", "é", "\uff5e", "\U0001f600"]
+    chance = random.Random(5)
+    lists = [(owner, ", ".join(chance.choices([*ids, "stranger"], k=2))) for owner in [*ids, *ids[:4], None]]
+    users = [dict(user_id=owner, friends=friends) for owner, friends in [*lists, *lists, ("a", None), ("alone", "")]]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        offered = friend_suggestions(friendships(table(spark, "users", users)), 10, hub_above, slice_paths)
+        assert_matches_sql(offered, write_data_folder(tmp_path, {"users": users}), FRIEND_SUGGESTIONS)
