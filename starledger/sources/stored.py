@@ -64,6 +64,7 @@ class KeyedTable:
     divided into `buckets` by a hash of `bucket_by`, which are some of the keys or by default all; the
     number defaults to the session's shuffle width and is fixed by the first write. Each bucket consists
     of a snapshot and the changes since, which are folded together when that bucket has had many.
+    Rows that differ in `file_by` mostly go to separate files, so a filter on those columns skips the others.
 
     Steps are consecutive, and each records which folders are in force, so the table's history is never
     listed. Earlier steps are never deleted, so that running readers keep their files.
@@ -77,9 +78,11 @@ class KeyedTable:
         keys: Sequence[str],
         bucket_by: Sequence[str] | None = None,
         buckets: int | None = None,
+        file_by: Sequence[str] = (),
     ) -> None:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._bucket_by, self._first_buckets = list(bucket_by or keys), buckets or shuffle_partitions(spark)
+        self._file_by = list(file_by)
         self._schemas = {"snapshots": schema, "changes": StructType([*schema, StructField("_live", BooleanType())])}
 
     @classmethod
@@ -152,8 +155,8 @@ class KeyedTable:
         """Store rows by bucket, and tell which buckets got any."""
         folder = f"{self.path}/{kind}/step={step}"
         bucketed = keep_columns(rows, *self._schemas[kind].names).withColumn(_BUCKET, self._bucket(layout))
-        writer = bucketed.hint("rebalance", _BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(folder, partitionBy=_BUCKET)
+        writer = bucketed.hint("rebalance", _BUCKET, *self._file_by).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, partitionBy=_BUCKET)
         return {int(part.rpartition("=")[2]) for part in folders.glob(self.spark, f"{folder}/{_BUCKET}=*")}
 
     def _read_buckets(

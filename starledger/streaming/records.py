@@ -15,7 +15,7 @@ from starledger.session import run_concurrently
 from starledger.sources.schemas import ENTITY_SCHEMAS, PAIR
 from starledger.sources.stored import AppendTable, KeyedTable
 from starledger.streaming.runner import StreamJob
-from starledger.workspace import cached, materialize
+from starledger.workspace import cached, cached_on_disk, materialize
 
 TIP_WITHIN_DAYS = 7
 LATE_AFTER_DAYS = 7
@@ -137,7 +137,9 @@ def review_tip_pairs(
 
     feeds = {"review": dated(reviews, "review_id", "stars"), "tip": dated(tips, "compliment_count")}
     arriving = stack_labelled("feed", feeds)
-    seen = KeyedTable.like(arriving, f"{folder}/seen", ["stretch", "feed", "digest"], bucket_by=["stretch"])
+    seen = KeyedTable.like(
+        arriving, f"{folder}/seen", ["stretch", "feed", "digest"], bucket_by=["stretch"], file_by=["feed"]
+    )
     shown = arriving.selectExpr(
         *PAIR, "review_id", "stars", "date AS review_date", "date AS tip_date", "compliment_count"
     )
@@ -146,11 +148,13 @@ def review_tip_pairs(
     def store(batch: DataFrame, step: int) -> None:
         # Earlier rows are looked up by a hash of their ids. A collision only fetches a row that pairs with none.
         pair_code = F.xxhash64(*PAIR)
-        around = materialize(batch.select(pair_code.alias("pair_code"), _partner_stretches(within_days)).distinct())
-        earlier = seen.read(before=step, among=around, pair_code=pair_code)
-        known = materialize(earlier).withColumn("is_new", F.lit(False))
-        both = stack([batch.withColumn("is_new", F.lit(True)), known])
-        seen.upsert(both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new"), step)
+        # Spark cannot prune the columns of a batch, so every use of it would read and digest the texts again.
+        with cached_on_disk(batch):
+            around = batch.select(pair_code.alias("pair_code"), _partner_stretches(within_days)).distinct()
+            earlier = seen.read(before=step, among=around, pair_code=pair_code)
+            known = materialize(earlier).withColumn("is_new", F.lit(False))
+            both = stack([batch.withColumn("is_new", F.lit(True)), known])
+            seen.upsert(both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new"), step)
         rows = stack([seen.upserted(step).withColumn("is_new", F.lit(True)), known])
         pairs.write(_new_pairs(rows, within_days, tile_rows), step)
 

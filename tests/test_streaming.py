@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starledger.catalog import jobs_of
 from starledger.operators.dedup import drop_arriving_copies
+from starledger.session import session_settings
 from starledger.sources.schemas import ENTITY_SCHEMAS
 from starledger.streaming import jobs, records, reports, sql
 from starledger.streaming.feeds import backfill, table_feed
@@ -140,6 +141,40 @@ def test_pairing_shuffles_a_review_once_and_saves_no_second_copy_of_it(spark, tm
     assert sum(rows.count() for rows in saved if "digest" in rows.columns) == 0
 
 
+def test_pairing_reads_a_batch_once_and_releases_it(spark, tmp_path):
+    reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
+    job = records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job"))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for inbox in (reviews, tips):
+        inbox.deliver(*map(visit, range(20)))
+        query = job._start(availableNow=True)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 20
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_stored_tips_can_be_read_without_most_of_the_reviews(spark, tmp_path):
+    reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
+    for inbox in (reviews, tips):
+        inbox.deliver(*map(visit, range(400)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job")).catch_up()
+    files = [pq.read_table(file)["feed"].to_pylist() for file in tmp_path.glob("job/seen/changes/*/*/part-*")]
+    assert sum(map(len, files)) == 800
+    assert sum(feeds.count("review") for feeds in files if "tip" in feeds) < 200
+
+
+def test_pairing_skips_null_keys_and_copies_but_keeps_differing_rows_of_an_id(spark, tmp_path):
+    reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
+    job = records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job"))
+    keyless = [{}, visit(None), {**visit(0), "user_id": None}, {**visit(0), "business_id": None}]
+    for texts in ([None, None], [], [None, ""]):
+        reviews.deliver(*keyless, *[visit(0, review_id="r", text=text) for text in texts])
+        tips.deliver(*keyless, *[visit(7, text=text) for text in texts])
+        job.catch_up()
+    assert_rows(job.result(), [("u", "b", "r", None, day(0), day(7), None)] * 4)
+
+
 def test_pairs_survive_a_stop_between_storing_the_rows_and_their_pairs(spark, tmp_path, monkeypatch):
     reviews, tips = Inbox(spark, tmp_path, "reviews"), Inbox(spark, tmp_path, "tips")
     job = records.review_tip_pairs(reviews.stream, tips.stream, str(tmp_path / "job"))
